@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.plans import analytics, gold, lookups, staging
+from tripclimate.functions.columns import file_id
+from tripclimate.plans import analytics, gold, lookups, quality, staging
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
 from tripclimate.session import fresh_dir
 from tripclimate.sources.scans import scan_table
@@ -228,4 +229,108 @@ def temperature_country_list(spark: SparkSession, source_root: str) -> DataFrame
     return analytics.temperature_country_list(gold_temperature_table(spark, source_root))
 
 
+# ---- data-quality audits ------------------------------------------------------------
+
+def audit_null_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    """Total arrival rows and missing values in each join key."""
+    return quality.audit_null_keys(scan_table(spark, source_root, "arrivals"),
+                                   ["cicid", "i94cit", "i94port", "i94yr", "i94mon"])
+
+
+def audit_origin_coverage(spark: SparkSession, source_root: str) -> DataFrame:
+    """How many arrivals find their origin code in the raw origin list."""
+    return quality.audit_join_coverage(scan_table(spark, source_root, "arrivals"),
+                                       scan_table(spark, source_root, "sas_countries"), "i94cit", "sas_code")
+
+
+def audit_port_coverage(spark: SparkSession, source_root: str) -> DataFrame:
+    """How many arrivals find their port among raw airport IATA codes, fan-out included."""
+    return quality.audit_join_coverage(scan_table(spark, source_root, "arrivals"),
+                                       scan_table(spark, source_root, "airport_codes"), "i94port", "iata_code")
+
+
+def orphan_ports(spark: SparkSession, source_root: str) -> DataFrame:
+    """Arrival ports with no airport in the published lookup, and the rows each costs."""
+    return quality.orphan_keys(scan_table(spark, source_root, "arrivals"), "i94port",
+                               airport_table(spark, source_root), "iata_code",
+                               scan_table(spark, source_root, "airport_codes"), "ident")
+
+
+def orphan_ports_after_patch(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orphan ports left once the hand-listed ports are added to the lookup."""
+    patched = lookups.patched_airport_lookup(airport_table(spark, source_root),
+                                             scan_table(spark, source_root, "port_patches"))
+    return quality.orphan_keys(scan_table(spark, source_root, "arrivals"), "i94port", patched, "iata_code",
+                               scan_table(spark, source_root, "airport_codes"), "ident")
+
+
+def audit_repeated_iata(spark: SparkSession, source_root: str) -> DataFrame:
+    """IATA codes held by more than one raw airport row."""
+    return quality.audit_repeated_codes(scan_table(spark, source_root, "airport_codes"))
+
+
+def audit_repeated_cicid(spark: SparkSession, source_root: str) -> DataFrame:
+    """Repeated arrival ids before the joins, after joins and scope, and in gold."""
+    return quality.audit_repeated_keys({
+        "raw": scan_table(spark, source_root, "arrivals").select("cicid"),
+        "joined": scoped_table(spark, source_root).select("cicid"),
+        "gold": gold_arrival_table(spark, source_root).select("cicid"),
+    }, "cicid")
+
+
+def duplicate_cicid_survivors(spark: SparkSession, source_root: str) -> DataFrame:
+    """For each repeated id in the scoped join: the group size and the surviving row."""
+    return quality.duplicate_survivors(scoped_table(spark, source_root), "cicid",
+                                       list(gold.SURVIVOR_ORDER),
+                                       ["i94port", "arrival_city_name", "input_file"])
+
+
+def audit_airport_cleaning(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw airport rows and codes that cleaning removed from the lookup."""
+    return quality.audit_cleaning(scan_table(spark, source_root, "airport_codes"),
+                                  airport_table(spark, source_root), "iata_code")
+
+
+def audit_arrival_funnel(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct records left with no filter, after each lookup, after both, and in scope."""
+    origins, airports = origin_table(spark, source_root), airport_table(spark, source_root)
+    return quality.audit_funnel(staged_arrivals(spark, source_root), origins, airports,
+                                gold.scope_origins(origins), gold.scope_airports(airports))
+
+
+def audit_temperature_coverage(spark: SparkSession, source_root: str) -> DataFrame:
+    """Gold route-months whose origin or arrival country has no temperature mean."""
+    means = analytics.country_month_temperature(gold_temperature_table(spark, source_root))
+    return quality.audit_temperature_coverage(gold_arrival_table(spark, source_root), means)
+
+
+def audit_temperature_conflicts(spark: SparkSession, source_root: str) -> DataFrame:
+    """State-months with more than one staged reading."""
+    return quality.audit_conflicting_readings(staged_temperatures(spark, source_root))
+
+
+def reconcile_files(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per arrival source file: rows read, loaded into gold and dropped."""
+    read = staged_arrivals(spark, source_root).select(
+        "input_file", file_id(gold.ARRIVALS_DATASET, "input_file").alias("file_id"))
+    return quality.reconcile_files(read, gold_arrival_table(spark, source_root).select("file_id"))
+
+
+def match_ports_any_key(spark: SparkSession, source_root: str) -> DataFrame:
+    """Arrival ports matched to raw airports by IATA code or ident, each airport once."""
+    return quality.match_any_key(scan_table(spark, source_root, "arrivals"), "i94port",
+                                 scan_table(spark, source_root, "airport_codes"), "iata_code", "ident",
+                                 ("iata", "ident"), "ident")
+
+
+def decode_arrival_dates(spark: SparkSession, source_root: str) -> DataFrame:
+    """Arrival and departure dates and the length of stay of every arrival row."""
+    return quality.decode_dates(scan_table(spark, source_root, "arrivals"))
+
+
+def arrivals_by_port_month(spark: SparkSession, source_root: str) -> DataFrame:
+    """Arrival rows and distinct records per port, year and month."""
+    return quality.rows_by_port_month(staged_arrivals(spark, source_root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["GOLD_ARRIVAL_COLUMNS"]
