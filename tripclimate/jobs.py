@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import file_id
-from tripclimate.plans import analytics, gold, lookups, quality, staging
+from tripclimate.plans import analytics, approx, extract, gold, lookups, maintenance, quality, staging
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
 from tripclimate.session import fresh_dir
 from tripclimate.sources.scans import scan_table
@@ -333,4 +333,77 @@ def arrivals_by_port_month(spark: SparkSession, source_root: str) -> DataFrame:
     return quality.rows_by_port_month(staged_arrivals(spark, source_root))
 
 
+# ---- extracts and transfers ----------------------------------------------------------
+
+#: Default extract window: changes made in 2023, both ends inclusive.
+WINDOW_START = dt.datetime(2023, 1, 1)
+WINDOW_END = dt.datetime(2023, 12, 31)
+#: Default fetch time stamped on converted extracts.
+FETCHED_AT = dt.datetime(2024, 6, 1)
+
+
+def manifest_diff(spark: SparkSession, source_root: str, prefix: str = extract.DEFAULT_PREFIX) -> DataFrame:
+    """Each distinct manifest line as new, changed or unchanged against the target listing."""
+    return extract.manifest_diff(scan_table(spark, source_root, "blob_manifest"),
+                                 scan_table(spark, source_root, "blob_listing"), prefix)
+
+
+def transfer_targets(spark: SparkSession, source_root: str, prefix: str = extract.DEFAULT_PREFIX) -> DataFrame:
+    """Target keys a sync run must copy."""
+    return extract.transfer_targets(manifest_diff(spark, source_root, prefix))
+
+
+def extract_window(spark: SparkSession, source_root: str, start: dt.datetime | None = WINDOW_START,
+                   end: dt.datetime | None = WINDOW_END) -> DataFrame:
+    """CRM accounts changed within the window, with their scalar fields."""
+    return extract.extract_window(scan_table(spark, source_root, "crm_accounts"), "SystemModStamp", start, end)
+
+
+def flatten_contacts(spark: SparkSession, source_root: str) -> DataFrame:
+    """The contacts of every account, one row each."""
+    return extract.flatten_children(scan_table(spark, source_root, "crm_accounts"), "Contacts")
+
+
+def epoch_columns(spark: SparkSession, source_root: str, fetched_at: dt.datetime = FETCHED_AT) -> DataFrame:
+    """Account ids with their creation and change times as Unix seconds, and the fetch time."""
+    accounts = scan_table(spark, source_root, "crm_accounts").select("Id", "CreatedDate", "SystemModStamp")
+    return extract.epoch_columns(accounts, fetched_at)
+
+
+def export_records(spark: SparkSession, source_root: str, target: str | None = None,
+                   fmt: str = "csv") -> DataFrame:
+    """Export the windowed extract to ``target`` and return what the target holds."""
+    records = extract_window(spark, source_root)
+    target = target or fresh_dir(spark, "export")
+    extract.export_records(records, target, fmt)
+    return extract.read_export(spark, target, records.schema, fmt)
+
+
+# ---- approximate summaries -----------------------------------------------------------
+
+def approx_distinct_records_by_port(spark: SparkSession, source_root: str) -> DataFrame:
+    """Estimated distinct arrival ids per port and month (exact for small groups)."""
+    staged = staged_arrivals(spark, source_root)
+    return approx.approx_distinct(staged, ["i94port", "year", "month"], "cicid")
+
+
+def approx_temperature_quantiles(spark: SparkSession, source_root: str) -> DataFrame:
+    """Approximate median and 90th percentile of readings per country and calendar month."""
+    return approx.approx_quantiles(gold_temperature_table(spark, source_root),
+                                   ["canon_country_name", "month"], "average_temp",
+                                   {"p50": 0.5, "p90": 0.9})
+
+
+def approx_top_ports(spark: SparkSession, source_root: str) -> DataFrame:
+    """The ten busiest arrival ports and their row counts."""
+    return approx.top_counts(scan_table(spark, source_root, "arrivals"), "i94port", 10)
+
+
+# ---- maintenance -------------------------------------------------------------------
+
+def dedupe_temperatures(spark: SparkSession, source_root: str) -> DataFrame:
+    """Gold temperatures with repeated readings removed by fingerprint."""
+    return maintenance.dedupe_by_fingerprint(gold_temperature_table(spark, source_root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["GOLD_ARRIVAL_COLUMNS"]
