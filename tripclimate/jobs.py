@@ -18,7 +18,7 @@ from tripclimate.plans import analytics, approx, extract, gold, lookups, mainten
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
 from tripclimate.session import fresh_dir
 from tripclimate.sources.scans import scan_table
-from tripclimate.sources.sinks import sink_parquet
+from tripclimate.sources.sinks import register_tables, sink_parquet
 
 
 def _lake(spark: SparkSession, lake_root: str | None) -> str:
@@ -406,4 +406,23 @@ def dedupe_temperatures(spark: SparkSession, source_root: str) -> DataFrame:
     return maintenance.dedupe_by_fingerprint(gold_temperature_table(spark, source_root))
 
 
+def register_lake_tables(spark: SparkSession, source_root: str, lake_root: str | None = None,
+                         load_ts: dt.datetime | None = None) -> DataFrame:
+    """Load both gold tables, register them and their logs as catalog tables, and
+    count each table's rows through SQL."""
+    lake = _lake(spark, lake_root)
+    load_ts = load_ts or _now()
+    gold_arrivals(spark, source_root, lake, load_ts)
+    gold_temperatures(spark, source_root, lake, load_ts)
+    tables = {}
+    for dataset, prefix in ((gold.ARRIVALS_DATASET, "arrival"), (gold.TEMPERATURES_DATASET, "temperature")):
+        paths = gold.lake_paths(lake, dataset)
+        tables[f"{prefix}_gold"] = paths["data"]
+        tables[f"{prefix}_files"] = paths["files"]
+        tables[f"{prefix}_loads"] = paths["loads"]
+    names = register_tables(spark, tables)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in names))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["GOLD_ARRIVAL_COLUMNS"]

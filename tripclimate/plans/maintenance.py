@@ -98,3 +98,31 @@ WHERE rn = 1
 
 
 DEDUPE_TEMPERATURES_SQL = _dedupe_sql()
+
+
+def upsert_versioned(spark: SparkSession, root: str, batch: DataFrame, key: str,
+                     loads_path: str | None = None, load_ts: dt.datetime | None = None,
+                     reason: str = "reload") -> DataFrame:
+    """Merge a reloaded ``batch`` into the current version of ``root`` as a new version.
+
+    The merged table is written in full, committed in the version log, and only
+    then are load-log rows (one per ``file_id`` of the batch) appended under
+    ``loads_path``. Returns the new current table.
+    """
+    current = read_current(spark, root) if current_version(spark, root) else None
+    merged = batch if current is None else upsert_by_key(current, batch, key)
+    write_version(merged, root)
+    if loads_path is not None and "file_id" in batch.columns:
+        record_loads(batch, loads_path, load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
+    return read_current(spark, root)
+
+
+def apply_extract(spark: SparkSession, root: str, batch: DataFrame, key: str = "Id",
+                  ts: str = "SystemModStamp") -> DataFrame:
+    """Merge an extract into the current version of ``root`` (newest change wins) as a new version."""
+    from tripclimate.plans.extract import merge_extracts
+
+    merged = batch if current_version(spark, root) is None else merge_extracts(
+        read_current(spark, root), batch, key, ts)
+    write_version(merged, root)
+    return read_current(spark, root)
