@@ -59,9 +59,12 @@ def scoped_table(spark, root) -> DataFrame:
                                 airport_table(spark, root))
 
 
-def gold_arrival_table(spark, root) -> DataFrame:
+def gold_arrival_table(spark, root, columns: list[str] | None = None) -> DataFrame:
     return gold.gold_arrivals(staged_arrivals(spark, root), origin_table(spark, root),
-                              airport_table(spark, root))
+                              airport_table(spark, root), columns)
+
+
+ROUTE_COLUMNS = analytics.ROUTE
 
 
 def gold_temperature_table(spark, root) -> DataFrame:
@@ -181,13 +184,13 @@ def arrival_load_log(spark: SparkSession, source_root: str, load_ts: dt.datetime
 
 def temperature_direction(spark: SparkSession, source_root: str) -> DataFrame:
     """Per month and route: origin and arrival country means and the direction of travel."""
-    return analytics.temperature_direction(gold_arrival_table(spark, source_root),
+    return analytics.temperature_direction(gold_arrival_table(spark, source_root, ROUTE_COLUMNS),
                                            gold_temperature_table(spark, source_root))
 
 
 def temperature_direction_strict(spark: SparkSession, source_root: str) -> DataFrame:
     """The flagship with ``same-temp`` for equal means and NULL when a mean is missing."""
-    return analytics.temperature_direction(gold_arrival_table(spark, source_root),
+    return analytics.temperature_direction(gold_arrival_table(spark, source_root, ROUTE_COLUMNS),
                                            gold_temperature_table(spark, source_root), strict=True)
 
 
@@ -204,7 +207,7 @@ def country_month_temperature(spark: SparkSession, source_root: str) -> DataFram
 
 def route_monthly_volume(spark: SparkSession, source_root: str) -> DataFrame:
     """Gold arrivals per route and month with the temperature difference."""
-    return analytics.route_monthly_volume(gold_arrival_table(spark, source_root),
+    return analytics.route_monthly_volume(gold_arrival_table(spark, source_root, ROUTE_COLUMNS),
                                           gold_temperature_table(spark, source_root))
 
 
@@ -215,13 +218,15 @@ def temperature_correlation(spark: SparkSession, source_root: str) -> DataFrame:
 
 def stay_length_by_origin(spark: SparkSession, source_root: str) -> DataFrame:
     """Travellers and stay lengths per origin country and month."""
-    return analytics.stay_length_by_origin(gold_arrival_table(spark, source_root))
+    cols = ["origin_country_name", "year", "month", "arrdate", "depdate"]
+    return analytics.stay_length_by_origin(gold_arrival_table(spark, source_root, cols))
 
 
 def arrivals_by_arrival_state(spark: SparkSession, source_root: str) -> DataFrame:
     """Gold arrivals per arrival state and month beside the state's city population."""
     cities = lookups.city_demographics(scan_table(spark, source_root, "city_demographics"))
-    return analytics.arrivals_by_arrival_state(gold_arrival_table(spark, source_root), cities)
+    gold_rows = gold_arrival_table(spark, source_root, ["arrival_state_code", "year", "month"])
+    return analytics.arrivals_by_arrival_state(gold_rows, cities)
 
 
 def temperature_country_list(spark: SparkSession, source_root: str) -> DataFrame:
@@ -274,7 +279,7 @@ def audit_repeated_cicid(spark: SparkSession, source_root: str) -> DataFrame:
     return quality.audit_repeated_keys({
         "raw": scan_table(spark, source_root, "arrivals").select("cicid"),
         "joined": scoped_table(spark, source_root).select("cicid"),
-        "gold": gold_arrival_table(spark, source_root).select("cicid"),
+        "gold": gold_arrival_table(spark, source_root, ["cicid"]),
     }, "cicid")
 
 
@@ -301,7 +306,7 @@ def audit_arrival_funnel(spark: SparkSession, source_root: str) -> DataFrame:
 def audit_temperature_coverage(spark: SparkSession, source_root: str) -> DataFrame:
     """Gold route-months whose origin or arrival country has no temperature mean."""
     means = analytics.country_month_temperature(gold_temperature_table(spark, source_root))
-    return quality.audit_temperature_coverage(gold_arrival_table(spark, source_root), means)
+    return quality.audit_temperature_coverage(gold_arrival_table(spark, source_root, ROUTE_COLUMNS), means)
 
 
 def audit_temperature_conflicts(spark: SparkSession, source_root: str) -> DataFrame:
@@ -313,7 +318,7 @@ def reconcile_files(spark: SparkSession, source_root: str) -> DataFrame:
     """Per arrival source file: rows read, loaded into gold and dropped."""
     read = staged_arrivals(spark, source_root).select(
         "input_file", file_id(gold.ARRIVALS_DATASET, "input_file").alias("file_id"))
-    return quality.reconcile_files(read, gold_arrival_table(spark, source_root).select("file_id"))
+    return quality.reconcile_files(read, gold_arrival_table(spark, source_root, ["file_id"]))
 
 
 def match_ports_any_key(spark: SparkSession, source_root: str) -> DataFrame:

@@ -32,26 +32,32 @@ def country_month_temperature(temps: DataFrame) -> DataFrame:
                  F.count("average_temp").alias("readings")))
 
 
-def _means(temps: DataFrame, role: str) -> DataFrame:
-    m = country_month_temperature(temps)
+def _means(m: DataFrame, role: str) -> DataFrame:
     return m.select(F.col("canon_country_name").alias(f"_{role}_name"),
                     F.col("year").alias(f"_{role}_year"), F.col("month").alias(f"_{role}_month"),
                     F.col("avg_temp").alias(f"{role}_temp"))
 
 
-def attach_temperatures(df: DataFrame, temps: DataFrame) -> DataFrame:
+def attach_temperatures(df: DataFrame, temps: DataFrame, broadcast: bool = False) -> DataFrame:
     """Add ``origin_temp`` and ``arrival_temp``: the country means of the row's month.
 
     Both are left joins against the same means, so no row is lost when a mean is
-    missing. The means are broadcast when their size allows.
+    missing. ``broadcast=True`` (for a large ``df``, such as every gold arrival)
+    broadcasts the means after checking their size: every arrival in scope has
+    the same arrival country, so a shuffle join on country would send all rows
+    of a month to one task. For a ``df`` already reduced to routes, the planner
+    picks the join from runtime sizes.
     """
+    means = country_month_temperature(temps)
+    if broadcast:
+        means = bounded_broadcast(means, MEANS_MAX_ROWS)
     out = df
     for role in ("origin", "arrival"):
-        means = bounded_broadcast(_means(temps, role), MEANS_MAX_ROWS)
+        means_role = _means(means, role)
         cond = ((F.col(f"{role}_country_name") == F.col(f"_{role}_name"))
                 & (F.col("year") == F.col(f"_{role}_year"))
                 & (F.col("month") == F.col(f"_{role}_month")))
-        out = out.join(means, cond, "left").drop(f"_{role}_name", f"_{role}_year", f"_{role}_month")
+        out = out.join(means_role, cond, "left").drop(f"_{role}_name", f"_{role}_year", f"_{role}_month")
     return out
 
 
@@ -76,7 +82,8 @@ def temperature_direction(gold: DataFrame, temps: DataFrame, strict: bool = Fals
 
 def arrivals_with_temperatures(gold: DataFrame, temps: DataFrame) -> DataFrame:
     """Every gold arrival beside its origin and arrival country means for that month."""
-    return attach_temperatures(gold, temps).select(*GOLD_ARRIVAL_COLUMNS, "origin_temp", "arrival_temp")
+    return attach_temperatures(gold, temps, broadcast=True).select(*GOLD_ARRIVAL_COLUMNS, "origin_temp",
+                                                                   "arrival_temp")
 
 
 def route_monthly_volume(gold: DataFrame, temps: DataFrame) -> DataFrame:
@@ -122,8 +129,7 @@ def arrivals_by_arrival_state(gold: DataFrame, cities: DataFrame) -> DataFrame:
     city_pop = (cities.groupBy("city", "state_code").agg(F.max("total_population").alias("_pop"))
                 .groupBy("state_code").agg(F.sum("_pop").alias("city_population")))
     counts = gold.groupBy("arrival_state_code", "year", "month").agg(F.count(F.lit(1)).alias("arrivals"))
-    joined = counts.join(bounded_broadcast(city_pop),
-                         counts["arrival_state_code"] == city_pop["state_code"], "left")
+    joined = counts.join(city_pop, counts["arrival_state_code"] == city_pop["state_code"], "left")
     return joined.select("arrival_state_code", "year", "month", "arrivals", "city_population")
 
 

@@ -68,15 +68,38 @@ def scoped_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame,
     return joined.withColumn("file_id", file_id(dataset, "input_file")).drop("sas_code", "_port")
 
 
-def survivor_order():
-    """Sort order of the rows of one ``cicid``; the first one survives."""
-    return [asc_nulls_last(c) for c in SURVIVOR_ORDER + TIE_BREAK]
+#: Source column that each derived gold column is computed from.
+DERIVED_FROM = {
+    "year": "i94yr", "month": "i94mon", "origin_country_name": "i94cit", "origin_country_code": "i94cit",
+    "arrival_country": "i94port", "arrival_country_name": "i94port", "arrival_state_code": "i94port",
+    "arrival_city_name": "i94port", "file_id": "input_file", "birth_year": "biryear",
+}
 
 
-def gold_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame, **scope) -> DataFrame:
-    """One gold row per ``cicid``: the first by arrival city (NULLs last), file, port."""
+def survivor_order(columns: list[str] | None = None):
+    """Sort order of the rows of one ``cicid``; the first one survives.
+
+    With ``columns``, the tie-break stops after the last source column those
+    depend on. Rows still tied then agree on every column asked for, so the
+    survivor's values are those of the full order, while the shuffle carries
+    and the scan reads only the columns needed.
+    """
+    tie = TIE_BREAK
+    if columns is not None:
+        needed = {DERIVED_FROM.get(c, c) for c in columns}
+        last = max((i for i, c in enumerate(TIE_BREAK) if c in needed), default=-1)
+        tie = TIE_BREAK[:last + 1]
+    return [asc_nulls_last(c) for c in SURVIVOR_ORDER + tie]
+
+
+def gold_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame,
+                  columns: list[str] | None = None, **scope) -> DataFrame:
+    """One gold row per ``cicid``: the first by arrival city (NULLs last), file, port.
+
+    ``columns`` limits the output (and the work) to the gold columns a report needs.
+    """
     scoped = scoped_arrivals(staged, origins, airports, **scope)
-    return keep_first(scoped, ["cicid"], survivor_order()).select(*GOLD_ARRIVAL_COLUMNS)
+    return keep_first(scoped, ["cicid"], survivor_order(columns)).select(*(columns or GOLD_ARRIVAL_COLUMNS))
 
 
 def gold_temperatures(staged: DataFrame, dataset: str = TEMPERATURES_DATASET) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import (canonical_country, canonical_upper, fallback_key,
                                            is_closed, split_coordinates, split_region)
-from tripclimate.operators.tables import (asc_nulls_last, bounded_broadcast, exclude_sentinel,
-                                          join_lookup,
+from tripclimate.operators.tables import (asc_nulls_last, exclude_sentinel,
                                           keep_first, patch_lookup, rename_columns)
 from tripclimate.schemas import AIRPORT_LOOKUP_COLUMNS
 from tripclimate.sources.scans import scan_table
@@ -78,7 +77,7 @@ def airport_lookup(src: DataFrame, countries: DataFrame, ident_fallback: bool =
     """
     parsed = parse_airports(src, ident_fallback)
     dims = countries.select("country_code2", "country_name", "country_code3")
-    joined = join_lookup(parsed, dims, "country_code2", "inner")
+    joined = parsed.join(dims, "country_code2", "inner")
     best = keep_first(joined, ["canon_iata_code"], [
         is_closed(F.col("type")).asc(), asc_nulls_last("city_name"), asc_nulls_last("ident"),
         *[asc_nulls_last(c) for c in AIRPORT_TIE_BREAK]])
@@ -124,7 +123,7 @@ def sas_iso_crosswalk(origins: DataFrame, countries: DataFrame) -> DataFrame:
     dims = countries.select(canonical_upper("country_name").alias("_name"),
                             "country_code2", "country_code3")
     joined = origins.select("sas_code", "canon_country_name").join(
-        bounded_broadcast(dims), F.col("canon_country_name") == F.col("_name"), "left")
+        dims, F.col("canon_country_name") == F.col("_name"), "left")
     return joined.select("sas_code", "canon_country_name", "country_code2", "country_code3")
 
 

@@ -52,11 +52,11 @@ def orphan_keys(fact: DataFrame, fact_key: str, lookup_keys: DataFrame, lookup_k
     """
     counts = count_by(fact.where(F.col(fact_key).isNotNull()), [fact_key], "rows")
     known = lookup_keys.select(F.col(lookup_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = counts.join(bounded_broadcast(known), F.col(fact_key) == F.col("_k"), "left_anti")
+    orphans = counts.join(known, F.col(fact_key) == F.col("_k"), "left_anti")
     if candidates is None:
         return orphans
     alt = candidates.select(F.col(candidate_key).alias("_alt")).where(F.col("_alt").isNotNull()).distinct()
-    return (orphans.join(bounded_broadcast(alt), F.col(fact_key) == F.col("_alt"), "left")
+    return (orphans.join(alt, F.col(fact_key) == F.col("_alt"), "left")
             .select(fact_key, "rows", F.col("_alt").isNotNull().alias(flag)))
 
 
@@ -127,26 +127,31 @@ def audit_funnel(staged: DataFrame, origins: DataFrame, airports: DataFrame,
     """Distinct records left at each stage: all, with an origin, with an airport,
     with one row matching both, and in scope.
 
-    Each lookup becomes a one-row-per-code flag table joined by broadcast; the
-    flags are then combined per record with one aggregation.
+    Each lookup side becomes one row per code with two flags (known, in scope),
+    joined by broadcast; the flags are then combined per record with one
+    aggregation, which combines rows map-side before the shuffle on ``key``.
     """
-    def flags(dim, code, name):
-        return bounded_broadcast(dim.select(F.col(code).alias(f"_{name}_code"))
-                                 .where(F.col(f"_{name}_code").isNotNull()).distinct()
-                                 .withColumn(f"_{name}", F.lit(True)))
+    def flags(dim, code, scoped, scoped_code, name):
+        known = dim.select(F.col(code).alias("_code")).where(F.col("_code").isNotNull()).distinct()
+        inside = scoped.select(F.col(scoped_code).alias("_code")).where(F.col("_code").isNotNull()).distinct()
+        table = (known.withColumn("_in", F.lit(False))
+                 .unionByName(inside.withColumn("_in", F.lit(True)))
+                 .groupBy("_code").agg(F.max("_in").alias(f"_{name}_scope"))
+                 .select(F.col("_code").alias(f"_{name}_code"), F.lit(True).alias(f"_{name}"), f"_{name}_scope"))
+        return bounded_broadcast(table)
 
     rows = staged.select(key, "i94cit", "i94port")
-    for dim, code, name, col in [(origins, "sas_code", "o", "i94cit"),
-                                 (airports, "canon_iata_code", "a", "i94port"),
-                                 (scoped_origins, "sas_code", "so", "i94cit"),
-                                 (scoped_airports, "_port", "sa", "i94port")]:
-        rows = rows.join(flags(dim, code, name), F.col(col) == F.col(f"_{name}_code"), "left")
+    rows = rows.join(flags(origins, "sas_code", scoped_origins, "sas_code", "o"),
+                     F.col("i94cit") == F.col("_o_code"), "left")
+    rows = rows.join(flags(airports, "canon_iata_code", scoped_airports, "_port", "a"),
+                     F.col("i94port") == F.col("_a_code"), "left")
+
     def t(c):
         return F.coalesce(F.col(c), F.lit(False))
 
     per_record = rows.groupBy(key).agg(
         F.max(t("_o")).alias("o"), F.max(t("_a")).alias("a"),
-        F.max(t("_o") & t("_a")).alias("both"), F.max(t("_so") & t("_sa")).alias("scope"))
+        F.max(t("_o") & t("_a")).alias("both"), F.max(t("_o_scope") & t("_a_scope")).alias("scope"))
     per_record = per_record.where(F.col(key).isNotNull())
     return per_record.agg(F.count(F.lit(1)).alias("all_records"),
                           F.count_if("o").alias("with_origin"), F.count_if("a").alias("with_airport"),
@@ -159,9 +164,8 @@ def audit_temperature_coverage(gold: DataFrame, means: DataFrame) -> DataFrame:
     One row per (year, month, role, country) with the number of gold rows
     affected; a mean counts only if some reading was not NULL.
     """
-    known = bounded_broadcast(means.where(F.col("readings") > 0)
-                              .select(F.col("canon_country_name").alias("_c"),
-                                      F.col("year").alias("_y"), F.col("month").alias("_m")))
+    known = (means.where(F.col("readings") > 0)
+             .select(F.col("canon_country_name").alias("_c"), F.col("year").alias("_y"), F.col("month").alias("_m")))
     parts = []
     for role in ("origin", "arrival"):
         counts = (gold.groupBy("year", "month", F.col(f"{role}_country_name").alias("country_name"))
@@ -207,7 +211,7 @@ def match_any_key(fact: DataFrame, fact_key: str, dim: DataFrame, first: str, se
     """
     counts = count_by(fact.where(F.col(fact_key).isNotNull()), [fact_key], "arrival_rows")
     keys = explode_keys(dim.select(dim_id, first, second), first, second, labels)
-    joined = counts.join(bounded_broadcast(keys.select(F.col(dim_id).alias("_id"), "match_key", "matched_on")),
+    joined = counts.join(keys.select(F.col(dim_id).alias("_id"), "match_key", "matched_on"),
                          F.col(fact_key) == F.col("match_key"), "inner")
     return joined.select(fact_key, F.col("_id").alias(dim_id), "matched_on", "arrival_rows")
 
