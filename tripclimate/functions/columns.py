@@ -15,9 +15,12 @@ __all__ = [
     "canonical_upper", "canonical_country", "split_region", "split_coordinates",
     "leading_integer", "file_basename", "row_fingerprint", "parse_date", "shift_year",
     "fallback_key", "file_id", "relative_path", "sas_date", "is_closed", "classify_direction",
-    "whole_number", "load_partition_columns",
+    "whole_number", "load_partition_columns", "decode", "TRAVEL_MODES", "VISA_CATEGORIES",
 ]
 
+# Arrival codes of the I-94 data dictionary: mode of travel and visa category.
+TRAVEL_MODES = {1: "air", 2: "sea", 3: "land", 9: "not reported"}
+VISA_CATEGORIES = {1: "business", 2: "pleasure", 3: "student"}
 # The day that numeric arrival dates count from.
 SAS_EPOCH = _dt.date(1960, 1, 1)
 # The two direction labels, and the label for equal temperatures in strict mode.
@@ -159,6 +162,16 @@ def classify_direction(origin_temp, arrival_temp, strict: bool = False) -> Colum
             .when(o == a, F.lit(SAME_TEMP)))
 
 
+def decode(c, codes: dict, other: str = "unknown") -> Column:
+    """Label of a numeric code; ``other`` for codes not listed, NULL for NULL."""
+    col = _col(c)
+    out = None
+    for code, label in codes.items():
+        out = (F.when(col == F.lit(code), F.lit(label)) if out is None
+               else out.when(col == F.lit(code), F.lit(label)))
+    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(out.otherwise(F.lit(other)))
+
+
 def load_partition_columns(load_ts: _dt.datetime) -> dict[str, Column]:
     """Zero-padded ``load_year/load_month/load_day/load_hour`` of one load time (UTC)."""
     return {

@@ -333,6 +333,17 @@ def decode_arrival_dates(spark: SparkSession, source_root: str) -> DataFrame:
     return quality.decode_dates(scan_table(spark, source_root, "arrivals"))
 
 
+def audit_arrival_values(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per arrival source file: rows with missing or implausible dates and ages."""
+    return quality.audit_arrival_values(staged_arrivals(spark, source_root))
+
+
+def arrivals_by_visa_mode(spark: SparkSession, source_root: str) -> DataFrame:
+    """Gold arrivals per month, origin, visa category and mode of travel."""
+    cols = ["year", "month", "origin_country_name", "i94visa", "i94mode"]
+    return analytics.arrivals_by_visa_mode(gold_arrival_table(spark, source_root, cols))
+
+
 def arrivals_by_port_month(spark: SparkSession, source_root: str) -> DataFrame:
     """Arrival rows and distinct records per port, year and month."""
     return quality.rows_by_port_month(staged_arrivals(spark, source_root))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclimate.functions.columns import classify_direction
+from tripclimate.functions.columns import TRAVEL_MODES, VISA_CATEGORIES, classify_direction, decode
 from tripclimate.operators.tables import bounded_broadcast
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
 
@@ -133,6 +133,14 @@ def arrivals_by_arrival_state(gold: DataFrame, cities: DataFrame) -> DataFrame:
     return joined.select("arrival_state_code", "year", "month", "arrivals", "city_population")
 
 
+def arrivals_by_visa_mode(gold: DataFrame) -> DataFrame:
+    """Gold arrivals per month, origin, visa category and mode of travel, codes decoded."""
+    return (gold.groupBy("year", "month", "origin_country_name",
+                         decode("i94visa", VISA_CATEGORIES).alias("visa_category"),
+                         decode("i94mode", TRAVEL_MODES).alias("travel_mode"))
+            .agg(F.count(F.lit(1)).alias("arrivals")))
+
+
 def temperature_country_list(temps: DataFrame) -> DataFrame:
     """Distinct canonical countries with readings, sorted by code point."""
     return temps.select("canon_country_name").distinct().orderBy(F.col("canon_country_name").asc_nulls_last())
@@ -209,13 +217,24 @@ pop AS (SELECT state_code, sum(pop) AS city_population FROM city GROUP BY state_
 counts AS (SELECT arrival_state_code, year, month, count(*) AS arrivals FROM gold GROUP BY ALL)
 SELECT c.arrival_state_code, c.year, c.month, c.arrivals, CAST(p.city_population AS BIGINT) AS city_population
 FROM counts c LEFT JOIN pop p ON p.state_code = c.arrival_state_code
+"""
+    modes = " ".join(f"WHEN i94mode = {k} THEN '{v}'" for k, v in TRAVEL_MODES.items())
+    visas = " ".join(f"WHEN i94visa = {k} THEN '{v}'" for k, v in VISA_CATEGORIES.items())
+    visa_mode = f"""
+SELECT year, month, origin_country_name,
+       CASE WHEN i94visa IS NULL THEN NULL {visas} ELSE 'unknown' END AS visa_category,
+       CASE WHEN i94mode IS NULL THEN NULL {modes} ELSE 'unknown' END AS travel_mode,
+       count(*) AS arrivals
+FROM ({GOLD_ARRIVALS_SQL}) g GROUP BY ALL
 """
     countries = f"""
 SELECT DISTINCT canon_country_name FROM ({GOLD_TEMPERATURES_SQL}) t ORDER BY canon_country_name
 """
-    return means, direction(False), direction(True), wide, volume, correlation, stay, by_state, countries
+    return (means, direction(False), direction(True), wide, volume, correlation, stay, by_state, countries,
+            visa_mode)
 
 
 (COUNTRY_MONTH_TEMPERATURE_SQL, TEMPERATURE_DIRECTION_SQL, TEMPERATURE_DIRECTION_STRICT_SQL,
  ARRIVALS_WITH_TEMPERATURES_SQL, ROUTE_MONTHLY_VOLUME_SQL, TEMPERATURE_CORRELATION_SQL,
- STAY_LENGTH_BY_ORIGIN_SQL, ARRIVALS_BY_ARRIVAL_STATE_SQL, TEMPERATURE_COUNTRY_LIST_SQL) = _analytics_sql()
+ STAY_LENGTH_BY_ORIGIN_SQL, ARRIVALS_BY_ARRIVAL_STATE_SQL, TEMPERATURE_COUNTRY_LIST_SQL,
+ ARRIVALS_BY_VISA_MODE_SQL) = _analytics_sql()

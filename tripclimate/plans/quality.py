@@ -224,6 +224,25 @@ def decode_dates(arrivals: DataFrame) -> DataFrame:
                            F.datediff(departure, arrival).alias("stay_days"))
 
 
+#: Plausible range of an arrival's age in years.
+AGE_RANGE = (0, 100)
+
+
+def audit_arrival_values(staged: DataFrame) -> DataFrame:
+    """Per source file: rows, and rows with implausible or missing values.
+
+    Counts rows without a departure date, with a departure before the arrival,
+    with an age outside 0-100, and without a usable birth year.
+    """
+    low, high = AGE_RANGE
+    return (staged.groupBy("input_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("depdate").isNull()).alias("missing_departure"),
+        F.count_if(F.col("depdate") < F.col("arrdate")).alias("departure_before_arrival"),
+        F.count_if((F.col("i94bir") < low) | (F.col("i94bir") > high)).alias("age_out_of_range"),
+        F.count_if(F.col("birth_year").isNull()).alias("missing_birth_year")))
+
+
 def rows_by_port_month(staged: DataFrame) -> DataFrame:
     """Rows and distinct records per port, year and month; a NULL port is its own group."""
     return (staged.groupBy("i94port", "year", "month")
@@ -369,6 +388,14 @@ WITH d AS (
   FROM arrivals
 )
 SELECT cicid, arrival_date, departure_date, CAST(departure_date - arrival_date AS INTEGER) AS stay_days FROM d
+"""
+    sql["arrival_values"] = f"""
+SELECT input_file, count(*) AS rows,
+       count(*) FILTER (WHERE depdate IS NULL) AS missing_departure,
+       count(*) FILTER (WHERE depdate < arrdate) AS departure_before_arrival,
+       count(*) FILTER (WHERE i94bir < 0 OR i94bir > 100) AS age_out_of_range,
+       count(*) FILTER (WHERE birth_year IS NULL) AS missing_birth_year
+FROM ({STAGED_ARRIVALS_SQL}) s GROUP BY input_file
 """
     sql["arrivals_by_port_month"] = """
 SELECT i94port, TRY_CAST(i94yr AS INTEGER) AS year, TRY_CAST(i94mon AS INTEGER) AS month,
@@ -395,3 +422,4 @@ RECONCILE_FILES_SQL = _SQL["reconcile_files"]
 MATCH_PORTS_ANY_KEY_SQL = _SQL["match_ports_any_key"]
 DECODE_ARRIVAL_DATES_SQL = _SQL["decode_arrival_dates"]
 ARRIVALS_BY_PORT_MONTH_SQL = _SQL["arrivals_by_port_month"]
+AUDIT_ARRIVAL_VALUES_SQL = _SQL["arrival_values"]
