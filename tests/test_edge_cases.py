@@ -187,3 +187,22 @@ def test_duplicate_survivors_match_the_window_rule(spark):
     out = quality.duplicate_survivors(scoped, "cicid", list(gold.SURVIVOR_ORDER),
                                       ["i94port", "arrival_city_name", "input_file"]).collect()
     assert [(r.cicid, r.group_size, r.i94port, r.input_file) for r in out] == [(1, 3, "C", "f1"), (3, 2, "W", "f1")]
+
+
+def test_left_enrichment_keeps_unmatched_arrivals(spark):
+    origins = lookups.origin_lookup(spark.createDataFrame([(101, "INDIA", "ACTIVE", "IN")], SAS_COUNTRIES_RAW))
+    base = dict(name="n", elevation_ft=1, continent="NA", gps_code=None, local_code=None, coordinates="1, 2",
+                type="large_airport", iso_country="US", iso_region="US-CA", municipality="Town")
+    airports = lookups.airport_lookup(
+        _airports(spark, [tuple({**base, "ident": "X", "iata_code": "AAA"}[f.name] for f in AIRPORT_CODES_RAW.fields)]),
+        _countries(spark))
+    arrivals = staging.stage_arrivals(spark.createDataFrame(
+        [_arrival(1, "AAA"), _arrival(2, "ZZZ"), _arrival(3, "AAA", cit=999.0)], ARRIVALS_RAW))
+    left = gold.enriched_arrivals(arrivals, origins, airports).collect()
+    assert sorted((r.cicid, r.origin_country_name, r.arrival_city_name) for r in left) == [
+        (1, "INDIA", "Town"), (2, "INDIA", None), (3, None, "Town")]
+    inner = gold.enriched_arrivals(arrivals, origins, airports, "inner").collect()
+    assert [r.cicid for r in inner] == [1]
+    files = gold.file_log(arrivals, "immigration")
+    with_ids = gold.attach_lineage(arrivals, files)
+    assert "input_file" not in with_ids.columns and with_ids.where("file_id IS NULL").count() == 0

@@ -35,6 +35,17 @@ def conform_columns(df: DataFrame, types: Mapping[str, str] | Iterable[str]) ->
     return df.select(*types)
 
 
+def derive_columns(df: DataFrame, exprs: Mapping[str, object]) -> DataFrame:
+    """Add columns: a Column, the name of a column to copy, or a constant."""
+    def as_col(v):
+        if isinstance(v, Column):
+            return v
+        if isinstance(v, str) and v in df.columns:
+            return F.col(v)
+        return F.lit(v)
+    return df.withColumns({name: as_col(v) for name, v in exprs.items()})
+
+
 def exclude_sentinel(df: DataFrame, col: str, value) -> DataFrame:
     """Drop rows whose ``col`` equals ``value``; NULLs are dropped too."""
     return df.where(F.col(col) != F.lit(value))

@@ -76,6 +76,31 @@ DERIVED_FROM = {
 }
 
 
+def enriched_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame,
+                      how: str = "left") -> DataFrame:
+    """Staged arrivals beside their origin and airport geography, without scope.
+
+    ``how="left"`` keeps arrivals whose origin or port is unknown (the geography
+    is then NULL); ``how="inner"`` keeps only rows matching both lookups.
+    """
+    o = bounded_broadcast(origins.select(
+        F.col("sas_code"), canonical_upper("canon_country_name").alias("origin_country_name"),
+        canonical_upper("country_code2").alias("origin_country_code")))
+    a = bounded_broadcast(airports.select(
+        F.col("canon_iata_code").alias("_port"), F.col("country_code2").alias("arrival_country"),
+        canonical_upper("country_name").alias("arrival_country_name"),
+        F.col("state_code").alias("arrival_state_code"), F.col("city_name").alias("arrival_city_name")))
+    joined = (staged.join(o, staged["i94cit"] == o["sas_code"], how)
+              .join(a, staged["i94port"] == a["_port"], how))
+    return joined.drop("sas_code", "_port")
+
+
+def attach_lineage(df: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
+    """Replace ``input_file`` by the ``file_id`` of a file log (left keeps unknown files)."""
+    ids = bounded_broadcast(files.select("input_file", "file_id").distinct())
+    return df.join(ids, "input_file", how).drop("input_file")
+
+
 def survivor_order(columns: list[str] | None = None):
     """Sort order of the rows of one ``cicid``; the first one survives.
 

@@ -79,9 +79,13 @@ def key_repetition(df: DataFrame, key: str, stage: str) -> DataFrame:
     ).select(F.lit(stage).alias("stage"), "repeated_keys", "surplus_rows")
 
 
-def audit_repeated_keys(stages: dict[str, DataFrame], key: str) -> DataFrame:
-    """:func:`key_repetition` for several named stages, one row each."""
-    parts = [key_repetition(df, key, name) for name, df in stages.items()]
+def audit_repeated_keys(stages: dict[str, DataFrame], key: str, where=None) -> DataFrame:
+    """:func:`key_repetition` for several named stages, one row each.
+
+    ``where`` limits every stage to a subset of rows first.
+    """
+    parts = [key_repetition(df.where(where) if where is not None else df, key, name)
+             for name, df in stages.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

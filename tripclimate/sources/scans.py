@@ -31,6 +31,11 @@ def scan_table(spark: SparkSession, root: str, name: str, with_file: bool = Fals
     return df
 
 
+def scan_lookup(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
+    """Read a published lookup (``sas_countries``, ``country_codes``, ``airport_codes``...) by name."""
+    return spark.read.parquet(f"{lake_root.rstrip('/')}/lookups/{name}")
+
+
 def scan_snapshot(spark: SparkSession, path: str, fmt: str = "parquet",
                   schema: T.StructType | None = None, **options) -> DataFrame:
     """Read a snapshot in any file format; with a schema, no inference runs."""
