@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclimate.operators.tables import bounded_broadcast
+from tripclimate.session import workspace_dir
 
 #: Standard error of the distinct-count sketch (2% gives 5% at 95% confidence).
 DISTINCT_RSD = 0.02
@@ -25,11 +26,14 @@ def approx_distinct(df: DataFrame, keys: list[str], col: str, name: str = "appro
                     rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct ``col`` values per group; exact for small groups.
 
-    A HyperLogLog sketch estimates every group in one pass. Groups estimated
-    below ``exact_below`` are then counted exactly from only their own rows,
-    selected by a semi-join, so the exact pass reads little and shuffles little.
+    A HyperLogLog sketch estimates every group in one pass; the estimates are
+    checkpointed to the session's checkpoint folder, as both later steps use
+    them. Groups estimated below ``exact_below`` are then counted exactly from
+    only their own rows, selected by a semi-join, so the exact pass shuffles
+    little.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    workspace_dir(df.sparkSession)
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est")).checkpoint()
     small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     match = None
     for k in keys:

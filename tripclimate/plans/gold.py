@@ -173,7 +173,8 @@ def write_load(data: DataFrame, files: DataFrame, lake_root: str, dataset: str,
     paths = lake_paths(lake_root, dataset)
     sink_load_partition(data, paths["data"], load_ts, mode)
     sink_load_partition(files, paths["files"], load_ts, mode)
-    sink_load_partition(load_log(files, load_ts, reason), paths["loads"], load_ts, "append")
+    written = read_load_hour(data.sparkSession, paths["files"], load_ts, FILE_LOG_COLUMNS)
+    sink_load_partition(load_log(written, load_ts, reason), paths["loads"], load_ts, "append")
     return paths
 
 

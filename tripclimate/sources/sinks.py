@@ -51,12 +51,13 @@ def sink_load_partition(df: DataFrame, path: str, load_ts: dt.datetime, mode: st
     """Write a batch under the ``load_year/load_month/load_day/load_hour`` of ``load_ts``.
 
     ``append`` adds files to that hour; ``overwrite`` replaces that hour only and
-    leaves every other load hour untouched.
+    leaves every other load hour untouched. All rows share one partition
+    folder, so each task writes its own file and no repartitioning is needed.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
     out = df.withColumns(load_partition_columns(load_ts))
-    (out.hint("rebalance").write.mode(mode).format(fmt)
+    (out.write.mode(mode).format(fmt)
      .partitionBy(*LOAD_PARTITION_COLUMNS)
      .option("partitionOverwriteMode", "dynamic")
      .save(path))
