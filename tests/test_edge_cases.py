@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import (canonical_country, classify_direction, leading_integer,
                                            row_fingerprint, sas_date, split_coordinates, split_region)

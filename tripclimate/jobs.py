@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import file_id
 from tripclimate.plans import analytics, approx, extract, gold, lookups, maintenance, quality, staging
-from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
 from tripclimate.session import fresh_dir
 from tripclimate.sources.scans import scan_table
 from tripclimate.sources.sinks import register_tables, sink_parquet
@@ -439,6 +438,3 @@ def register_lake_tables(spark: SparkSession, source_root: str, lake_root: str |
     names = register_tables(spark, tables)
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in names))
-
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["GOLD_ARRIVAL_COLUMNS"]

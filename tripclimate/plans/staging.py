@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripclimate.functions.columns import (canonical_upper, leading_integer, parse_date,
                                            row_fingerprint, shift_year)
-from tripclimate.operators.tables import conform_columns, filter_after_year, rename_columns
+from tripclimate.operators.tables import filter_after_year
 from tripclimate.schemas import ARRIVAL_TYPES, STAGED_ARRIVAL_COLUMNS, STAGED_TEMPERATURE_COLUMNS
+from tripclimate.sources.scans import scan_partitioned
 from tripclimate.sources.sinks import sink_partitioned_csv
 
 #: Partition columns of the staged zone.
@@ -78,9 +80,8 @@ def write_staged_temperatures(staged: DataFrame, path: str) -> None:
     sink_partitioned_csv(staged, path, TEMPERATURE_STAGE_PARTITIONS)
 
 
-def staged_arrival_schema():
+def staged_arrival_schema() -> T.StructType:
     """Schema for reading the staged arrivals tree back (partition columns last)."""
-    from pyspark.sql import types as T
     kinds = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType()}
     data = [(c, kinds[t]) for c, t in ARRIVAL_TYPES.items()] + [
         ("input_file", T.StringType()), ("birth_year", T.IntegerType())]
@@ -89,9 +90,8 @@ def staged_arrival_schema():
     return T.StructType([T.StructField(c, k, True) for c, k in data + parts])
 
 
-def staged_temperature_schema():
+def staged_temperature_schema() -> T.StructType:
     """Schema for reading the staged temperatures tree back (partition columns last)."""
-    from pyspark.sql import types as T
     fields = [("dt", T.DateType()), ("average_temp", T.DoubleType()),
               ("average_temp_uncertainty", T.DoubleType()), ("state_name", T.StringType()),
               ("id", T.StringType()), ("timestamp", T.DateType()), ("input_file", T.StringType()),
@@ -148,11 +148,9 @@ STAGED_TEMPERATURES_SQL = staged_temperatures_sql()
 
 def scan_staged_arrivals(spark, path: str, where=None):
     """Read the staged arrivals tree back; a ``where`` on year/month/port prunes folders."""
-    from tripclimate.sources.scans import scan_partitioned
     return scan_partitioned(spark, path, staged_arrival_schema(), "csv", where)
 
 
 def scan_staged_temperatures(spark, path: str, where=None):
     """Read the staged temperatures tree back; a ``where`` on year/month/country prunes folders."""
-    from tripclimate.sources.scans import scan_partitioned
     return scan_partitioned(spark, path, staged_temperature_schema(), "csv", where)
