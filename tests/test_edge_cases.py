@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import (canonical_country, classify_direction, leading_integer,
                                            row_fingerprint, sas_date, split_coordinates, split_region)
@@ -205,3 +206,40 @@ def test_left_enrichment_keeps_unmatched_arrivals(spark):
     files = gold.file_log(arrivals, "immigration")
     with_ids = gold.attach_lineage(arrivals, files)
     assert "input_file" not in with_ids.columns and with_ids.where("file_id IS NULL").count() == 0
+
+
+def test_city_nulls_first_option_restores_plain_ascending_order(spark):
+    from tripclimate.plans.gold import survivor_order
+    from tripclimate.operators.tables import keep_first
+    rows = spark.createDataFrame([(1, None, "f1", "A"), (1, "Town", "f1", "B")],
+                                 "cicid long, arrival_city_name string, input_file string, i94port string")
+    last = keep_first(rows, ["cicid"], survivor_order(["cicid"])).first()
+    first = keep_first(rows, ["cicid"], survivor_order(["cicid"], city_nulls_first=True)).first()
+    assert (last.i94port, first.i94port) == ("B", "A")
+
+
+def test_semicolon_demographics_file(spark, scratch):
+    from tripclimate.schemas import CITY_DEMOGRAPHICS_CSV
+    from tripclimate.sources.scans import scan_delimited
+    path = f"{scratch}/cities.csv"
+    with open(path, "w") as f:
+        # Two made-up cities in the original semicolon layout.
+        f.write("City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;"
+                "Foreign-born;Average Household Size;State Code;Race;Count\n")
+        f.write("Springfield;Ohio;35.5;100;110;210;5;7;2.5;OH;Asian;30\n")
+        f.write("Shelbyville;Ohio;40.0;;;90;;;2.1;OH;White;60\n")
+    out = lookups.city_demographics(scan_delimited(spark, path, CITY_DEMOGRAPHICS_CSV)).orderBy("city").collect()
+    assert [(r.city, r.state_name, r.total_population, r.male_population, r["count"]) for r in out] == [
+        ("Shelbyville", "Ohio", 90, None, 60), ("Springfield", "Ohio", 210, 100, 30)]
+
+
+def test_custom_extract_query_replaces_bounds_and_fields(spark):
+    df = spark.createDataFrame([("1", 5), ("2", 7)], "Id string, n int")
+    out = extract.extract_window(df, query="SELECT Id FROM records WHERE n > 6")
+    assert out.columns == ["Id"] and one(out, "Id") == ["2"]
+
+
+def test_coordinate_order_option(spark):
+    lat, lon = split_coordinates(F.lit("1.5, 2.5"), order="lon_lat")
+    r = spark.range(1).select(lat.alias("a"), lon.alias("b")).first()
+    assert (r.a, r.b) == (2.5, 1.5)

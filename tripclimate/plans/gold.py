@@ -101,9 +101,13 @@ def attach_lineage(df: DataFrame, files: DataFrame, how: str = "left") -> DataFr
     return df.join(ids, "input_file", how).drop("input_file")
 
 
-def survivor_order(columns: list[str] | None = None):
+def survivor_order(columns: list[str] | None = None, city_nulls_first: bool = False):
     """Sort order of the rows of one ``cicid``; the first one survives.
 
+    A row with an arrival city wins over one without, unless
+    ``city_nulls_first``, which restores the plain ascending sort that puts the
+    row without a city first.
+
     With ``columns``, the tie-break stops after the last source column those
     depend on. Rows still tied then agree on every column asked for, so the
     survivor's values are those of the full order, while the shuffle carries
@@ -114,17 +118,21 @@ def survivor_order(columns: list[str] | None = None):
         needed = {DERIVED_FROM.get(c, c) for c in columns}
         last = max((i for i, c in enumerate(TIE_BREAK) if c in needed), default=-1)
         tie = TIE_BREAK[:last + 1]
-    return [asc_nulls_last(c) for c in SURVIVOR_ORDER + tie]
+    order = [asc_nulls_last(c) for c in SURVIVOR_ORDER + tie]
+    if city_nulls_first:
+        order[0] = F.col(SURVIVOR_ORDER[0]).asc_nulls_first()
+    return order
 
 
 def gold_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame,
-                  columns: list[str] | None = None, **scope) -> DataFrame:
+                  columns: list[str] | None = None, city_nulls_first: bool = False, **scope) -> DataFrame:
     """One gold row per ``cicid``: the first by arrival city (NULLs last), file, port.
 
     ``columns`` limits the output (and the work) to the gold columns a report needs.
     """
     scoped = scoped_arrivals(staged, origins, airports, **scope)
-    return keep_first(scoped, ["cicid"], survivor_order(columns)).select(*(columns or GOLD_ARRIVAL_COLUMNS))
+    order = survivor_order(columns, city_nulls_first)
+    return keep_first(scoped, ["cicid"], order).select(*(columns or GOLD_ARRIVAL_COLUMNS))
 
 
 def gold_temperatures(staged: DataFrame, dataset: str = TEMPERATURES_DATASET) -> DataFrame:

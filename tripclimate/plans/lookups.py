@@ -48,7 +48,7 @@ def country_lookup(src: DataFrame) -> DataFrame:
     })
 
 
-def parse_airports(src: DataFrame, ident_fallback: bool = False) -> DataFrame:
+def parse_airports(src: DataFrame, ident_fallback: bool = False, coordinate_order: str = "lat_lon") -> DataFrame:
     """Airports with region, coordinates and city parsed, before the country join.
 
     Rows without a usable IATA code (NULL or ``'0'``) are dropped. With
@@ -60,22 +60,24 @@ def parse_airports(src: DataFrame, ident_fallback: bool = False) -> DataFrame:
     else:
         kept = exclude_sentinel(src, "iata_code", NO_IATA_CODE)
     country, state = split_region("iso_region")
-    latitude, longitude = split_coordinates("coordinates")
+    latitude, longitude = split_coordinates("coordinates", coordinate_order)
     return (rename_columns(kept, {"municipality": "city_name"})
             .withColumns({"state_code": state, "country_code2": country,
                           "latitude": latitude, "longitude": longitude,
                           "canon_iata_code": fallback_key("iata_code", "ident")}))
 
 
-def airport_lookup(src: DataFrame, countries: DataFrame, ident_fallback: bool = False) -> DataFrame:
+def airport_lookup(src: DataFrame, countries: DataFrame, ident_fallback: bool = False,
+                   coordinate_order: str = "lat_lon") -> DataFrame:
     """One airport per IATA code, with region, coordinates and country attached.
 
     The country comes from an inner join on the exact two-letter code, so
     airports in unknown countries drop out. Among rows sharing a code, an open
     airport wins over a closed one, then the smallest city name (NULLs last),
-    then the smallest ``ident``.
+    then the smallest ``ident``. ``coordinate_order="lon_lat"`` reads the first
+    coordinate as the longitude.
     """
-    parsed = parse_airports(src, ident_fallback)
+    parsed = parse_airports(src, ident_fallback, coordinate_order)
     dims = countries.select("country_code2", "country_name", "country_code3")
     joined = parsed.join(dims, "country_code2", "inner")
     best = keep_first(joined, ["canon_iata_code"], [

@@ -62,6 +62,13 @@ CITY_DEMOGRAPHICS_RAW = _struct(("city", S), ("state", S), ("median_age", D), ("
                                 ("average_household_size", D), ("state_code", S), ("race", S),
                                 ("race_count", L))
 
+# The demographics file as originally delivered: semicolon-separated, with these headers.
+CITY_DEMOGRAPHICS_CSV = _struct(("City", S), ("State", S), ("Median Age", D), ("Male Population", L),
+                                ("Female Population", L), ("Total Population", L),
+                                ("Number of Veterans", L), ("Foreign-born", L),
+                                ("Average Household Size", D), ("State Code", S), ("Race", S),
+                                ("Count", L))
+
 BLOB_MANIFEST_RAW = _struct(("name", S), ("key", S), ("size", L))
 BLOB_LISTING_RAW = _struct(("key", S), ("size", L), ("last_modified", TS))
 
