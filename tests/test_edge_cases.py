@@ -243,3 +243,23 @@ def test_coordinate_order_option(spark):
     lat, lon = split_coordinates(F.lit("1.5, 2.5"), order="lon_lat")
     r = spark.range(1).select(lat.alias("a"), lon.alias("b")).first()
     assert (r.a, r.b) == (2.5, 1.5)
+
+
+def test_flagship_gives_the_published_april_2016_rows(spark):
+    from tripclimate.plans import analytics
+    # Monthly means of April 2016 as published with the original analysis.
+    means = {"AUSTRALIA": 18.705875, "INDIA": 25.460470588235296, "BRAZIL": 25.19325,
+             "CHINA": 14.182548387096777, "CANADA": -1.04, "UNITED STATES": 12.007411764705878}
+    gold_rows = spark.createDataFrame([(2016, 4, o, "UNITED STATES") for o in means if o != "UNITED STATES"],
+                                      "year int, month int, origin_country_name string, arrival_country_name string")
+    temps = spark.createDataFrame([(c, 2016, 4, t) for c, t in means.items()],
+                                  "canon_country_name string, year int, month int, average_temp double")
+    out = {r.origin_country_name: (r.origin_temp, r.arrival_temp, r.direction)
+           for r in analytics.temperature_direction(gold_rows, temps).collect()}
+    assert out == {
+        "AUSTRALIA": (18.705875, 12.007411764705878, "to-cooler-temp"),
+        "INDIA": (25.460470588235296, 12.007411764705878, "to-cooler-temp"),
+        "BRAZIL": (25.19325, 12.007411764705878, "to-cooler-temp"),
+        "CHINA": (14.182548387096777, 12.007411764705878, "to-cooler-temp"),
+        "CANADA": (-1.04, 12.007411764705878, "to-warmer-temp"),
+    }

@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,7 +43,7 @@ def build_session(app_name: str = "tripclimate", master: str | None = None,
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime settings the jobs depend on on an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
