@@ -228,6 +228,27 @@ def decode_dates(arrivals: DataFrame) -> DataFrame:
                            F.datediff(departure, arrival).alias("stay_days"))
 
 
+def audit_references(checks: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """Referential checks that should find nothing: rows whose key has no match.
+
+    ``checks`` maps a check name to ``(fact, fact_col, reference, ref_col)``.
+    Facts are counted per key first, so each check joins one row per key, and
+    a NULL key counts as a violation.
+    """
+    parts = []
+    for name, (fact, fact_col, ref, ref_col) in checks.items():
+        counts = count_by(fact, [fact_col], "_n")
+        keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        missing = counts.join(keys, F.col(fact_col) == F.col("_ref"), "left_anti")
+        parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violating_rows"),
+                                 F.count(F.lit(1)).alias("violating_keys"))
+                     .select(F.lit(name).alias("check"), "violating_rows", "violating_keys"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 #: Plausible range of an arrival's age in years.
 AGE_RANGE = (0, 100)
 
@@ -401,6 +422,19 @@ SELECT input_file, count(*) AS rows,
        count(*) FILTER (WHERE birth_year IS NULL) AS missing_birth_year
 FROM ({STAGED_ARRIVALS_SQL}) s GROUP BY input_file
 """
+    def ref_check(name, fact_col, ref_sql, ref_col):
+        return f"""
+SELECT '{name}' AS "check", CAST(coalesce(sum(n), 0) AS BIGINT) AS violating_rows, count(*) AS violating_keys
+FROM (SELECT {fact_col} AS k, count(*) AS n FROM gold GROUP BY 1) c
+WHERE NOT EXISTS (SELECT 1 FROM ({ref_sql}) r WHERE r.{ref_col} = c.k)
+"""
+    from tripclimate.plans.gold import GOLD_TEMPERATURES_SQL
+    sql["gold_references"] = f"WITH gold AS ({GOLD_ARRIVALS_SQL}) " + " UNION ALL ".join([
+        ref_check("port_in_airports", "i94port", AIRPORT_LOOKUP_SQL, "canon_iata_code"),
+        ref_check("origin_in_origins", "origin_country_name", ORIGIN_LOOKUP_SQL, "canon_country_name"),
+        ref_check("origin_in_temperatures", "origin_country_name", GOLD_TEMPERATURES_SQL, "canon_country_name"),
+        ref_check("arrival_in_temperatures", "arrival_country_name", GOLD_TEMPERATURES_SQL, "canon_country_name"),
+    ])
     sql["arrivals_by_port_month"] = """
 SELECT i94port, TRY_CAST(i94yr AS INTEGER) AS year, TRY_CAST(i94mon AS INTEGER) AS month,
        count(*) AS rows, count(DISTINCT cicid) AS records
@@ -427,3 +461,4 @@ MATCH_PORTS_ANY_KEY_SQL = _SQL["match_ports_any_key"]
 DECODE_ARRIVAL_DATES_SQL = _SQL["decode_arrival_dates"]
 ARRIVALS_BY_PORT_MONTH_SQL = _SQL["arrivals_by_port_month"]
 AUDIT_ARRIVAL_VALUES_SQL = _SQL["arrival_values"]
+AUDIT_GOLD_REFERENCES_SQL = _SQL["gold_references"]
