@@ -245,9 +245,9 @@ def test_coordinate_order_option(spark):
     assert (r.a, r.b) == (2.5, 1.5)
 
 
-def test_flagship_gives_the_published_april_2016_rows(spark):
+def test_flagship_directions_for_known_april_2016_means(spark):
     from tripclimate.plans import analytics
-    # Monthly means of April 2016 as published with the original analysis.
+    # Country means of April 2016 and the directions they must give.
     means = {"AUSTRALIA": 18.705875, "INDIA": 25.460470588235296, "BRAZIL": 25.19325,
              "CHINA": 14.182548387096777, "CANADA": -1.04, "UNITED STATES": 12.007411764705878}
     gold_rows = spark.createDataFrame([(2016, 4, o, "UNITED STATES") for o in means if o != "UNITED STATES"],
