@@ -349,11 +349,12 @@ FROM ranked WHERE rn = 1 AND group_size > 1 ORDER BY cicid
 """
     sql["airport_cleaning"] = f"""
 WITH lookup AS ({AIRPORT_LOOKUP_SQL}),
-r AS (SELECT count(*) AS raw_rows FROM airport_codes),
-k AS (SELECT count(*) AS kept_rows FROM lookup),
-d AS (SELECT count(DISTINCT iata_code) AS dropped_codes FROM airport_codes
-      WHERE iata_code IS NOT NULL AND iata_code NOT IN (SELECT iata_code FROM lookup))
-SELECT raw_rows, kept_rows, raw_rows - kept_rows AS dropped_rows, dropped_codes FROM r, k, d
+counts AS (
+  SELECT (SELECT count(*) FROM airport_codes) AS raw_rows, (SELECT count(*) FROM lookup) AS kept_rows,
+         (SELECT count(DISTINCT iata_code) FROM airport_codes
+          WHERE iata_code IS NOT NULL AND iata_code NOT IN (SELECT iata_code FROM lookup)) AS dropped_codes
+)
+SELECT raw_rows, kept_rows, raw_rows - kept_rows AS dropped_rows, dropped_codes FROM counts
 """
     sql["arrival_funnel"] = f"""
 WITH staged AS ({STAGED_ARRIVALS_SQL}), origins AS ({ORIGIN_LOOKUP_SQL}), airports AS ({AIRPORT_LOOKUP_SQL}),
