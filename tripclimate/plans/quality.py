@@ -166,18 +166,20 @@ def audit_temperature_coverage(gold: DataFrame, means: DataFrame) -> DataFrame:
     """Gold route-months whose origin or arrival country has no temperature mean.
 
     One row per (year, month, role, country) with the number of gold rows
-    affected; a mean counts only if some reading was not NULL.
+    affected; a mean counts only if some reading was not NULL. Gold is read
+    once: reduced to routes, then each route feeds both roles.
     """
     known = (means.where(F.col("readings") > 0)
              .select(F.col("canon_country_name").alias("_c"), F.col("year").alias("_y"), F.col("month").alias("_m")))
-    parts = []
-    for role in ("origin", "arrival"):
-        counts = (gold.groupBy("year", "month", F.col(f"{role}_country_name").alias("country_name"))
-                  .agg(F.count(F.lit(1)).alias("arrivals")))
-        missing = counts.join(known, (F.col("country_name") == F.col("_c")) & (F.col("year") == F.col("_y"))
-                              & (F.col("month") == F.col("_m")), "left_anti")
-        parts.append(missing.select("year", "month", F.lit(role).alias("role"), "country_name", "arrivals"))
-    return parts[0].unionByName(parts[1])
+    routes = gold.groupBy("year", "month", "origin_country_name", "arrival_country_name").agg(
+        F.count(F.lit(1)).alias("_n"))
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(f"{role}_country_name").alias("country_name"))
+                      for role in ("origin", "arrival")])
+    counts = (routes.select("year", "month", "_n", F.inline(roles))
+              .groupBy("year", "month", "role", "country_name").agg(F.sum("_n").cast("bigint").alias("arrivals")))
+    missing = counts.join(known, (F.col("country_name") == F.col("_c")) & (F.col("year") == F.col("_y"))
+                          & (F.col("month") == F.col("_m")), "left_anti")
+    return missing.select("year", "month", "role", "country_name", "arrivals")
 
 
 def audit_conflicting_readings(staged: DataFrame) -> DataFrame:
