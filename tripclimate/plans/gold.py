@@ -53,6 +53,28 @@ def scope_airports(airports: DataFrame, country: str = ARRIVAL_COUNTRY) -> DataF
                     F.col("city_name").alias("arrival_city_name")))
 
 
+def scope_lookups(origins: DataFrame, airports: DataFrame, country: str = ARRIVAL_COUNTRY,
+                  names=ORIGIN_COUNTRIES, freeze: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The two lookups limited to the scope, marked for broadcast after a size check.
+
+    ``freeze=True`` checkpoints them first (to the session's checkpoint folder),
+    so a long-running stream computes them once instead of once per batch.
+    """
+    o, a = scope_origins(origins, names), scope_airports(airports, country)
+    if freeze:
+        o, a = o.checkpoint(), a.checkpoint()
+    return bounded_broadcast(o), bounded_broadcast(a)
+
+
+def join_scope(staged: DataFrame, scoped: tuple[DataFrame, DataFrame],
+               dataset: str = ARRIVALS_DATASET) -> DataFrame:
+    """Staged arrivals inner-joined to scoped lookups from :func:`scope_lookups`."""
+    o, a = scoped
+    joined = (staged.join(o, staged["i94cit"] == o["sas_code"], "inner")
+              .join(a, staged["i94port"] == a["_port"], "inner"))
+    return joined.withColumn("file_id", file_id(dataset, "input_file")).drop("sas_code", "_port")
+
+
 def scoped_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame,
                     country: str = ARRIVAL_COUNTRY, names=ORIGIN_COUNTRIES,
                     dataset: str = ARRIVALS_DATASET) -> DataFrame:
@@ -61,11 +83,7 @@ def scoped_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame,
     The scope filters run on the lookups before the joins, which shrinks the
     broadcast tables; repeated ``cicid`` values are still all present.
     """
-    o = bounded_broadcast(scope_origins(origins, names))
-    a = bounded_broadcast(scope_airports(airports, country))
-    joined = (staged.join(o, staged["i94cit"] == o["sas_code"], "inner")
-              .join(a, staged["i94port"] == a["_port"], "inner"))
-    return joined.withColumn("file_id", file_id(dataset, "input_file")).drop("sas_code", "_port")
+    return join_scope(staged, scope_lookups(origins, airports, country, names), dataset)
 
 
 #: Source column that each derived gold column is computed from.

@@ -22,6 +22,7 @@ from tripclimate.operators.tables import bounded_broadcast, keep_first
 from tripclimate.plans import gold, maintenance, staging
 from tripclimate.plans.analytics import ROUTE, country_month_temperature
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS, GOLD_TEMPERATURE_COLUMNS
+from tripclimate.session import workspace_dir
 from tripclimate.sources.sinks import CSV_OPTIONS
 
 
@@ -50,14 +51,16 @@ def _log_batch(staged: DataFrame, paths: dict, dataset: str, batch_id: int, reas
 class ArrivalLoader:
     """``foreachBatch`` handler that loads delivered arrival files into gold.
 
-    Per batch it writes the batch's best row per ``cicid`` (the candidates),
-    then the file log, then the load log. With ``route_counts`` it also keeps a
+    The scoped lookups are computed and checkpointed once when the handler is
+    created. Per batch it writes the batch's best row per ``cicid`` (the
+    candidates), then the file log, then the load log. With ``route_counts`` it also keeps a
     versioned table of distinct scoped records per route and month.
     """
 
     def __init__(self, origins: DataFrame, airports: DataFrame, lake_root: str,
                  route_counts: bool = False, reason: str = "initial"):
-        self.origins, self.airports = origins, airports
+        workspace_dir(origins.sparkSession)
+        self.scoped = gold.scope_lookups(origins, airports, freeze=True)
         self.paths = gold.lake_paths(lake_root, gold.ARRIVALS_DATASET)
         self.paths["candidates"] = f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/candidates"
         self.paths["routes"] = f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/route_volume"
@@ -66,7 +69,7 @@ class ArrivalLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = staging.stage_arrivals(batch)
-        scoped = gold.scoped_arrivals(staged, self.origins, self.airports)
+        scoped = gold.join_scope(staged, self.scoped)
         best = keep_first(scoped, ["cicid"], gold.survivor_order())
         if self.route_counts:
             self._update_routes(spark, best, batch_id)
