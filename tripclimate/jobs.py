@@ -435,8 +435,7 @@ def dedupe_temperatures(spark: SparkSession, source_root: str) -> DataFrame:
 
 def register_lake_tables(spark: SparkSession, source_root: str, lake_root: str | None = None,
                          load_ts: dt.datetime | None = None) -> DataFrame:
-    """Load both gold tables, register them and their logs as catalog tables, and
-    count each table's rows through SQL."""
+    """Gold tables and their logs registered as catalog tables, with row counts queried through SQL."""
     lake = _lake(spark, lake_root)
     load_ts = load_ts or _now()
     gold_arrivals(spark, source_root, lake, load_ts)
