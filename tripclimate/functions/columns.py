@@ -15,7 +15,7 @@ __all__ = [
     "canonical_upper", "canonical_country", "split_region", "split_coordinates",
     "leading_integer", "file_basename", "row_fingerprint", "parse_date", "shift_year",
     "fallback_key", "file_id", "relative_path", "sas_date", "is_closed", "classify_direction",
-    "whole_number", "load_partition_columns", "decode", "TRAVEL_MODES", "VISA_CATEGORIES",
+    "whole_number", "load_partition_columns", "decode", "utc_timestamp", "TRAVEL_MODES", "VISA_CATEGORIES",
 ]
 
 # Arrival codes of the I-94 data dictionary: mode of travel and visa category.
@@ -172,6 +172,13 @@ def decode(c, codes: dict, other: str = "unknown") -> Column:
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(out.otherwise(F.lit(other)))
 
 
+def utc_timestamp(ts: _dt.datetime) -> Column:
+    """A timestamp literal; a naive ``datetime`` is read as UTC, whatever the machine's zone."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(ts).cast("timestamp")
+
+
 def load_partition_columns(load_ts: _dt.datetime) -> dict[str, Column]:
     """Zero-padded ``load_year/load_month/load_day/load_hour`` of one load time (UTC)."""
     return {

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.functions.columns import canonical_upper, file_basename, file_id
+from tripclimate.functions.columns import canonical_upper, file_basename, file_id, utc_timestamp
 from tripclimate.operators.tables import asc_nulls_last, bounded_broadcast, keep_first
 from tripclimate.schemas import (ARRIVAL_COLUMNS, FILE_LOG_COLUMNS, GOLD_ARRIVAL_COLUMNS, GOLD_TEMPERATURE_COLUMNS,
                                  LOAD_LOG_COLUMNS, LOAD_PARTITION_COLUMNS)
@@ -169,7 +169,7 @@ def file_log(df: DataFrame, dataset: str) -> DataFrame:
 def load_log(files: DataFrame, load_ts: dt.datetime, reason: str = "initial") -> DataFrame:
     """One load event per file id: the load time and why the files were loaded."""
     return (files.select("file_id").distinct()
-            .select("file_id", F.lit(load_ts).cast("timestamp").alias("loaded_at"),
+            .select("file_id", utc_timestamp(utc_hour(load_ts)).alias("loaded_at"),
                     F.lit(reason).alias("reason")).select(*LOAD_LOG_COLUMNS))
 
 

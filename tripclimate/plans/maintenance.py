@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclimate.functions.columns import utc_timestamp
 from tripclimate.operators.tables import asc_nulls_last, keep_first
 from tripclimate.plans.extract import merge_extracts
 from tripclimate.sources.sinks import sink_load_partition
@@ -44,7 +45,7 @@ def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
     version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     df.write.mode("overwrite").parquet(f"{root}/data/version={version}")
     spark = df.sparkSession
-    log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+    log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))],
                                 "version string, committed_at timestamp")
     log.coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return version
@@ -73,7 +74,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def record_loads(files: DataFrame, path: str, load_ts: dt.datetime, reason: str) -> None:
     """Append one load-log row per file id under the load hour of ``load_ts``."""
     log = (files.select("file_id").distinct()
-           .select("file_id", F.lit(load_ts).cast("timestamp").alias("loaded_at"), F.lit(reason).alias("reason")))
+           .select("file_id", utc_timestamp(load_ts).alias("loaded_at"), F.lit(reason).alias("reason")))
     sink_load_partition(log, path, load_ts, "append")
 
 
@@ -83,7 +84,7 @@ def data_freshness(files: DataFrame, loads: DataFrame, as_of: dt.datetime) -> Da
         loads.select("file_id", "loaded_at"), "file_id", "left")
     agg = joined.groupBy("dataset").agg(F.countDistinct("input_file").alias("files"),
                                         F.max("loaded_at").alias("last_loaded_at"))
-    age = F.floor((F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds("last_loaded_at")) / 3600)
+    age = F.floor((F.unix_seconds(utc_timestamp(as_of)) - F.unix_seconds("last_loaded_at")) / 3600)
     return agg.select("dataset", "files", "last_loaded_at", age.cast("bigint").alias("age_hours"))
 
 
