@@ -263,3 +263,19 @@ def test_flagship_directions_for_known_april_2016_means(spark):
         "CHINA": (14.182548387096777, 12.007411764705878, "to-cooler-temp"),
         "CANADA": (-1.04, 12.007411764705878, "to-warmer-temp"),
     }
+
+
+def test_folder_listing_feeds_the_manifest_diff(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/store/crm/2024", exist_ok=True)
+    with open(f"{scratch}/store/crm/2024/a.csv", "w") as f:
+        f.write("x" * 10)
+    with open(f"{scratch}/store/crm/2024/b.csv", "w") as f:
+        f.write("y" * 3)
+    listing = extract.folder_listing(spark, f"{scratch}/store", "landing/")
+    assert sorted((r.key, r.size) for r in listing.collect()) == [("landing/crm/2024/a.csv", 10),
+                                                                  ("landing/crm/2024/b.csv", 3)]
+    manifest = spark.createDataFrame([("a", "crm/2024/a.csv", 10), ("b", "crm/2024/b.csv", 4),
+                                      ("c", "crm/2024/c.csv", 1)], "name string, key string, size bigint")
+    out = extract.manifest_diff(manifest, listing).collect()
+    assert sorted((r.name, r.status) for r in out) == [("a", "unchanged"), ("b", "changed"), ("c", "new")]
