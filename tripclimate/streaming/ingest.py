@@ -26,6 +26,10 @@ from tripclimate.session import workspace_dir
 from tripclimate.sources.sinks import CSV_OPTIONS
 
 
+#: Columns of a candidate row: the gold columns and the file the row came from.
+CANDIDATE_COLUMNS = GOLD_ARRIVAL_COLUMNS + ["input_file"]
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -70,33 +74,39 @@ class ArrivalLoader:
         spark = batch.sparkSession
         staged = staging.stage_arrivals(batch)
         scoped = gold.join_scope(staged, self.scoped)
-        best = keep_first(scoped, ["cicid"], gold.survivor_order())
+        best = keep_first(scoped, ["cicid"], gold.survivor_order()).select(*CANDIDATE_COLUMNS)
+        # Sorted files give tight cicid ranges per row group, which later range filters skip by.
+        _write_batch(best.sortWithinPartitions("cicid"), self.paths["candidates"], batch_id)
         if self.route_counts:
-            self._update_routes(spark, best, batch_id)
-        _write_batch(best.select(*GOLD_ARRIVAL_COLUMNS, "input_file"), self.paths["candidates"], batch_id)
+            written = spark.read.parquet(_batch_path(self.paths["candidates"], batch_id))
+            self._update_routes(spark, written, batch_id)
         _log_batch(staged, self.paths, gold.ARRIVALS_DATASET, batch_id, self.reason)
 
     def _update_routes(self, spark: SparkSession, best: DataFrame, batch_id: int) -> None:
+        """Apply the change of survivor this batch causes to the route counts, once.
+
+        Earlier candidates are read only for the ids the batch touches; a range
+        filter on ``cicid`` (ids grow over time) lets the Parquet reader skip
+        row groups of old deliveries before the semi-join.
+        """
         version = f"{batch_id:012d}"
         applied = maintenance.current_version(spark, self.paths["routes"])
         if applied is not None and applied >= version:
             return
-        cols = GOLD_ARRIVAL_COLUMNS + ["input_file"]
-        best = best.select(*cols)
-        try:
+        bounds = best.agg(F.min("cicid").alias("lo"), F.max("cicid").alias("hi")).first()
+        earlier = None
+        if batch_id > 0 and bounds["lo"] is not None:
             earlier = (_read_batches(spark, self.paths["candidates"])
-                       .where(F.col("batch_id") < batch_id).select(*cols))
-            touched = best.select(F.col("cicid").alias("_c")).distinct()
+                       .where((F.col("batch_id") < batch_id)
+                              & F.col("cicid").between(bounds["lo"], bounds["hi"]))
+                       .select(*CANDIDATE_COLUMNS))
+            touched = best.select(F.col("cicid").alias("_c"))
             earlier = earlier.join(touched, F.col("cicid") == F.col("_c"), "left_semi")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            earlier = None
-        new_best = best if earlier is None else keep_first(earlier.unionByName(best), ["cicid"],
-                                                           gold.survivor_order())
+        order = gold.survivor_order()
+        new_best = best if earlier is None else keep_first(earlier.unionByName(best), ["cicid"], order)
         delta = new_best.select(*ROUTE, F.lit(1).alias("d"))
         if earlier is not None:
-            old_best = keep_first(earlier, ["cicid"], gold.survivor_order())
+            old_best = keep_first(earlier, ["cicid"], order)
             delta = delta.unionByName(old_best.select(*ROUTE, F.lit(-1).alias("d")))
         if applied is not None:
             current = maintenance.read_current(spark, self.paths["routes"])
