@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripclimate.functions.columns import TRAVEL_MODES, VISA_CATEGORIES, classify_direction, decode
 from tripclimate.operators.tables import bounded_broadcast
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
+from tripclimate.session import workspace_dir
 
 ROUTE = ["year", "month", "origin_country_name", "arrival_country_name"]
 #: Upper bound on country-month means broadcast to every task.
@@ -43,14 +44,16 @@ def attach_temperatures(df: DataFrame, temps: DataFrame, broadcast: bool = False
 
     Both are left joins against the same means, so no row is lost when a mean is
     missing. ``broadcast=True`` (for a large ``df``, such as every gold arrival)
-    broadcasts the means after checking their size: every arrival in scope has
+    checkpoints the means (so the size check and the join share one
+    computation) and broadcasts them after checking their size: every arrival in scope has
     the same arrival country, so a shuffle join on country would send all rows
     of a month to one task. For a ``df`` already reduced to routes, the planner
     picks the join from runtime sizes.
     """
     means = country_month_temperature(temps)
     if broadcast:
-        means = bounded_broadcast(means, MEANS_MAX_ROWS)
+        workspace_dir(temps.sparkSession)
+        means = bounded_broadcast(means.checkpoint(), MEANS_MAX_ROWS)
     out = df
     for role in ("origin", "arrival"):
         means_role = _means(means, role)
