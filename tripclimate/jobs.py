@@ -210,6 +210,11 @@ def route_monthly_volume(spark: SparkSession, source_root: str) -> DataFrame:
                                           gold_temperature_table(spark, source_root))
 
 
+def route_volume_trend(spark: SparkSession, source_root: str) -> DataFrame:
+    """Route-months beside the previous month's arrivals and temperature difference."""
+    return analytics.route_volume_trend(route_monthly_volume(spark, source_root))
+
+
 def temperature_correlation(spark: SparkSession, source_root: str) -> DataFrame:
     """Correlation of monthly route volume with the temperature difference, per origin."""
     return analytics.temperature_correlation(route_monthly_volume(spark, source_root))

@@ -9,7 +9,7 @@ a key on which every arrival in scope has the same value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import TRAVEL_MODES, VISA_CATEGORIES, classify_direction, decode
@@ -96,6 +96,23 @@ def route_monthly_volume(gold: DataFrame, temps: DataFrame) -> DataFrame:
                              (F.col("arrival_temp") - F.col("origin_temp")).alias("temp_diff"))
 
 
+def route_volume_trend(volume: DataFrame) -> DataFrame:
+    """Each route-month beside the same route's previous calendar month.
+
+    ``prev_arrivals`` and ``prev_temp_diff`` are NULL when the route had no
+    arrivals the month before; ``arrivals_change`` is the difference. The input
+    is already one row per route and month, so the window partitions are small.
+    """
+    idx = F.col("year") * 12 + F.col("month")
+    w = Window.partitionBy("origin_country_name", "arrival_country_name").orderBy(idx)
+    prev_idx, prev_n, prev_t = F.lag(idx).over(w), F.lag("arrivals").over(w), F.lag("temp_diff").over(w)
+    adjacent = prev_idx == idx - 1
+    out = volume.select(*ROUTE, "arrivals", "temp_diff",
+                        F.when(adjacent, prev_n).alias("prev_arrivals"),
+                        F.when(adjacent, prev_t).alias("prev_temp_diff"))
+    return out.withColumn("arrivals_change", F.col("arrivals") - F.col("prev_arrivals"))
+
+
 def temperature_correlation(volume: DataFrame) -> DataFrame:
     """Per origin country: months with a known difference and the Pearson correlation.
 
@@ -205,6 +222,19 @@ SELECT origin_country_name, count(*) AS months,
          AS correlation
 FROM v WHERE temp_diff IS NOT NULL
 GROUP BY origin_country_name
+"""
+    trend = f"""
+WITH v AS ({volume}),
+l AS (
+  SELECT *, year * 12 + month AS idx,
+         lag(year * 12 + month) OVER w AS prev_idx, lag(arrivals) OVER w AS p_n, lag(temp_diff) OVER w AS p_t
+  FROM v WINDOW w AS (PARTITION BY origin_country_name, arrival_country_name ORDER BY year * 12 + month)
+)
+SELECT year, month, origin_country_name, arrival_country_name, arrivals, temp_diff,
+       CASE WHEN prev_idx = idx - 1 THEN p_n END AS prev_arrivals,
+       CASE WHEN prev_idx = idx - 1 THEN p_t END AS prev_temp_diff,
+       arrivals - CASE WHEN prev_idx = idx - 1 THEN p_n END AS arrivals_change
+FROM l
 """
     stay = f"""
 SELECT origin_country_name, year, month, count(*) AS travellers,
@@ -234,10 +264,10 @@ FROM ({GOLD_ARRIVALS_SQL}) g GROUP BY ALL
 SELECT DISTINCT canon_country_name FROM ({GOLD_TEMPERATURES_SQL}) t ORDER BY canon_country_name
 """
     return (means, direction(False), direction(True), wide, volume, correlation, stay, by_state, countries,
-            visa_mode)
+            visa_mode, trend)
 
 
 (COUNTRY_MONTH_TEMPERATURE_SQL, TEMPERATURE_DIRECTION_SQL, TEMPERATURE_DIRECTION_STRICT_SQL,
  ARRIVALS_WITH_TEMPERATURES_SQL, ROUTE_MONTHLY_VOLUME_SQL, TEMPERATURE_CORRELATION_SQL,
  STAY_LENGTH_BY_ORIGIN_SQL, ARRIVALS_BY_ARRIVAL_STATE_SQL, TEMPERATURE_COUNTRY_LIST_SQL,
- ARRIVALS_BY_VISA_MODE_SQL) = _analytics_sql()
+ ARRIVALS_BY_VISA_MODE_SQL, ROUTE_VOLUME_TREND_SQL) = _analytics_sql()
