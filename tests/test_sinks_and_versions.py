@@ -118,3 +118,23 @@ def test_register_tables_lists_partitions(spark, scratch):
     register_tables(spark, {"lake_t": f"{scratch}/t", "view_t": df})
     assert spark.sql("SELECT count(*) AS n FROM lake_t WHERE load_hour = 11").first().n == 1
     assert spark.sql("SELECT count(*) AS n FROM view_t").first().n == 1
+
+
+def test_publish_lookups_writes_all_three(spark, scratch):
+    root = data_dir("sf0.001")
+    summary = {r.lookup: r.rows for r in jobs.publish_lookups(spark, root, scratch).collect()}
+    assert summary == {"airport_codes": jobs.airport_table(spark, root).count(),
+                       "country_codes": jobs.country_table(spark, root).count(),
+                       "sas_countries": jobs.origin_table(spark, root).count()}
+    from tripclimate.sources.scans import scan_lookup
+    assert scan_lookup(spark, scratch, "airport_codes").count() == summary["airport_codes"]
+
+
+def test_lake_tables_are_queryable_by_name(spark, scratch):
+    root = data_dir("sf0.001")
+    counts = {r.table_name: r.rows for r in jobs.register_lake_tables(spark, root, scratch, T0).collect()}
+    assert counts["arrival_gold"] == jobs.gold_arrival_table(spark, root).count()
+    assert counts["arrival_loads"] == counts["arrival_files"]
+    routes = spark.sql("WITH g AS (SELECT * FROM arrival_gold WHERE load_hour = 10) "
+                       "SELECT count(DISTINCT origin_country_name) AS n FROM g").first().n
+    assert routes > 0
