@@ -138,3 +138,14 @@ def test_lake_tables_are_queryable_by_name(spark, scratch):
     routes = spark.sql("WITH g AS (SELECT * FROM arrival_gold WHERE load_hour = 10) "
                        "SELECT count(DISTINCT origin_country_name) AS n FROM g").first().n
     assert routes > 0
+
+
+def test_unfinished_load_hours_are_not_read(spark, scratch):
+    root = data_dir("sf0.001")
+    loaded = jobs.gold_arrivals(spark, root, scratch, T0)
+    # A load that wrote its data but stopped before its load log.
+    partial = jobs.gold_arrival_table(spark, root)
+    sink_load_partition(partial, gold.lake_paths(scratch, gold.ARRIVALS_DATASET)["data"], T1)
+    committed = gold.read_committed(spark, scratch, gold.ARRIVALS_DATASET)
+    assert committed.count() == loaded.count()
+    assert spark.read.parquet(gold.lake_paths(scratch, gold.ARRIVALS_DATASET)["data"]).count() == 2 * loaded.count()

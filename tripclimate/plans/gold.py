@@ -216,6 +216,20 @@ def read_load_hour(spark: SparkSession, path: str, load_ts: dt.datetime, columns
     return df.where(cond).select(*columns)
 
 
+def read_committed(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    """A dataset's data rows from load hours whose load log was written.
+
+    The load log is written last, so an hour without one holds a load that did
+    not finish; its rows are left out. The join is on the four partition
+    columns of a small distinct set, which Spark can use to prune data folders.
+    """
+    paths = lake_paths(lake_root, dataset)
+    data = spark.read.option("basePath", paths["data"]).parquet(paths["data"])
+    done = (spark.read.option("basePath", paths["loads"]).parquet(paths["loads"])
+            .select(*LOAD_PARTITION_COLUMNS).distinct())
+    return data.join(done, LOAD_PARTITION_COLUMNS, "left_semi")
+
+
 def load_gold_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame,
                        airports: DataFrame, lake_root: str, load_ts: dt.datetime,
                        mode: str = "append", reason: str = "initial") -> DataFrame:
