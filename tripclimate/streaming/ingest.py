@@ -47,8 +47,8 @@ def _utc_now() -> dt.datetime:
 
 
 def _log_batch(staged: DataFrame, paths: dict, dataset: str, batch_id: int, reason: str) -> None:
-    files = gold.file_log(staged, dataset)
-    _write_batch(files, paths["files"], batch_id)
+    _write_batch(gold.file_log(staged, dataset), paths["files"], batch_id)
+    files = staged.sparkSession.read.parquet(_batch_path(paths["files"], batch_id))
     _write_batch(gold.load_log(files, _utc_now(), reason), paths["loads"], batch_id)
 
 
