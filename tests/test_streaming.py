@@ -75,3 +75,21 @@ def test_running_means_survive_a_restart(spark, scratch):
     want = jobs.country_month_temperature(spark, data_dir(ROOT))
     cols = ["canon_country_name", "year", "month", "readings"]
     assert sorted_rows(got.select(*cols)) == sorted_rows(want.select(*cols))
+
+
+def test_staged_tree_streams_into_the_same_gold(spark, scratch):
+    from tripclimate.plans import staging
+    from tripclimate.streaming import jobs as streams
+    root = data_dir(ROOT)
+    staged = jobs.staged_arrivals(spark, root)
+    staging.write_staged_arrivals(staged.where(F.col("year") == 2016), f"{scratch}/staged")
+    streams.ingest_staged_arrivals(spark, f"{scratch}/staged", root, f"{scratch}/lake", f"{scratch}/ckpt",
+                                   files_per_batch=500).awaitTermination()
+    first = ingest.arrival_gold(spark, f"{scratch}/lake").count()
+    staging.sink_partitioned_csv(staged.where(F.col("year") == 2017), f"{scratch}/staged",
+                                 staging.ARRIVAL_STAGE_PARTITIONS, mode="append")
+    streams.ingest_staged_arrivals(spark, f"{scratch}/staged", root, f"{scratch}/lake", f"{scratch}/ckpt",
+                                   files_per_batch=500).awaitTermination()
+    got = ingest.arrival_gold(spark, f"{scratch}/lake")
+    assert 0 < first < got.count()
+    assert sorted_rows(got) == sorted_rows(jobs.gold_arrival_table(spark, root))

@@ -58,12 +58,14 @@ class ArrivalLoader:
     The scoped lookups are computed and checkpointed once when the handler is
     created. Per batch it writes the batch's best row per ``cicid`` (the
     candidates), then the file log, then the load log. With ``route_counts`` it also keeps a
-    versioned table of distinct scoped records per route and month.
+    versioned table of distinct scoped records per route and month. ``staged=True``
+    takes batches that are already staged (from :func:`staged_stream`).
     """
 
     def __init__(self, origins: DataFrame, airports: DataFrame, lake_root: str,
-                 route_counts: bool = False, reason: str = "initial"):
+                 route_counts: bool = False, reason: str = "initial", staged: bool = False):
         workspace_dir(origins.sparkSession)
+        self.staged = staged
         self.scoped = gold.scope_lookups(origins, airports, freeze=True)
         self.paths = gold.lake_paths(lake_root, gold.ARRIVALS_DATASET)
         self.paths["candidates"] = f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/candidates"
@@ -72,7 +74,7 @@ class ArrivalLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = staging.stage_arrivals(batch)
+        staged = batch if self.staged else staging.stage_arrivals(batch)
         scoped = gold.join_scope(staged, self.scoped)
         best = keep_first(scoped, ["cicid"], gold.survivor_order()).select(*CANDIDATE_COLUMNS)
         # Sorted files give tight cicid ranges per row group, which later range filters skip by.
@@ -154,6 +156,14 @@ def run_batches(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
+def staged_stream(spark: SparkSession, staged_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream new files of the staged arrivals CSV tree, with its partition columns."""
+    reader = (spark.readStream.schema(staging.staged_arrival_schema()).options(**CSV_OPTIONS))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(staged_root).select(*staging.STAGED_ARRIVAL_COLUMNS)
+
+
 def stage_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append delivered arrivals to the staged CSV tree (year, month, port).
 

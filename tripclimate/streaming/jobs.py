@@ -30,6 +30,14 @@ def ingest_arrivals(spark: SparkSession, landing: str, reference_root: str, lake
     return ingest.run_batches(stream, loader, checkpoint)
 
 
+def ingest_staged_arrivals(spark: SparkSession, staged_root: str, reference_root: str, lake_root: str,
+                           checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Load new files of the staged arrivals tree into gold, resuming where the last run stopped."""
+    loader = ingest.ArrivalLoader(jobs.origin_table(spark, reference_root),
+                                  jobs.airport_table(spark, reference_root), lake_root, staged=True)
+    return ingest.run_batches(ingest.staged_stream(spark, staged_root, files_per_batch), loader, checkpoint)
+
+
 def ingest_temperatures(spark: SparkSession, landing: str, lake_root: str, checkpoint: str,
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Load delivered temperature files into gold (read with :func:`ingest.temperature_gold`)."""
