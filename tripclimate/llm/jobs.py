@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm import exact_dedup, line_frequency
-from tripclimate.llm.tables import documents
+from tripclimate.llm import exact_dedup, line_frequency, simhash
+from tripclimate.llm.tables import checkpoint, documents
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -26,3 +26,11 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
                           F.col("n").alias("group_size"),
                           (F.col("locator") == F.col("stays.locator")).alias("kept"),
                           F.col("digest").alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the least id of its group of near-duplicates."""
+    grouped = checkpoint(spark, simhash.near_duplicates(spark, documents(spark, root), ["doc_id"]))
+    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "root").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
