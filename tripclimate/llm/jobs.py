@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm import exact_dedup, line_frequency, simhash
+from tripclimate.llm import exact_dedup, line_frequency, packing, personal_data, simhash
+from tripclimate.llm.subwords import vocabulary_path
 from tripclimate.llm.tables import checkpoint, documents
 
 
@@ -34,3 +35,22 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(least, "root").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where."""
+    found = personal_data.with_spans(documents(spark, root), ["doc_id"])
+    kinds = personal_data.PATTERN_KINDS
+
+    def of(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *map(of, kinds + personal_data.MODEL_KINDS),
+                        F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document with its place in sequences of at most 2048 tokens."""
+    return packing.pack(spark, documents(spark, root), vocabulary_path("byte_bpe_50k.tiktoken"))
