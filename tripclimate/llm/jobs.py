@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm import exact_dedup, line_frequency, packing, personal_data, simhash
+from tripclimate.llm import byte_pairs, exact_dedup, line_frequency, packing, personal_data, simhash, toxicity
 from tripclimate.llm.subwords import vocabulary_path
 from tripclimate.llm.tables import checkpoint, documents
 
@@ -54,3 +54,17 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document with its place in sequences of at most 2048 tokens."""
     return packing.pack(spark, documents(spark, root), vocabulary_path("byte_bpe_50k.tiktoken"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the probability that it is toxic; a quarter of the ids is never learned from."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.scores(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of its ids and of the text decoded from them."""
+    return byte_pairs.round_trip(documents(spark, root), vocabulary_path("byte_bpe_multi_50k.tiktoken"), ["doc_id"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm.tables import checkpoint, free_name, save
+from tripclimate.llm.tables import free_name, save
 
 WHITE = " \t\n\x0b\f\r"
 SYMBOL = r"[#*$%&|<>]"
@@ -80,47 +80,62 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
     return with_repeated_words(measured)
 
 
+def measure(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """:func:`text_measures`, saved, with a number for each ``row``."""
+    measures = text_measures(docs, id_col, text_col, host_col)
+    return save(spark, measures.withColumn("row", F.monotonically_increasing_id()), "text-measures")
+
+
+def common_characters(measured: DataFrame, max_documents: int) -> DataFrame:
+    """Per ``row`` that has any: characters on lines that too many texts of its host hold."""
+    lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select(
+        "row", "host", "content", "l.line", "l.chars")
+    common = (lines.select("host", "line", "content").distinct()
+              .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("content").alias("holder"))
+              .where(F.col("texts") > max_documents))
+    return (lines.join(common, ["host", "line"]).where(F.col("content") != F.col("holder"))
+            .groupBy("row").agg(F.sum("chars").cast("long").alias("n_common_chars")))
+
+
+def fails_alone(least_words: int) -> Column:
+    """Too few words, or more than half of them in repeated three-word windows."""
+    return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def depleted(least_left: float) -> Column:
+    """Too little text is left without the common lines."""
+    return F.col("n_chars") - F.col("n_common_chars") < least_left * F.col("n_chars")
+
+
 def judge(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           host_col: str = "source", max_documents: int = 100, least_left: float = 0.2,
           least_words: int = 50) -> DataFrame:
     """One row per document with its figures and whether it is kept.
 
     ``base_failed``: fewer than ``least_words`` words, or more than half of them in repeated
-    three-word windows. ``n_common_chars``: characters on lines that more than ``max_documents``
-    different texts of the host hold. A document is rejected if ``base_failed``, or if less
-    than ``least_left`` of its characters are left without those lines.
+    three-word windows. ``n_common_chars``: characters on lines that more than
+    ``max_documents`` different texts of the host hold. A document is rejected if
+    ``base_failed``, or if less than ``least_left`` of its characters are left without those lines.
 
     A null text has no words and fails; documents without a host form one host; repeated
     rows and ids are judged row by row; an empty table gives an empty result.
     """
-    measured = checkpoint(spark, text_measures(docs, id_col, text_col, host_col)
-                          .withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select(
-        "row", "host", "content", "l.line", "l.chars")
-    common = (lines.select("host", "line", "content").distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("content").alias("holder"))
-              .where(F.col("texts") > max_documents))
-    removed = (lines.join(common, ["host", "line"]).where(F.col("content") != F.col("holder"))
-               .groupBy("row").agg(F.sum("chars").cast("long").alias("n_common_chars")))
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.drop("lines").join(removed, "row", "left")
+    measured = measure(spark, docs, id_col, text_col, host_col)
+    return (measured.drop("lines").join(common_characters(measured, max_documents), "row", "left")
             .fillna(0, "n_common_chars")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("n_chars") - F.col("n_common_chars")
-                                           >= least_left * F.col("n_chars")))
-            .drop("row"))
+            .withColumn("base_failed", fails_alone(least_words))
+            .withColumn("kept", ~F.col("base_failed") & ~depleted(least_left)).drop("row"))
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, text_col: str = "text", host_col: str = "source",
-               **limits) -> DataFrame:
+               max_documents: int = 100, least_left: float = 0.2, least_words: int = 50) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
 
-    The verdict depends on host and text alone, so rejected (host, text) pairs are looked up.
+    Whole rows are saved beside their figures, so that texts needn't be shuffled to their verdicts.
     """
-    name = free_name(docs, "judged")
-    verdicts = judge(spark, docs.withColumn(name, F.lit(0)), id_col=name, text_col=text_col, host_col=host_col, **limits)
-    rejected = save(spark, verdicts.where(~F.col("kept")).select("host", "content", "n_chars").distinct(), "rejected")
-    text = F.coalesce(docs[text_col], F.lit(""))
-    return docs.join(rejected, (F.coalesce(docs[host_col], F.lit("")) == rejected["host"])
-                     & (F.xxhash64(text) == rejected["content"]) & (F.length(text) == rejected["n_chars"]),
-                     "left_anti")
+    whole = free_name(docs, "whole")
+    measured = measure(spark, docs.withColumn(whole, F.struct(*docs.columns)), whole, text_col, host_col)
+    gone = (measured.select("row", "n_chars").join(common_characters(measured, max_documents), "row")
+            .where(depleted(least_left)).select("row"))
+    kept = measured.where(~fails_alone(least_words)).join(save(spark, gone, "depleted"), "row", "left_anti")
+    return kept.select("doc_id.*")
