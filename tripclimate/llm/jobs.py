@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm import byte_pairs, exact_dedup, line_frequency, packing, personal_data, simhash, toxicity
+from tripclimate.llm import (
+    byte_pairs, exact_dedup, license_scan, line_frequency, main_text, packing, personal_data, simhash, toxicity,
+)
 from tripclimate.llm.subwords import vocabulary_path
 from tripclimate.llm.tables import checkpoint, documents
 
@@ -68,3 +70,20 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text decoded from them."""
     return byte_pairs.round_trip(documents(spark, root), vocabulary_path("byte_bpe_multi_50k.tiktoken"), ["doc_id"])
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: places that name a license, and the labels of all licenses found."""
+    found = license_scan.scan(spark, documents(spark, root))
+    named, starts = F.transform("places", lambda p: p["label"]), F.transform("places", lambda p: p["start"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("matched"))), ",").alias("labels"), "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page: its main text and the text's length."""
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
+    return main_text.main_texts(pages, ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
