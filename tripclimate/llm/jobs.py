@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.llm import (
-    byte_pairs, exact_dedup, license_scan, line_frequency, main_text, packing, personal_data, simhash, toxicity,
+    byte_pairs, exact_dedup, license_scan, line_frequency, main_text, packing, perplexity, personal_data,
+    simhash, toxicity,
 )
 from tripclimate.llm.subwords import vocabulary_path
 from tripclimate.llm.tables import checkpoint, documents
@@ -87,3 +88,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per web page: its main text and the text's length."""
     pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
     return main_text.main_texts(pages, ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its perplexity under a model of trusted text, and whether it is kept."""
+    return perplexity.judge(spark, documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
