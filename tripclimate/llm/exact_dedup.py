@@ -11,6 +11,8 @@ Only DataFrame and Structured Streaming functions run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,21 +37,22 @@ def sha256_digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def update_state(spark: SparkSession, delivery: str, state_dir: str) -> DataFrame:
-    """Stream the digest table at ``delivery`` into the state and return the whole state.
+def update_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Stream new digest tables below ``<state_dir>/deliveries`` into the state and return all of it.
 
-    ``delivery`` holds ``digest`` and ``document`` (id and locator). The result has one row
+    A digest table holds ``digest`` and ``document`` (id and locator). The result has one row
     per digest ever seen: ``digest``, ``stays`` (the greatest ``document``) and ``n``.
     """
     before = {key: spark.conf.get(key, None) for key in STATE_CONF}
     for key, value in STATE_CONF.items():
         spark.conf.set(key, value)
     try:
-        stream = spark.readStream.schema(spark.read.parquet(delivery).schema).parquet(delivery)
+        deliveries = f"{state_dir}/deliveries/*"
+        stream = spark.readStream.schema(spark.read.parquet(deliveries).schema).parquet(deliveries)
         (stream.groupBy("digest").agg(F.max("document").alias("stays"), F.count("*").alias("n"))
-         .writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir)
+         .writeStream.format("noop").outputMode("update").option("checkpointLocation", f"{state_dir}/stream")
          .trigger(availableNow=True).start().awaitTermination())
-        state = spark.read.format("statestore").load(state_dir)
+        state = spark.read.format("statestore").load(f"{state_dir}/stream")
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
@@ -87,10 +90,11 @@ def match_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     located = stored.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                             F.struct(F.col(id_col).alias("id"), F.col(name).alias("locator")).alias("document"))
     located = located.withColumn("digest", digest(F.col("text")))
-    path = fresh_dir(spark, "digests")
+    state_dir = (state_dir or fresh_dir(spark, "dedup-state")).rstrip("/")
+    path = f"{state_dir}/deliveries/{uuid.uuid4().hex}"
     located.select("digest", "document").write.parquet(path)
     delivery = spark.read.parquet(path)
-    state = update_state(spark, path, state_dir or fresh_dir(spark, "dedup-state"))
+    state = update_state(spark, state_dir)
     shared = save(spark, shared_digests(located, state), "shared-digests")
     matches = delivery.join(state, "digest")
     if not shared.isEmpty():
