@@ -26,8 +26,9 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
-    # one store per shuffle partition: don't reserve disk space ahead for each
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "100",
+    # one store per shuffle partition: don't reserve much memory or disk space ahead for each
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
