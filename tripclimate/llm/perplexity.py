@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm.tables import checkpoint
+from tripclimate.llm.tables import checkpoint, save
 
 ORDER = 4
 MARKS = " \n.,;:!?'\"-"
@@ -119,7 +119,8 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, quantile: flo
     good = scored.join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     every = good.agg(limit.alias("l")).first()["l"]
-    own = good.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("limit"))
+    # one row per language, saved so that Spark sees how small it is and needn't shuffle documents by language
+    own = save(spark, good.where(F.col("lang").isNotNull()).groupBy("lang").agg(limit.alias("limit")), "limits")
     return scored.join(own, "lang", "left").select(
         "doc_id", "lang", "perplexity", (F.col("perplexity").isNotNull() & F.coalesce(
             F.col("perplexity") <= F.coalesce("limit", F.lit(every).cast("double")), F.lit(True))).alias("kept"))
