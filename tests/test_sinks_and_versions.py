@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -111,6 +112,47 @@ def test_versions_publish_after_write(spark, scratch):
     assert spark.read.parquet(f"{root}/versions").count() == 3
 
 
+def test_an_empty_export_to_a_new_target_has_no_rows(spark, scratch, monkeypatch):
+    nothing = jobs.extract_window(spark, data_dir("odd")).where(F.lit(False))
+    monkeypatch.setattr(jobs, "extract_window", lambda *_: nothing)
+    got = jobs.export_records(spark, data_dir("odd"), f"{scratch}/new")
+    assert got.schema == nothing.schema and got.count() == 0 and not os.path.exists(f"{scratch}/new")
+
+
+def test_json_exports_are_arrays(spark, scratch):
+    extract.export_records(spark.range(25_000), f"{scratch}/out", "json")
+    files = [json.load(open(f"{scratch}/out/{f}")) for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
+    assert sorted(r["id"] for rows in files if rows for r in rows) == list(range(25_000))
+    assert max(map(len, files)) <= extract.RECORDS_PER_ARRAY
+
+
+def test_registering_never_drops_a_managed_table(spark, scratch):
+    name = "kept_" + os.path.basename(scratch).replace("-", "_").lower()
+    spark.range(3).write.saveAsTable(name)
+    spark.range(1).write.parquet(f"{scratch}/t")
+    with pytest.raises(ValueError):
+        register_tables(spark, {name: f"{scratch}/t"})
+    assert spark.table(name).count() == 3
+
+
+def test_file_paths_are_relative_to_folders_with_spaces(spark, scratch):
+    from tripclimate.functions.columns import relative_path
+    root = f"{scratch}/a b+c"
+    spark.range(1).write.parquet(f"{root}/d e/t.parquet")
+    file = spark.read.parquet(f"{root}/d e/t.parquet").select(relative_path("_metadata.file_path", root)).first()[0]
+    assert file.startswith("d e/t.parquet/part-")
+
+
+def test_the_logs_are_written(spark, scratch):
+    root = data_dir("sf0.001")
+    first = jobs.arrival_load_log(spark, root, T0, lake_root=scratch)
+    n = first.count()
+    assert n == jobs.arrival_file_log(spark, root).count() > 0
+    assert jobs.arrival_load_log(spark, root, T1, "reload", scratch).count() == n
+    loads = spark.read.parquet(gold.lake_paths(scratch, gold.ARRIVALS_DATASET)["loads"])
+    assert {(r.reason, r["count"]) for r in loads.groupBy("reason").count().collect()} == {("initial", n), ("reload", n)}
+
+
 def test_register_tables_lists_partitions(spark, scratch):
     df = spark.createDataFrame([(1, "a")], "k int, v string")
     sink_load_partition(df, f"{scratch}/t", T0)
@@ -144,7 +186,7 @@ def test_unfinished_load_hours_are_not_read(spark, scratch):
     root = data_dir("sf0.001")
     loaded = jobs.gold_arrivals(spark, root, scratch, T0)
     # A load that wrote its data but stopped before its load log.
-    partial = jobs.gold_arrival_table(spark, root)
+    partial = jobs.gold_arrival_table(spark, root).withColumn("load_id", F.lit("unfinished"))
     sink_load_partition(partial, gold.lake_paths(scratch, gold.ARRIVALS_DATASET)["data"], T1)
     committed = gold.read_committed(spark, scratch, gold.ARRIVALS_DATASET)
     assert committed.count() == loaded.count()

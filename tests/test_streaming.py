@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.test_sinks_and_versions import sorted_rows
 from tripclimate import jobs
-from tripclimate.plans import analytics, maintenance
+from tripclimate.plans import analytics, gold, maintenance
 from tripclimate.sources.scans import scan_table
 from tripclimate.streaming import ingest
 from tripclimate.streaming.sources import file_stream
@@ -93,3 +96,43 @@ def test_staged_tree_streams_into_the_same_gold(spark, scratch):
     got = ingest.arrival_gold(spark, f"{scratch}/lake")
     assert 0 < first < got.count()
     assert sorted_rows(got) == sorted_rows(jobs.gold_arrival_table(spark, root))
+
+
+def assert_gold_and_routes(spark, lake):
+    """The lake's gold rows and route counts are those of one batch over all arrivals."""
+    want = jobs.gold_arrival_table(spark, data_dir(ROOT))
+    assert sorted_rows(ingest.arrival_gold(spark, lake)) == sorted_rows(want)
+    routes = analytics.route_months(want)
+    assert sorted_rows(ingest.route_volume(spark, lake).select(*routes.columns)) == sorted_rows(routes)
+
+
+def test_streams_new_checkpoints_and_batch_loads_share_a_lake(spark, scratch):
+    lake = f"{scratch}/lake"
+    for wave in (1, 2):  # two streams, each from batch 0
+        deliver(spark, f"{scratch}/landing{wave}", wave)
+        run_loader(spark, f"{scratch}/landing{wave}", lake, f"{scratch}/ckpt{wave}", route_counts=True)
+    assert_gold_and_routes(spark, lake)
+    run_loader(spark, f"{scratch}/landing1", lake, f"{scratch}/new", route_counts=True)
+    assert_gold_and_routes(spark, lake)
+    assert jobs.gold_arrivals(spark, data_dir(ROOT), lake).count() == ingest.arrival_gold(spark, lake).count()
+    assert_gold_and_routes(spark, lake)
+
+
+def test_repeated_and_retried_loads_within_an_hour(spark, scratch, monkeypatch):
+    root, hour = data_dir(ROOT), dt.datetime(2024, 1, 1, 10)
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped before the load log")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(gold, "write_load_log", stop)
+        with pytest.raises(RuntimeError):
+            jobs.gold_arrivals(spark, root, scratch, hour)
+    n = jobs.gold_arrival_table(spark, root).count()
+    for _ in range(2):
+        assert jobs.gold_arrivals(spark, root, scratch, hour).count() == n
+        assert_gold_and_routes(spark, scratch)
+    temperatures = jobs.gold_temperature_table(spark, root)
+    for mode in ("append", "append", "overwrite"):
+        jobs.gold_temperatures(spark, root, scratch, hour, mode)
+        assert ingest.temperature_gold(spark, scratch).count() == temperatures.count()

@@ -7,6 +7,7 @@ it stays inside whole-stage code generation; none needs a Python UDF.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -129,13 +130,14 @@ def relative_path(path_col, root: str) -> Column:
 
     Paths outside ``root`` are returned unchanged.
     """
-    marker = root.split("://", 1)[-1]
-    if marker.startswith("file:"):
-        marker = marker[len("file:"):]
-    marker = marker.rstrip("/") + "/"
-    path = _col(path_col)
-    at = F.locate(marker, path)
-    return F.when(at > 0, path.substr(at + F.lit(len(marker)), F.length(path))).otherwise(path)
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    folder = re.sub(scheme, "", root).rstrip("/") + "/"
+    path = F.url_decode(F.replace(_col(path_col), F.lit("+"), F.lit("%2B")))  # Spark gives paths as URLs
+    bare = F.regexp_replace(path, scheme, "")
+    if folder.startswith("/"):
+        return F.when(bare.startswith(folder), bare.substr(F.lit(len(folder) + 1), F.length(bare))).otherwise(path)
+    at = F.locate("/" + folder, bare)
+    return F.when(at > 0, bare.substr(at + F.lit(len(folder) + 1), F.length(bare))).otherwise(path)
 
 
 def sas_date(c) -> Column:

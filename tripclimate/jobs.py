@@ -74,7 +74,7 @@ def gold_temperature_table(spark, root) -> DataFrame:
 
 def _publish(spark, df: DataFrame, lake_root: str | None, name: str) -> DataFrame:
     path = f"{_lake(spark, lake_root)}/lookups/{name}"
-    sink_parquet(df.coalesce(1), path)
+    sink_parquet(df, path)
     return spark.read.parquet(path)
 
 
@@ -163,20 +163,31 @@ def gold_temperatures(spark: SparkSession, source_root: str, lake_root: str | No
                                        _lake(spark, lake_root), load_ts or _now(), mode)
 
 
-def arrival_file_log(spark: SparkSession, source_root: str) -> DataFrame:
-    """Each arrival source file once, with dataset, stable id and base name."""
-    return gold.file_log(staged_arrivals(spark, source_root), gold.ARRIVALS_DATASET)
+def arrival_file_log(spark: SparkSession, source_root: str, lake_root: str | None = None,
+                     load_ts: dt.datetime | None = None) -> DataFrame:
+    """Log each arrival source file once under the load hour: dataset, stable id and base name."""
+    files = gold.file_log(staged_arrivals(spark, source_root), gold.ARRIVALS_DATASET)
+    return _log_files(spark, files, lake_root, gold.ARRIVALS_DATASET, load_ts)
 
 
-def temperature_file_log(spark: SparkSession, source_root: str) -> DataFrame:
-    """Each temperature source file that contributes staged rows, with dataset, id and base name."""
-    return gold.file_log(staged_temperatures(spark, source_root), gold.TEMPERATURES_DATASET)
+def temperature_file_log(spark: SparkSession, source_root: str, lake_root: str | None = None,
+                         load_ts: dt.datetime | None = None) -> DataFrame:
+    """Log each temperature source file that contributes staged rows under the load hour."""
+    files = gold.file_log(staged_temperatures(spark, source_root), gold.TEMPERATURES_DATASET)
+    return _log_files(spark, files, lake_root, gold.TEMPERATURES_DATASET, load_ts)
+
+
+def _log_files(spark, files, lake_root, dataset, load_ts) -> DataFrame:
+    written = gold.write_file_log(files, _lake(spark, lake_root), dataset, load_ts or _now())
+    return written.where(F.col("input_file").isNotNull())
 
 
 def arrival_load_log(spark: SparkSession, source_root: str, load_ts: dt.datetime | None = None,
-                     reason: str = "initial") -> DataFrame:
-    """One load event per arrival file for a load at ``load_ts``."""
-    return gold.load_log(arrival_file_log(spark, source_root), load_ts or _now(), reason)
+                     reason: str = "initial", lake_root: str | None = None) -> DataFrame:
+    """Log the arrival files, then one load event per file at ``load_ts``; returns the events."""
+    lake, load_ts = _lake(spark, lake_root), load_ts or _now()
+    files = arrival_file_log(spark, source_root, lake, load_ts)
+    return gold.write_load_log(files, lake, gold.ARRIVALS_DATASET, load_ts, reason)
 
 
 # ---- analytics ----------------------------------------------------------------------
@@ -404,10 +415,11 @@ def epoch_columns(spark: SparkSession, source_root: str, fetched_at: dt.datetime
 
 def export_records(spark: SparkSession, source_root: str, target: str | None = None,
                    fmt: str = "csv") -> DataFrame:
-    """Export the windowed extract to ``target`` and return what the target holds."""
+    """Export the windowed extract to ``target`` and return what was written (nothing for an empty extract)."""
     records = extract_window(spark, source_root)
     target = target or fresh_dir(spark, "export")
-    extract.export_records(records, target, fmt)
+    if not extract.export_records(records, target, fmt):
+        return records.where(F.lit(False))
     return extract.read_export(spark, target, records.schema, fmt)
 
 

@@ -10,44 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclimate.operators.tables import bounded_broadcast
-from tripclimate.session import workspace_dir
-
-#: Standard error of the distinct-count sketch (2% gives 5% at 95% confidence).
-DISTINCT_RSD = 0.02
-#: Groups whose estimate is below this are counted exactly, so small groups
-#: (fewer than a hundred records) are always exact.
-EXACT_BELOW = 1000
+#: Base-2 logarithm of the values a distinct-count sketch holds: groups with fewer values are
+#: counted exactly, larger ones with a standard error of 1.6%.
+DISTINCT_LOG_SIZE = 12
 #: Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, keys: list[str], col: str, name: str = "approx_records",
-                    rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct ``col`` values per group; exact for small groups.
-
-    A HyperLogLog sketch estimates every group in one pass; the estimates are
-    checkpointed to the session's checkpoint folder, as both later steps use
-    them. Groups estimated below ``exact_below`` are then counted exactly from
-    only their own rows, selected by a semi-join, so the exact pass shuffles
-    little.
-    """
-    workspace_dir(df.sparkSession)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est")).checkpoint()
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    match = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        match = cond if match is None else match & cond
-    exact = (df.join(bounded_broadcast(small), match, "left_semi")
-             .groupBy(*keys).agg(F.countDistinct(col).alias("_exact")))
-    renamed = exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
-    match = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_e_{k}"))
-        match = cond if match is None else match & cond
-    joined = est.join(renamed, match, "left")
-    return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).alias(name))
+                    log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
+    """Estimated distinct ``col`` values per group by a theta sketch; exact for small groups."""
+    sketch = F.theta_sketch_agg(col, log_size)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).alias(name))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float],

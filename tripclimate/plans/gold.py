@@ -6,14 +6,17 @@ id. The lookups are broadcast, so the only shuffle of the arrivals is the one
 on ``cicid`` that picks the surviving row.
 
 Each load writes three tables under ``<lake>/<dataset>``: ``data``,
-``controls/files`` and ``controls/loads``, all partitioned by load hour. The
-load log is written last and marks the load as complete.
+``controls/files`` and ``controls/loads``, all partitioned by load hour and
+stamped with the load's id. The load log is written last and marks the load as
+complete. Batch jobs and streams write the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ ORIGIN_COUNTRIES = ("AUSTRALIA", "BRAZIL", "CANADA", "CHINA", "INDIA", "RUSSIA",
 #: source columns only break ties between rows that differ elsewhere.
 SURVIVOR_ORDER = ("arrival_city_name", "input_file", "i94port")
 TIE_BREAK = tuple(c for c in ARRIVAL_COLUMNS + ["birth_year"] if c not in SURVIVOR_ORDER + ("cicid",))
+#: Columns of stored arrivals: the survivor among rows of several loads depends on the file's path.
+STORED_ARRIVAL_COLUMNS = GOLD_ARRIVAL_COLUMNS + ["input_file"]
 
 
 def scope_origins(origins: DataFrame, names=ORIGIN_COUNTRIES) -> DataFrame:
@@ -187,67 +192,134 @@ def utc_hour(load_ts: dt.datetime) -> dt.datetime:
     return load_ts
 
 
+def new_load_id() -> str:
+    """An id for one load; ids of later loads sort after earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def write_file_log(files: DataFrame, lake_root: str, dataset: str, load_ts: dt.datetime,
+                   mode: str = "append", load_id: str | None = None) -> DataFrame:
+    """Write a load's file log under its load hour; returns the rows written.
+
+    A load without any named file gets one row of NULLs, so that it can be committed too.
+    """
+    spark, path, load_id = files.sparkSession, lake_paths(lake_root, dataset)["files"], load_id or new_load_id()
+    sink_load_partition(files.withColumn("load_id", F.lit(load_id)), path, load_ts, mode)
+    written = read_load(spark, path, load_ts, load_id, FILE_LOG_COLUMNS)
+    if written.isEmpty():
+        blank = spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in FILE_LOG_COLUMNS],
+                                      F.lit(load_id).alias("load_id"))
+        sink_load_partition(blank, path, load_ts, "append")
+        written = read_load(spark, path, load_ts, load_id, FILE_LOG_COLUMNS)
+    return written
+
+
+def write_load_log(files: DataFrame, lake_root: str, dataset: str, load_ts: dt.datetime, reason: str = "initial",
+                   load_id: str | None = None, source: str | None = None) -> DataFrame:
+    """Append one row per file to the load log, which commits the load; returns the rows written.
+
+    ``source`` names the stream batch that the load came from.
+    """
+    path, load_id = lake_paths(lake_root, dataset)["loads"], load_id or new_load_id()
+    log = load_log(files, load_ts, reason).withColumns(
+        {"load_id": F.lit(load_id), "source": F.lit(source).cast("string")})
+    sink_load_partition(log, path, load_ts, "append")
+    return read_load(files.sparkSession, path, load_ts, load_id, LOAD_LOG_COLUMNS)
+
+
 def write_load(data: DataFrame, files: DataFrame, lake_root: str, dataset: str,
-               load_ts: dt.datetime, mode: str = "append", reason: str = "initial") -> dict[str, str]:
-    """Write a batch, its file log and, last, its load log under one load hour.
+               load_ts: dt.datetime, mode: str = "append", reason: str = "initial",
+               source: str | None = None) -> str:
+    """Write a batch, its file log and, last, its load log under one load hour; returns the load's id.
 
-    ``overwrite`` replaces only this load hour of the data and file log. The load
-    log is always appended, after the data, so a reader that trusts only files
-    with a load-log row never sees a half-written load.
+    Every row carries the id. Readers trust only ids in the load log, so rows of a load
+    that stopped halfway never count, also when it is retried within the hour.
+    ``overwrite`` replaces this load hour of the data and file log; the load log only grows.
     """
-    load_ts = utc_hour(load_ts)
-    paths = lake_paths(lake_root, dataset)
-    sink_load_partition(data, paths["data"], load_ts, mode)
-    sink_load_partition(files, paths["files"], load_ts, mode)
-    written = read_load_hour(data.sparkSession, paths["files"], load_ts, FILE_LOG_COLUMNS)
-    sink_load_partition(load_log(written, load_ts, reason), paths["loads"], load_ts, "append")
-    return paths
+    load_ts, load_id = utc_hour(load_ts), new_load_id()
+    sink_load_partition(data.withColumn("load_id", F.lit(load_id)), lake_paths(lake_root, dataset)["data"],
+                        load_ts, mode)
+    written = write_file_log(files, lake_root, dataset, load_ts, mode, load_id)
+    write_load_log(written, lake_root, dataset, load_ts, reason, load_id, source)
+    return load_id
 
 
-def read_load_hour(spark: SparkSession, path: str, load_ts: dt.datetime, columns: list[str]) -> DataFrame:
-    """Rows one load hour wrote; the partition filter prunes every other hour."""
+def read_load(spark: SparkSession, path: str, load_ts: dt.datetime, load_id: str, columns: list[str]) -> DataFrame:
+    """Rows one load wrote; the partition filter prunes every other hour."""
     load_ts = utc_hour(load_ts)
-    hour = {"load_year": f"{load_ts.year:04d}", "load_month": f"{load_ts.month:02d}",
-            "load_day": f"{load_ts.day:02d}", "load_hour": f"{load_ts.hour:02d}"}
     df = spark.read.option("basePath", path).parquet(path)
-    cond = F.lit(True)
-    for col in LOAD_PARTITION_COLUMNS:
-        cond = cond & (F.col(col).cast("int") == F.lit(int(hour[col])))
+    cond = F.col("load_id") == load_id
+    for col, value in zip(LOAD_PARTITION_COLUMNS, (load_ts.year, load_ts.month, load_ts.day, load_ts.hour)):
+        cond = cond & (F.col(col).cast("int") == F.lit(value))
     return df.where(cond).select(*columns)
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(path)
+
+
+def is_loaded(spark: SparkSession, lake_root: str, dataset: str, source: str) -> bool:
+    """Whether a load from this stream batch is in the load log."""
+    try:
+        loads = _table(spark, lake_paths(lake_root, dataset)["loads"])
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return not loads.where(F.col("source") == source).isEmpty()
+
+
 def read_committed(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
-    """A dataset's data rows from load hours whose load log was written.
+    """A dataset's rows from all loads that are in the load log.
 
-    The load log is written last, so an hour without one holds a load that did
-    not finish; its rows are left out. The join is on the four partition
-    columns of a small distinct set, which Spark can use to prune data folders.
+    The join is on the load hour and id, a small distinct set whose hours Spark can
+    use to prune data folders.
     """
     paths = lake_paths(lake_root, dataset)
-    data = spark.read.option("basePath", paths["data"]).parquet(paths["data"])
-    done = (spark.read.option("basePath", paths["loads"]).parquet(paths["loads"])
-            .select(*LOAD_PARTITION_COLUMNS).distinct())
-    return data.join(done, LOAD_PARTITION_COLUMNS, "left_semi")
+    done = _table(spark, paths["loads"]).select(*LOAD_PARTITION_COLUMNS, "load_id").distinct()
+    return _table(spark, paths["data"]).join(done, [*LOAD_PARTITION_COLUMNS, "load_id"], "left_semi")
+
+
+def live_files(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    """``file_id`` and ``load_id`` of committed loads whose load hour wasn't overwritten since."""
+    paths = lake_paths(lake_root, dataset)
+    done = _table(spark, paths["loads"]).select("load_id").distinct()
+    return _table(spark, paths["files"]).select("file_id", "load_id").join(done, "load_id", "left_semi")
+
+
+def arrival_gold(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Current gold arrivals of a lake: the survivor per ``cicid`` over all loads, batch or streamed."""
+    rows = read_committed(spark, lake_root, ARRIVALS_DATASET)
+    return keep_first(rows, ["cicid"], survivor_order()).select(*GOLD_ARRIVAL_COLUMNS)
+
+
+def temperature_gold(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Current gold temperatures of a lake; a file loaded again counts with its latest load only."""
+    files = live_files(spark, lake_root, TEMPERATURES_DATASET)
+    latest = files.groupBy("file_id").agg(F.max("load_id").alias("latest"))
+    replaced = files.join(latest, "file_id").where(F.col("load_id") < F.col("latest")).drop("latest")
+    return (read_committed(spark, lake_root, TEMPERATURES_DATASET)
+            .join(replaced, ["file_id", "load_id"], "left_anti").select(*GOLD_TEMPERATURE_COLUMNS))
 
 
 def load_gold_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame,
                        airports: DataFrame, lake_root: str, load_ts: dt.datetime,
                        mode: str = "append", reason: str = "initial") -> DataFrame:
     """Build and load gold arrivals with their file and load logs; returns the loaded rows."""
-    gold = gold_arrivals(staged, origins, airports)
-    paths = write_load(gold, file_log(staged, ARRIVALS_DATASET), lake_root, ARRIVALS_DATASET,
-                       load_ts, mode, reason)
-    return read_load_hour(spark, paths["data"], load_ts, GOLD_ARRIVAL_COLUMNS)
+    best = keep_first(scoped_arrivals(staged, origins, airports), ["cicid"], survivor_order())
+    load_id = write_load(best.select(*STORED_ARRIVAL_COLUMNS), file_log(staged, ARRIVALS_DATASET), lake_root,
+                         ARRIVALS_DATASET, load_ts, mode, reason)
+    return read_load(spark, lake_paths(lake_root, ARRIVALS_DATASET)["data"], load_ts, load_id, GOLD_ARRIVAL_COLUMNS)
 
 
 def load_gold_temperatures(spark: SparkSession, staged: DataFrame, lake_root: str,
                            load_ts: dt.datetime, mode: str = "append",
                            reason: str = "initial") -> DataFrame:
     """Build and load gold temperatures with their file and load logs; returns the loaded rows."""
-    gold = gold_temperatures(staged)
-    paths = write_load(gold, file_log(staged, TEMPERATURES_DATASET), lake_root,
-                       TEMPERATURES_DATASET, load_ts, mode, reason)
-    return read_load_hour(spark, paths["data"], load_ts, GOLD_TEMPERATURE_COLUMNS)
+    load_id = write_load(gold_temperatures(staged), file_log(staged, TEMPERATURES_DATASET), lake_root,
+                         TEMPERATURES_DATASET, load_ts, mode, reason)
+    return read_load(spark, lake_paths(lake_root, TEMPERATURES_DATASET)["data"], load_ts, load_id,
+                     GOLD_TEMPERATURE_COLUMNS)
 
 
 # DuckDB statements for the gold tables over the raw tables.

@@ -151,7 +151,7 @@ def publish_lookups(spark: SparkSession, source_root: str, target: str,
     paths = {}
     for name, df in build_lookups(spark, source_root).items():
         path = f"{target.rstrip('/')}/{name}"
-        sink_parquet(df.coalesce(1), path)
+        sink_parquet(df, path)
         if jdbc_url:
             sink_jdbc(spark.read.parquet(path), jdbc_url, name, properties=jdbc_properties)
         paths[name] = path

@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import utc_timestamp
 from tripclimate.operators.tables import asc_nulls_last, keep_first
 from tripclimate.plans.extract import merge_extracts
+from tripclimate.session import fresh_dir
 from tripclimate.sources.sinks import sink_load_partition
 
 
@@ -36,31 +38,42 @@ def dedupe_by_fingerprint(df: DataFrame, key: str = "id", prefer: str = "file_id
     return keep_first(df, [key], [asc_nulls_last(prefer)])
 
 
-def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
+def write_version(df: DataFrame, root: str, version: str | None = None, source: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current.
 
     The data goes to ``<root>/data/version=<v>``; only after it is complete is
-    ``v`` appended to ``<root>/versions``. Returns the version.
+    ``v`` appended to ``<root>/versions``, with the stream batch it came from, if any.
+    Returns the version.
     """
     version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     df.write.mode("overwrite").parquet(f"{root}/data/version={version}")
     spark = df.sparkSession
-    log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))],
-                                "version string, committed_at timestamp")
+    log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), source)],
+                                "version string, committed_at timestamp, source string")
     log.coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return version
 
 
+def version_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The version log of the table at ``root``, or None before its first version."""
+    try:
+        return spark.read.parquet(f"{root}/versions")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest committed version of the table at ``root``, or None."""
-    try:
-        log = spark.read.parquet(f"{root}/versions")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    log = version_log(spark, root)
+    return None if log is None else log.agg(F.max("version").alias("v")).first()["v"]
+
+
+def is_published(spark: SparkSession, root: str, source: str) -> bool:
+    """Whether the version log has a version from this stream batch."""
+    log = version_log(spark, root)
+    return log is not None and not log.where(F.col("source") == source).isEmpty()
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +81,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
+    return read_version(spark, root, version)
+
+
+def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """One version of the table at ``root``."""
     return spark.read.parquet(f"{root}/data/version={version}")
 
 
@@ -104,25 +122,30 @@ DEDUPE_TEMPERATURES_SQL = _dedupe_sql()
 
 def upsert_versioned(spark: SparkSession, root: str, batch: DataFrame, key: str,
                      loads_path: str | None = None, load_ts: dt.datetime | None = None,
-                     reason: str = "reload") -> DataFrame:
+                     reason: str = "reload", files: DataFrame | None = None) -> DataFrame:
     """Merge a reloaded ``batch`` into the current version of ``root`` as a new version.
 
-    The merged table is written in full, committed in the version log, and only
-    then are load-log rows (one per ``file_id`` of the batch) appended under
-    ``loads_path``. Returns the new current table.
+    The batch is computed once and saved, then merged. The merged table is written in full,
+    committed in the version log, and only then are load-log rows appended under
+    ``loads_path``: one per ``file_id`` of ``files``, which should list every file of the
+    reload, also those without any row in the batch (by default, the batch's own files).
+    Returns the new current table.
     """
-    current = read_current(spark, root) if current_version(spark, root) else None
-    merged = batch if current is None else upsert_by_key(current, batch, key)
-    write_version(merged, root)
-    if loads_path is not None and "file_id" in batch.columns:
-        record_loads(batch, loads_path, load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
-    return read_current(spark, root)
+    path = fresh_dir(spark, "reload")
+    batch.write.parquet(path)
+    batch = spark.read.parquet(path)
+    version = current_version(spark, root)
+    merged = batch if version is None else upsert_by_key(read_version(spark, root, version), batch, key)
+    written = write_version(merged, root)
+    if loads_path is not None:
+        record_loads(batch if files is None else files, loads_path,
+                     load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
+    return read_version(spark, root, written)
 
 
 def apply_extract(spark: SparkSession, root: str, batch: DataFrame, key: str = "Id",
                   ts: str = "SystemModStamp") -> DataFrame:
     """Merge an extract into the current version of ``root`` (newest change wins) as a new version."""
-    merged = batch if current_version(spark, root) is None else merge_extracts(
-        read_current(spark, root), batch, key, ts)
-    write_version(merged, root)
-    return read_current(spark, root)
+    version = current_version(spark, root)
+    merged = batch if version is None else merge_extracts(read_version(spark, root, version), batch, key, ts)
+    return read_version(spark, root, write_version(merged, root))

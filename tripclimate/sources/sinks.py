@@ -33,9 +33,18 @@ def _balanced(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def sink_partitioned_csv(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
-    """Write a header CSV tree partitioned by ``by``; ``overwrite`` replaces the tree."""
-    (_balanced(df, by).write.mode(mode).partitionBy(*by)
-     .options(**CSV_OPTIONS).csv(path))
+    """Write a header CSV tree partitioned by ``by``; ``overwrite`` replaces the tree.
+
+    Time goes into making many small files more than into bytes, so the shuffle's
+    partitions are not merged by size; hot ones are still split.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(key)
+    conf.set(key, "false")
+    try:
+        _balanced(df, by).write.mode(mode).partitionBy(*by).options(**CSV_OPTIONS).csv(path)
+    finally:
+        conf.set(key, before)
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite", by: list[str] | None = None) -> None:
@@ -74,7 +83,8 @@ def register_tables(spark: SparkSession, tables: dict) -> list[str]:
 
     A DataFrame becomes a temporary view. A folder path (optionally
     ``(path, format)``) becomes an external catalog table whose partition folders
-    are discovered, so ``spark.sql`` can query and prune them.
+    are discovered, so ``spark.sql`` can query and prune them. It replaces an external
+    table of that name; a managed table or a view is never touched.
     """
     names = []
     for name, source in tables.items():
@@ -82,7 +92,10 @@ def register_tables(spark: SparkSession, tables: dict) -> list[str]:
             source.createOrReplaceTempView(name)
         else:
             path, fmt = source if isinstance(source, tuple) else (source, "parquet")
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            if spark.catalog.tableExists(name):
+                if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} is taken by a table that was not registered from a folder")
+                spark.sql(f"DROP TABLE {name}")  # only its entry; the files stay
             spark.catalog.createTable(name, path=path, source=fmt)
             try:
                 spark.catalog.recoverPartitions(name)

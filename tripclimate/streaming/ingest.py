@@ -1,18 +1,20 @@
 """Incremental loads driven by file streams.
 
-Each micro-batch is written under its batch id with overwrite semantics, so a
-batch replayed after a failure replaces its own output instead of adding to
-it; the stream checkpoint skips files already processed after a restart.
-
-Arrivals keep every batch's best row per ``cicid`` as a candidate; gold is the
-survivor across all candidates under the same rule as the batch job, so the
-outcome does not depend on how files were split into batches. Route counts
-are maintained from the change of survivor each batch causes.
+Streams write the same tables as the batch loads, and each batch is one load. A batch is
+known by its stream's id (kept in the stream's checkpoint) and its number: it is skipped
+only if that very batch is in the load log, so several streams, new checkpoints and batch
+loads can share a lake.
+
+Gold arrivals are the survivors across all loads under the same rule as the batch job, so
+the outcome does not depend on how files were split into batches. Route counts are
+maintained from the change of survivor that new loads cause.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,138 +23,142 @@ from pyspark.sql.streaming import StreamingQuery
 from tripclimate.operators.tables import bounded_broadcast, keep_first
 from tripclimate.plans import gold, maintenance, staging
 from tripclimate.plans.analytics import ROUTE, country_month_temperature
-from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS, GOLD_TEMPERATURE_COLUMNS
+from tripclimate.plans.gold import arrival_gold, temperature_gold
 from tripclimate.session import workspace_dir
 from tripclimate.sources.sinks import CSV_OPTIONS
 
 
-#: Columns of a candidate row: the gold columns and the file the row came from.
-CANDIDATE_COLUMNS = GOLD_ARRIVAL_COLUMNS + ["input_file"]
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark keeps in a stream's checkpoint: the same after a restart, another for a new checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+class Loader:
+    """A ``foreachBatch`` handler that loads each batch once.
 
+    Called without a stream's id, the handler itself counts as one stream.
+    """
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
-
-
-def _read_batches(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("basePath", root).parquet(root)
-
+    dataset: str
 
-def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    def __init__(self, lake_root: str, reason: str):
+        self.lake_root, self.reason, self.own_id = lake_root, reason, uuid.uuid4().hex
 
+    def build(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The staged batch and the rows to store."""
+        raise NotImplementedError
 
-def _log_batch(staged: DataFrame, paths: dict, dataset: str, batch_id: int, reason: str) -> None:
-    _write_batch(gold.file_log(staged, dataset), paths["files"], batch_id)
-    files = staged.sparkSession.read.parquet(_batch_path(paths["files"], batch_id))
-    _write_batch(gold.load_log(files, _utc_now(), reason), paths["loads"], batch_id)
+    def __call__(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
+        source = f"{stream or self.own_id}/{batch_id}"
+        if not gold.is_loaded(batch.sparkSession, self.lake_root, self.dataset, source):
+            staged, rows = self.build(batch)
+            gold.write_load(rows, gold.file_log(staged, self.dataset), self.lake_root, self.dataset,
+                            dt.datetime.now(dt.timezone.utc), reason=self.reason, source=source)
 
 
-class ArrivalLoader:
-    """``foreachBatch`` handler that loads delivered arrival files into gold.
+class ArrivalLoader(Loader):
+    """Loads delivered arrival files into gold.
 
     The scoped lookups are computed and checkpointed once when the handler is
-    created. Per batch it writes the batch's best row per ``cicid`` (the
-    candidates), then the file log, then the load log. With ``route_counts`` it also keeps a
-    versioned table of distinct scoped records per route and month. ``staged=True``
+    created. Each batch stores its best row per ``cicid``. With ``route_counts`` it also
+    keeps a versioned table of distinct scoped records per route and month. ``staged=True``
     takes batches that are already staged (from :func:`staged_stream`).
     """
 
+    dataset = gold.ARRIVALS_DATASET
+
     def __init__(self, origins: DataFrame, airports: DataFrame, lake_root: str,
                  route_counts: bool = False, reason: str = "initial", staged: bool = False):
+        super().__init__(lake_root, reason)
         workspace_dir(origins.sparkSession)
-        self.staged = staged
         self.scoped = gold.scope_lookups(origins, airports, freeze=True)
-        self.paths = gold.lake_paths(lake_root, gold.ARRIVALS_DATASET)
-        self.paths["candidates"] = f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/candidates"
-        self.paths["routes"] = f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/route_volume"
-        self.route_counts, self.reason = route_counts, reason
+        self.route_counts, self.staged = route_counts, staged
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def build(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         staged = batch if self.staged else staging.stage_arrivals(batch)
-        scoped = gold.join_scope(staged, self.scoped)
-        best = keep_first(scoped, ["cicid"], gold.survivor_order()).select(*CANDIDATE_COLUMNS)
+        best = keep_first(gold.join_scope(staged, self.scoped), ["cicid"], gold.survivor_order())
         # Sorted files give tight cicid ranges per row group, which later range filters skip by.
-        _write_batch(best.sortWithinPartitions("cicid"), self.paths["candidates"], batch_id)
+        return staged, best.select(*gold.STORED_ARRIVAL_COLUMNS).sortWithinPartitions("cicid")
+
+    def __call__(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
+        super().__call__(batch, batch_id, stream)
         if self.route_counts:
-            written = spark.read.parquet(_batch_path(self.paths["candidates"], batch_id))
-            self._update_routes(spark, written, batch_id)
-        _log_batch(staged, self.paths, gold.ARRIVALS_DATASET, batch_id, self.reason)
-
-    def _update_routes(self, spark: SparkSession, best: DataFrame, batch_id: int) -> None:
-        """Apply the change of survivor this batch causes to the route counts, once.
-
-        Earlier candidates are read only for the ids the batch touches; a range
-        filter on ``cicid`` (ids grow over time) lets the Parquet reader skip
-        row groups of old deliveries before the semi-join.
-        """
-        version = f"{batch_id:012d}"
-        applied = maintenance.current_version(spark, self.paths["routes"])
-        if applied is not None and applied >= version:
-            return
-        bounds = best.agg(F.min("cicid").alias("lo"), F.max("cicid").alias("hi")).first()
-        earlier = None
-        if batch_id > 0 and bounds["lo"] is not None:
-            earlier = (_read_batches(spark, self.paths["candidates"])
-                       .where((F.col("batch_id") < batch_id)
-                              & F.col("cicid").between(bounds["lo"], bounds["hi"]))
-                       .select(*CANDIDATE_COLUMNS))
-            touched = best.select(F.col("cicid").alias("_c"))
-            earlier = earlier.join(touched, F.col("cicid") == F.col("_c"), "left_semi")
-        order = gold.survivor_order()
-        new_best = best if earlier is None else keep_first(earlier.unionByName(best), ["cicid"], order)
-        delta = new_best.select(*ROUTE, F.lit(1).alias("d"))
-        if earlier is not None:
-            old_best = keep_first(earlier, ["cicid"], order)
-            delta = delta.unionByName(old_best.select(*ROUTE, F.lit(-1).alias("d")))
-        if applied is not None:
-            current = maintenance.read_current(spark, self.paths["routes"])
-            delta = delta.unionByName(current.select(*ROUTE, F.col("arrivals").alias("d")))
-        counts = (delta.groupBy(*ROUTE).agg(F.sum("d").cast("bigint").alias("arrivals"))
-                  .where(F.col("arrivals") != 0))
-        maintenance.write_version(counts, self.paths["routes"], version)
-
-
-def arrival_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Current gold arrivals of a streaming load: the survivor per ``cicid`` over all batches."""
-    root = f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/candidates"
-    candidates = _read_batches(spark, root)
-    return keep_first(candidates, ["cicid"], gold.survivor_order()).select(*GOLD_ARRIVAL_COLUMNS)
-
-
-def route_volume(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Current distinct scoped records per route and month of a streaming load."""
-    return maintenance.read_current(spark, f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/route_volume")
-
-
-class TemperatureLoader:
-    """``foreachBatch`` handler that loads delivered temperature files into gold."""
+            publish_route_volume(batch.sparkSession, self.lake_root)
+
+
+def _routes_root(lake_root: str) -> str:
+    return f"{lake_root.rstrip('/')}/{gold.ARRIVALS_DATASET}/route_volume"
+
+
+def counted_loads(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Ids of the loads whose rows count."""
+    return gold.live_files(spark, lake_root, gold.ARRIVALS_DATASET).select("load_id").distinct()
+
+
+def route_volume(spark: SparkSession, lake_root: str, loads: DataFrame | None = None) -> DataFrame:
+    """Distinct scoped records per route and month over all loads of a lake (or over ``loads``).
+
+    The published counts are brought up to date with loads that came after them. Earlier
+    rows are read only for the ids that those touch; a range filter on ``cicid`` (ids grow
+    over time) lets the Parquet reader skip row groups of old deliveries. If a load hour
+    that was counted has been overwritten since, all loads are counted anew.
+    """
+    root, order = _routes_root(lake_root), gold.survivor_order()
+    live = counted_loads(spark, lake_root) if loads is None else loads
+    rows = gold.read_committed(spark, lake_root, gold.ARRIVALS_DATASET).join(live, "load_id", "left_semi")
+    version = maintenance.current_version(spark, root)
+    counted = None if version is None else spark.read.parquet(f"{root}/counted/version={version}")
+    if counted is None or not counted.join(live, "load_id", "left_anti").isEmpty():
+        survivors = keep_first(rows, ["cicid"], order)
+        return survivors.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("arrivals"))
+    current = maintenance.read_current(spark, root)
+    new = rows.join(counted, "load_id", "left_anti")
+    bounds = new.agg(F.min("cicid").alias("lo"), F.max("cicid").alias("hi")).first()
+    if bounds["lo"] is None and new.isEmpty():
+        return current
+    ids = new.select(F.col("cicid").alias("_c")).distinct()
+    in_range = F.col("cicid").isNull() if bounds["lo"] is None else (
+        F.col("cicid").isNull() | F.col("cicid").between(bounds["lo"], bounds["hi"]))
+    earlier = (rows.where(in_range).join(counted, "load_id", "left_semi")
+               .join(ids, F.col("cicid").eqNullSafe(F.col("_c")), "left_semi"))
+    changes = [keep_first(earlier.unionByName(new), ["cicid"], order).select(*ROUTE, F.lit(1).alias("d")),
+               keep_first(earlier, ["cicid"], order).select(*ROUTE, F.lit(-1).alias("d"))]
+    total = current.select(*ROUTE, F.col("arrivals").alias("d"))
+    for change in changes:
+        total = total.unionByName(change)
+    return (total.groupBy(*ROUTE).agg(F.sum("d").cast("bigint").alias("arrivals"))
+            .where(F.col("arrivals") != 0))
+
+
+def publish_route_volume(spark: SparkSession, lake_root: str) -> None:
+    """Publish :func:`route_volume` as a new version, with the ids of the loads it counts."""
+    root, version = _routes_root(lake_root), gold.new_load_id()
+    path = f"{root}/counted/version={version}"
+    counted_loads(spark, lake_root).write.parquet(path)
+    maintenance.write_version(route_volume(spark, lake_root, spark.read.parquet(path)), root, version)
+
+
+class TemperatureLoader(Loader):
+    """Loads delivered temperature files into gold."""
+
+    dataset = gold.TEMPERATURES_DATASET
 
     def __init__(self, lake_root: str, start_year: int = staging.DEFAULT_START_YEAR,
                  shift_years: int = staging.DEFAULT_SHIFT_YEARS, reason: str = "initial"):
-        self.paths = gold.lake_paths(lake_root, gold.TEMPERATURES_DATASET)
-        self.start_year, self.shift_years, self.reason = start_year, shift_years, reason
+        super().__init__(lake_root, reason)
+        self.start_year, self.shift_years = start_year, shift_years
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def build(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         staged = staging.stage_temperatures(batch, self.start_year, self.shift_years)
-        _write_batch(gold.gold_temperatures(staged), self.paths["data"], batch_id)
-        _log_batch(staged, self.paths, gold.TEMPERATURES_DATASET, batch_id, self.reason)
-
-
-def temperature_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Gold temperatures loaded by a stream, over all batches."""
-    root = gold.lake_paths(lake_root, gold.TEMPERATURES_DATASET)["data"]
-    return _read_batches(spark, root).select(*GOLD_TEMPERATURE_COLUMNS)
+        return staged, gold.gold_temperatures(staged)
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     """Run ``handler`` on every micro-batch of the files available now, then stop."""
-    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id, stream_id(batch.sparkSession, checkpoint))
+
+    return (stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
@@ -197,15 +203,13 @@ def running_orphan_counts(stream: DataFrame, airports: DataFrame) -> DataFrame:
 def publish_aggregate(result: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Keep a running aggregate's full result as the current version of ``root``.
 
-    Each trigger writes the complete result as a new version named by batch id;
-    a replayed batch finds its version already committed and skips it.
+    Each trigger writes the complete result as a new version, named in the version log with
+    the stream's id and batch number; a replayed batch finds itself there and is skipped.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        applied = maintenance.current_version(batch.sparkSession, root)
-        if applied is not None and applied >= version:
-            return
-        maintenance.write_version(batch, root, version)
+        source = f"{stream_id(batch.sparkSession, checkpoint)}/{batch_id}"
+        if not maintenance.is_published(batch.sparkSession, root, source):
+            maintenance.write_version(batch, root, source=source)
 
     return (result.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
