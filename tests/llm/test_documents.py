@@ -165,9 +165,41 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.extract(None) == "" and main_text.extract("<p>cut <b off") == "cut"
 
 
-def test_model_probabilities_sum_to_one():
-    counts = np.random.default_rng(0).integers(0, 3, (perplexity.CLASSES,) * perplexity.ORDER)
-    assert np.allclose((2 ** perplexity.smoothed(counts)).sum(axis=-1), 1)
+def plain_cost(texts):
+    """A plain recursive version of the smoothed model: the cost in bits of each text's characters."""
+    tables = {4: Counter(t[i:i + 4] for t in texts for i in range(len(t) - 3))}
+    for k in (3, 2, 1):
+        tables[k] = Counter(g[1:] for g in tables[k + 1])
+    cuts = {}
+    for k, table in tables.items():
+        n = [max(1, sum(v == i for v in table.values())) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts[k] = [0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i) for i in (1, 2, 3)]
+
+    def chance(gram):
+        k = len(gram)
+        if k == 0:
+            return 2 ** -16
+        after = {g: v for g, v in tables[k].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        rest = sum(cuts[k][min(v, 3)] for v in after.values())
+        own = after.get(gram, 0)
+        return (own - cuts[k][min(own, 3)] + rest * chance(gram[1:])) / sum(after.values())
+
+    return lambda t: -np.mean([np.log2(chance(t[i:i + 4])) for i in range(len(t) - 3)])
+
+
+def test_perplexity_equals_a_plain_model(spark):
+    trusted, others = ["the cat sat on the mat", "a hat on a cat, a cat on a mat"], ["the hat", "zq\u4e2d!", None, ""]
+    rows = [(i, t, i < len(trusted)) for i, t in enumerate(trusted + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, trusted boolean")
+    priced = perplexity.costs(spark, perplexity.gram_counts(docs.select("text", "trusted")))
+    cost = plain_cost(["\n\n\n" + t for t in trusted])
+    for frequent in (1 << 20, 5):  # the second leaves most n-grams to the join
+        for row in perplexity.perplexities(spark, docs, priced, ["doc_id"], frequent=frequent).collect():
+            text = rows[row.doc_id][1]
+            assert row.perplexity == (pytest.approx(2 ** cost("\n\n\n" + text)) if text else None)
 
 
 def test_pipeline_keeps_columns_and_handles_odd_and_empty_tables(spark, docs):

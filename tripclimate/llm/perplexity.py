@@ -1,109 +1,152 @@
 """Text quality by the perplexity of a modified Kneser-Ney model of trusted text.
 
-The model predicts a character's class from the three before it. Every task counts the n-grams
-of its trusted texts, and Spark adds up the shares. There are at most ``CLASSES ** 4`` different
-n-grams, so the smoothed model has a fixed size and goes to every task. A document is kept if
-its perplexity is at most a high quantile of that of trusted documents in the same language.
+The model predicts a character from the three before it. Its tables of n-gram counts grow
+with the corpus and stay distributed: joins with them give every n-gram that occurs in the
+documents its cost in bits, once. The most frequent n-grams (at most ``FREQUENT``) then go to
+every task, which adds up the costs of whole texts; the costs of all others are joined to the
+documents that hold them. A document is kept if its perplexity is at most a high quantile of
+that of trusted documents in the same language.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclimate.llm.tables import checkpoint, save
+from tripclimate.llm.tables import save
 
+#: An n-gram is four UTF-16 units of 16 bits, the latest lowest: one 64-bit number.
 ORDER = 4
-MARKS = " \n.,;:!?'\"-"
-#: a-z, upper case, other letters, digits, symbols, and the marks above.
-CLASSES = 26 + 4 + len(MARKS)
-
-
-@lru_cache(maxsize=1)
-def classes() -> np.ndarray:
-    """The class of every code point; accents don't count."""
-    table = np.full(0x110000, 29, np.uint8)
-    for point in range(0x3000):
-        char = chr(point)
-        plain = unicodedata.normalize("NFD", char)[0]
-        if char in MARKS:
-            table[point] = 30 + MARKS.index(char)
-        elif char.isupper():
-            table[point] = 26
-        elif "a" <= plain <= "z":
-            table[point] = ord(plain) - ord("a")
-        elif char.isalpha():
-            table[point] = 27
-        elif char.isdigit():
-            table[point] = 28
-    table[0x3000:0xE000] = 27
-    return table
+#: N-grams whose costs are sent to every task; a memory bound, without effect on results.
+FREQUENT = 1 << 20
+#: Characters that a task reads before it passes its counts on.
+HELD = 1 << 22
+SLOT_BITS = 21
 
 
 def grams(text: str) -> np.ndarray:
     """The number of each n-gram of the text, which is read as if line breaks stood before it."""
-    points = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), "<u4")
-    codes = classes()[points].astype(np.int32)
-    found = codes[:len(codes) - ORDER + 1].copy()
+    units = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-16-le", "surrogatepass"), "<u2").astype(np.int64)
+    found = units[:len(units) - ORDER + 1].copy()
     for i in range(1, ORDER):
-        found = found * CLASSES + codes[i:len(codes) - ORDER + 1 + i]
+        found = found << 16 | units[i:len(units) - ORDER + 1 + i]
     return found
 
 
-def smoothed(counts: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney log2-probabilities; ``counts`` has one axis per place."""
-    tables = [counts]
-    while tables[-1].ndim > 1:  # lower orders count the different characters seen before
-        tables.append((tables[-1] > 0).sum(axis=0))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    for table in reversed(tables):
-        n1, n2, n3, n4 = (max(1, int((table == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        cuts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        cut = cuts[np.minimum(table, 3).astype(int)]
-        total = table.sum(axis=-1, keepdims=True)
-        rest = np.where(total > 0, cut.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        lower = np.where(total > 0, (table - cut) / np.maximum(total, 1), 0) + rest * lower
-    return np.log2(lower)
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The model of the ``trusted`` texts, as a table from n-gram numbers to log2-probabilities."""
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``gram``, ``n`` (in all texts) and ``trusted`` (in texts whose flag of that name is set)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES ** ORDER, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                numbers, times = np.unique(grams(text.as_py() or ""), return_counts=True)
-                counts[numbers] += times
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["gram", "n"])
-
-    shares = trusted.select(text_col).mapInArrow(count, "gram long, n long")
-    rows = shares.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES ** ORDER, np.int64)
-    counts[rows["gram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return smoothed(counts.reshape((CLASSES,) * ORDER)).astype(np.float32).ravel()
+        held, size = {True: [], False: []}, 0
 
+        def shares() -> Iterator[pa.RecordBatch]:
+            for trusted, parts in held.items():
+                if parts:
+                    seen, times = np.unique(np.concatenate(parts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(seen), pa.array(times), pa.array(times * trusted)], names=["gram", "n", "trusted"])
+                    parts.clear()
 
-def perplexities(docs: DataFrame, model: np.ndarray, keep: list[str], text_col: str = "text") -> DataFrame:
+        for batch in batches:
+            for text, trusted in zip(batch.column(0), batch.column(1).to_pylist()):
+                found = grams(text.as_py() or "")
+                held[trusted].append(found)
+                size += len(found)
+                if size > HELD:
+                    yield from shares()
+                    size = 0
+        yield from shares()
+
+    return (docs.mapInArrow(count, "gram long, n long, trusted long").groupBy("gram")
+            .agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted")))
+
+
+def discounts(table: DataFrame) -> list[float]:
+    """What modified Kneser-Ney smoothing takes off counts of 0, 1, 2, and 3 or more."""
+    found = table.agg(*[F.count_if(F.col("times") == k) for k in (1, 2, 3, 4)]).first()
+    n1, n2, n3, n4 = (max(1, n) for n in found)
+    y = n1 / (n1 + 2 * n2)
+    raw = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    return [0.0, *(float(np.clip(cut, 0.1, k)) for k, cut in enumerate(raw[1:], 1))]
+
+
+def costs(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """``gram``, ``n`` and ``bits``: the cost of every n-gram in :func:`gram_counts` under the trusted ones."""
+    tables = [counts.where("trusted > 0").select("gram", F.col("trusted").alias("times"))]
+    for order in range(ORDER - 1, 0, -1):  # lower orders count the different characters seen before
+        tables.append(tables[-1].groupBy(last("gram", order).alias("gram")).agg(F.count("*").alias("times")))
+    priced = counts.select("gram", "n", F.lit(2.0 ** -16).alias("p"))
+    for order, table in enumerate(reversed(tables), 1):
+        table = save(spark, table, f"grams-{order}")
+        cuts = F.array(*map(F.lit, discounts(table)))
+        cut = F.get(cuts, F.least("times", F.lit(3)).cast("int"))
+        seen = table.select(F.col("gram").alias("key"), (F.col("times") - cut).alias("left"))
+        before = table.groupBy(F.shiftrightunsigned("gram", 16).alias("context")).agg(
+            F.sum("times").alias("total"), F.sum(cut).alias("cut"))
+        if order == 1:  # a row per character at most
+            seen = F.broadcast(seen)
+        if order <= 2:
+            before = F.broadcast(before)
+        priced = (priced.withColumn("key", last("gram", order))
+                  .withColumn("context", F.shiftrightunsigned("key", 16))
+                  .join(seen, "key", "left").join(before, "context", "left")
+                  .select("gram", "n", F.when(F.col("total").isNull(), F.col("p")).otherwise(
+                      (F.coalesce("left", F.lit(0.0)) + F.col("cut") * F.col("p")) / F.col("total")).alias("p")))
+    return save(spark, priced.select("gram", "n", (-F.log2("p")).alias("bits")), "gram-costs")
+
+
+def last(gram: str, units: int) -> Column:
+    """The n-gram's last characters."""
+    return F.col(gram) if units == ORDER else F.col(gram).bitwiseAND(F.lit((1 << 16 * units) - 1))
+
+
+def slots(found: np.ndarray) -> np.ndarray:
+    return (found.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def perplexities(spark: SparkSession, docs: DataFrame, priced: DataFrame, keep: list[str], text_col: str = "text",
+                 frequent: int = FREQUENT) -> DataFrame:
     """Columns ``keep`` of every row and the whole text's ``perplexity``; null without any text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    top = priced.orderBy(F.desc("n"), "gram").limit(frequent).select("gram", "bits").toPandas()
+    shared = spark.sparkContext.broadcast((top["gram"].to_numpy(np.int64), top["bits"].to_numpy(np.float64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, bits = shared.value
+        held = np.full(1 << SLOT_BITS, -1)  # of n-grams that share a slot, the most frequent has it
+        held[slots(known[::-1])] = np.arange(len(known))[::-1]
+        order = np.argsort(known)
+        known, bits = np.append(known, 0), np.append(bits, 0.0)
         for batch in batches:
-            values = [float(2 ** -shared.value[grams(t)].mean(dtype=float)) if t else None
-                      for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, pa.float64())], names=[*keep, "perplexity"])
-
-    schema = docs.select(*keep).selectExpr("*", "0D perplexity").schema
-    schema["perplexity"].nullable = True
-    return docs.select(*keep, F.col(text_col).alias("text")).mapInArrow(score, schema)
+            sums, sizes, others = [], [], []
+            for text in batch.column("text"):
+                found = grams(text.as_py() or "")
+                at = held[slots(found)]
+                hit = known[at] == found
+                hit &= at >= 0
+                total, rest = bits[at[hit]].sum(), found[~hit]
+                if len(rest) and len(order):
+                    at = order[np.minimum(np.searchsorted(known[:-1], rest, sorter=order), len(order) - 1)]
+                    hit = known[at] == rest
+                    total, rest = total + bits[at[hit]].sum(), rest[~hit]
+                sums.append(total)
+                sizes.append(len(found))
+                others.append(rest)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(sums, pa.float64()), pa.array(sizes, pa.int64()),
+                 pa.array(others, pa.list_(pa.int64()))], names=[*keep, "bits", "size", "others"])
+
+    schema = docs.select(*keep).selectExpr("*", "0D bits", "0L size", "array(0L) others").schema
+    scored = docs.select(*keep, F.col(text_col).alias("text")).mapInArrow(score, schema)
+    scored = save(spark, scored.withColumn("row", F.monotonically_increasing_id()), "text-costs")
+    rare = (scored.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
+            .join(priced.select("gram", F.col("bits").alias("each")), "gram")
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("each")).alias("more")))
+    total = F.col("bits") + F.coalesce("more", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
+        *keep, F.when(F.col("size") > 0, F.pow(F.lit(2.0), total / F.col("size"))).alias("perplexity"))
 
 
 def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -> DataFrame:
@@ -113,9 +156,10 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, quantile: flo
     takes the limit of all of them. Texts that are null or empty are not kept; repeated rows
     are judged one by one; without trusted documents every text is kept.
     """
-    trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    model = train(docs.join(trusted, "doc_id", "left_semi"))
-    scored = checkpoint(spark, perplexities(docs, model, ["doc_id", "lang"]))
+    trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    flagged = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
+    counts = save(spark, gram_counts(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))), "grams")
+    scored = save(spark, perplexities(spark, docs, costs(spark, counts), ["doc_id", "lang"]), "perplexities")
     good = scored.join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     every = good.agg(limit.alias("l")).first()["l"]
