@@ -136,3 +136,14 @@ def test_repeated_and_retried_loads_within_an_hour(spark, scratch, monkeypatch):
     for mode in ("append", "append", "overwrite"):
         jobs.gold_temperatures(spark, root, scratch, hour, mode)
         assert ingest.temperature_gold(spark, scratch).count() == temperatures.count()
+
+
+def test_an_empty_batch_is_loaded(spark, scratch):
+    root = data_dir(ROOT)
+    loader = ingest.ArrivalLoader(jobs.origin_table(spark, root), jobs.airport_table(spark, root), scratch,
+                                  route_counts=True)
+    arrivals = scan_table(spark, root, "arrivals")
+    loader(arrivals.limit(0), 0)
+    assert ingest.arrival_gold(spark, scratch).count() == ingest.route_volume(spark, scratch).count() == 0
+    loader(arrivals, 1)
+    assert_gold_and_routes(spark, scratch)

@@ -16,7 +16,7 @@ __all__ = [
     "canonical_upper", "canonical_country", "split_region", "split_coordinates",
     "leading_integer", "file_basename", "row_fingerprint", "parse_date", "shift_year",
     "fallback_key", "file_id", "relative_path", "sas_date", "is_closed", "classify_direction",
-    "whole_number", "load_partition_columns", "decode", "utc_timestamp", "TRAVEL_MODES", "VISA_CATEGORIES",
+    "whole_number", "load_partition", "decode", "utc_timestamp", "TRAVEL_MODES", "VISA_CATEGORIES",
 ]
 
 # Arrival codes of the I-94 data dictionary: mode of travel and visa category.
@@ -181,11 +181,7 @@ def utc_timestamp(ts: _dt.datetime) -> Column:
     return F.lit(ts).cast("timestamp")
 
 
-def load_partition_columns(load_ts: _dt.datetime) -> dict[str, Column]:
+def load_partition(load_ts: _dt.datetime) -> dict[str, str]:
     """Zero-padded ``load_year/load_month/load_day/load_hour`` of one load time (UTC)."""
-    return {
-        "load_year": F.lit(f"{load_ts.year:04d}"),
-        "load_month": F.lit(f"{load_ts.month:02d}"),
-        "load_day": F.lit(f"{load_ts.day:02d}"),
-        "load_hour": F.lit(f"{load_ts.hour:02d}"),
-    }
+    return {"load_year": f"{load_ts:%Y}", "load_month": f"{load_ts:%m}", "load_day": f"{load_ts:%d}",
+            "load_hour": f"{load_ts:%H}"}

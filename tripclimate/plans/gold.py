@@ -204,6 +204,7 @@ def write_file_log(files: DataFrame, lake_root: str, dataset: str, load_ts: dt.d
     A load without any named file gets one row of NULLs, so that it can be committed too.
     """
     spark, path, load_id = files.sparkSession, lake_paths(lake_root, dataset)["files"], load_id or new_load_id()
+    load_ts = utc_hour(load_ts)
     sink_load_partition(files.withColumn("load_id", F.lit(load_id)), path, load_ts, mode)
     written = read_load(spark, path, load_ts, load_id, FILE_LOG_COLUMNS)
     if written.isEmpty():
@@ -220,7 +221,7 @@ def write_load_log(files: DataFrame, lake_root: str, dataset: str, load_ts: dt.d
 
     ``source`` names the stream batch that the load came from.
     """
-    path, load_id = lake_paths(lake_root, dataset)["loads"], load_id or new_load_id()
+    path, load_id, load_ts = lake_paths(lake_root, dataset)["loads"], load_id or new_load_id(), utc_hour(load_ts)
     log = load_log(files, load_ts, reason).withColumns(
         {"load_id": F.lit(load_id), "source": F.lit(source).cast("string")})
     sink_load_partition(log, path, load_ts, "append")

@@ -12,8 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripclimate.functions.columns import load_partition_columns
-from tripclimate.schemas import LOAD_PARTITION_COLUMNS
+from tripclimate.functions.columns import load_partition
 
 
 #: CSV settings that round-trip values exactly: no trimming of padded text,
@@ -60,16 +59,14 @@ def sink_load_partition(df: DataFrame, path: str, load_ts: dt.datetime, mode: st
     """Write a batch under the ``load_year/load_month/load_day/load_hour`` of ``load_ts``.
 
     ``append`` adds files to that hour; ``overwrite`` replaces that hour only and
-    leaves every other load hour untouched. All rows share one partition
-    folder, so each task writes its own file and no repartitioning is needed.
+    leaves every other load hour untouched. All rows go to one folder, so each task
+    writes its own file and no repartitioning is needed. A batch without rows
+    leaves a file too, so the table can always be read.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-    out = df.withColumns(load_partition_columns(load_ts))
-    (out.write.mode(mode).format(fmt)
-     .partitionBy(*LOAD_PARTITION_COLUMNS)
-     .option("partitionOverwriteMode", "dynamic")
-     .save(path))
+    hour = "/".join(f"{name}={value}" for name, value in load_partition(load_ts).items())
+    df.write.mode(mode).format(fmt).save(f"{path}/{hour}")
 
 
 def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
