@@ -52,10 +52,15 @@ def rows_of_spark(df, columns: list[str]):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()), key=_key)
 
 
+def _same(a, b) -> bool:
+    """Whether two rounded values agree; sums in another order can round to neighbouring last digits."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-6)
+
+
 def assert_same(df, con, sql: str, columns: list[str] | None = None):
     columns = columns or df.columns
     a = rows_of_spark(df, columns)
     b = rows_of_duck(con, sql, columns)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n duck  {y}"
+        assert all(map(_same, x, y)), f"first difference:\n spark {x}\n duck  {y}"

@@ -9,14 +9,16 @@ session's ``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import file_id
-from tripclimate.plans import analytics, approx, extract, gold, lookups, maintenance, quality, staging
+from tripclimate.plans import (analytics, approx, extract, gold, lookups, maintenance, quality, rejects,
+                               staging)
 from tripclimate.session import fresh_dir
-from tripclimate.sources.scans import scan_table
+from tripclimate.sources.scans import scan_lookup, scan_table
 from tripclimate.sources.sinks import register_tables, sink_parquet
 
 
@@ -163,6 +165,97 @@ def gold_temperatures(spark: SparkSession, source_root: str, lake_root: str | No
                                        _lake(spark, lake_root), load_ts or _now(), mode)
 
 
+def enrich_all_arrivals(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every arrival record beside its origin and airport geography, also where either is unknown."""
+    return gold.all_arrivals(staged_arrivals(spark, source_root), origin_table(spark, source_root),
+                             airport_table(spark, source_root))
+
+
+def _published(spark, lake: str) -> tuple[DataFrame, DataFrame]:
+    return scan_lookup(spark, lake, "sas_countries"), scan_lookup(spark, lake, "airport_codes")
+
+
+def load_arrivals_month(spark: SparkSession, source_root: str, lake_root: str | None = None, year: int = 2016,
+                        month: int = 4, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Load one month into gold from a lake's staged tree and lookups; returns the month's gold rows.
+
+    Loading a month again replaces its earlier load. Without ``lake_root``, the staged tree
+    and the lookups are first written to a new lake.
+    """
+    lake = _lake(spark, lake_root)
+    if lake_root is None:
+        publish_lookups(spark, source_root, lake)
+        stage_arrivals(spark, source_root, lake)
+    staged = staging.scan_staged_month(spark, f"{lake}/staging/immigration", year, month)
+    return gold.load_gold_arrivals(spark, staged, *_published(spark, lake), lake, load_ts or _now(),
+                                   source=f"{gold.MONTH_SOURCE}{year}-{month:02d}")
+
+
+def recover_orphan_arrivals(spark: SparkSession, source_root: str, lake_root: str | None = None,
+                            load_ts: dt.datetime | None = None) -> DataFrame:
+    """Patch missing ports into the published airports and load the arrivals they had kept out of gold.
+
+    Returns the rows added; a second run adds none. Without ``lake_root``, gold is first
+    loaded into a new lake.
+    """
+    lake = _lake(spark, lake_root)
+    if lake_root is None:
+        gold_arrivals(spark, source_root, lake)
+    airports = airport_table(spark, source_root)
+    extended = _publish(spark, lookups.extended_airport_lookup(
+        airports, scan_table(spark, source_root, "port_patches"), scan_table(spark, source_root, "country_codes")),
+        lake, "airport_codes")
+    # a record not in gold yet can only have come through one of the added ports
+    added = extended.join(airports.select("canon_iata_code"), "canon_iata_code", "left_anti")
+    return gold.add_missing_arrivals(spark, staged_arrivals(spark, source_root), origin_table(spark, source_root),
+                                     added, lake, load_ts or _now())
+
+
+def rejected_arrivals(spark: SparkSession, source_root: str, lake_root: str | None = None) -> DataFrame:
+    """Quarantine every arrival row that doesn't reach gold, with the reason; returns its keys.
+
+    The quarantine table has all source columns. Rejected and kept rows must add up to the
+    rows read, file by file. Arrivals must be Parquet, which tells equal rows apart by their place.
+    """
+    raw = scan_table(spark, source_root, "arrivals").withColumn(
+        "place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    staged = staging.stage_arrivals(raw, keep=("place",))
+    judged = rejects.with_reason(staged, origin_table(spark, source_root), airport_table(spark, source_root))
+    kept_path = fresh_dir(spark, "kept-arrivals")
+    sink_parquet(rejects.kept_rows(judged, "place"), kept_path)
+    kept = spark.read.parquet(kept_path)
+    path = f"{_lake(spark, lake_root)}/quarantine/{gold.ARRIVALS_DATASET}"
+    sink_parquet(judged.join(kept.select("place"), "place", "left_anti").drop("place", "arrival_city_name"), path)
+    rejected = spark.read.parquet(path)
+    missing = rejects.unaccounted_files(staged, rejected, kept).first()
+    if missing:
+        raise RuntimeError(f"rejected and kept rows of {missing.input_file} differ from the rows read")
+    return rejected.select("cicid", "i94cit", "i94port", "input_file", "reason")
+
+
+def refresh_lake(spark: SparkSession, source_root: str, lake_root: str | None = None,
+                 load_ts: dt.datetime | None = None) -> DataFrame:
+    """Build a whole lake, each zone from what the one before wrote; returns every table's row count."""
+    lake, load_ts = _lake(spark, lake_root), load_ts or _now()
+    published = lookups.publish_lookups(spark, source_root, f"{lake}/lookups")
+    stage_arrivals(spark, source_root, lake)
+    stage_temperatures(spark, source_root, lake)
+    staged = {gold.ARRIVALS_DATASET: staging.scan_staged_arrivals(spark, f"{lake}/staging/immigration"),
+              gold.TEMPERATURES_DATASET: staging.scan_staged_temperatures(spark, f"{lake}/staging/temperature")}
+    gold.load_gold_arrivals(spark, staged[gold.ARRIVALS_DATASET], *_published(spark, lake), lake, load_ts, check=True)
+    gold.load_gold_temperatures(spark, staged[gold.TEMPERATURES_DATASET], lake, load_ts, check=True)
+    tables = [("lookup", name, spark.read.parquet(path)) for name, path in published.items()]
+    for dataset, rows in staged.items():
+        paths = gold.lake_paths(lake, dataset)
+        named = F.col("file_id").isNotNull()
+        tables += [("staged", dataset, rows), ("gold", dataset, gold.read_committed(spark, lake, dataset)),
+                   ("file_log", dataset, spark.read.parquet(paths["files"]).where(named)),
+                   ("load_log", dataset, spark.read.parquet(paths["loads"]).where(named))]
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(zone).alias("zone"), F.lit(name).alias("dataset"), "rows")
+              for zone, name, df in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def arrival_file_log(spark: SparkSession, source_root: str, lake_root: str | None = None,
                      load_ts: dt.datetime | None = None) -> DataFrame:
     """Log each arrival source file once under the load hour: dataset, stable id and base name."""
@@ -244,6 +337,18 @@ def arrivals_by_arrival_state(spark: SparkSession, source_root: str) -> DataFram
     return analytics.arrivals_by_arrival_state(gold_rows, cities)
 
 
+def travel_by_temperature_anomaly(spark: SparkSession, source_root: str) -> DataFrame:
+    """Arrivals per route and month beside how unusually warm or cold both countries were."""
+    return analytics.travel_by_anomaly(gold_arrival_table(spark, source_root, ROUTE_COLUMNS),
+                                       gold_temperature_table(spark, source_root))
+
+
+def overstays_by_origin(spark: SparkSession, source_root: str) -> DataFrame:
+    """Departures after the date admitted until, per origin country and class of admission."""
+    cols = ["origin_country_name", "visatype", "depdate", "dtaddto"]
+    return analytics.overstays_by_origin(gold_arrival_table(spark, source_root, cols))
+
+
 def temperature_country_list(spark: SparkSession, source_root: str) -> DataFrame:
     """Sorted distinct canonical countries with temperature readings."""
     return analytics.temperature_country_list(gold_temperature_table(spark, source_root))

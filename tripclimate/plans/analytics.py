@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripclimate.functions.columns import TRAVEL_MODES, VISA_CATEGORIES, classify_direction, decode
+from tripclimate.functions.columns import TRAVEL_MODES, VISA_CATEGORIES, classify_direction, decode, sas_date
 from tripclimate.operators.tables import bounded_broadcast
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
 from tripclimate.session import workspace_dir
@@ -96,6 +96,40 @@ def route_monthly_volume(gold: DataFrame, temps: DataFrame) -> DataFrame:
                              (F.col("arrival_temp") - F.col("origin_temp")).alias("temp_diff"))
 
 
+def temperature_anomalies(means: DataFrame) -> DataFrame:
+    """Country-month means less the country's usual temperature in that calendar month.
+
+    The usual temperature is the mean over all years with readings, each year counting once.
+    """
+    usual = F.avg("avg_temp").over(Window.partitionBy("canon_country_name", "month"))
+    return means.select("canon_country_name", "year", "month", (F.col("avg_temp") - usual).alias("anomaly"))
+
+
+def travel_by_anomaly(gold: DataFrame, temps: DataFrame) -> DataFrame:
+    """Arrivals per route and month beside how unusually warm both countries were (NULL if unknown)."""
+    anomalies, out = temperature_anomalies(country_month_temperature(temps)), route_months(gold)
+    for role in ("origin", "arrival"):
+        own = anomalies.select(F.col("canon_country_name").alias(f"{role}_country_name"), "year", "month",
+                               F.col("anomaly").alias(f"{role}_anomaly"))
+        out = out.join(own, [f"{role}_country_name", "year", "month"], "left")
+    return out.select(*ROUTE, "arrivals", "origin_anomaly", "arrival_anomaly")
+
+
+def overstays_by_origin(gold: DataFrame) -> DataFrame:
+    """Per origin country and class of admission: departures after the date admitted until.
+
+    Only eight digits (MMddyyyy) that name a real day are a date; other values, such as
+    ``D/S`` for stays without a fixed end, count among ``arrivals`` alone.
+    """
+    until = F.when(F.col("dtaddto").rlike(r"\A[0-9]{8}\z"), F.expr("try_to_date(dtaddto, 'MMddyyyy')"))
+    over = F.date_diff(sas_date("depdate"), F.col("until"))
+    return (gold.withColumn("until", until).groupBy("origin_country_name", "visatype")
+            .agg(F.count("*").alias("arrivals"), F.count("until").alias("dated_arrivals"),
+                 F.count_if(over > 0).alias("late_departures"),
+                 F.count_if(F.col("until").isNotNull() & F.col("depdate").isNull()).alias("no_departure"),
+                 F.max(F.when(over > 0, over)).alias("max_days_over")))
+
+
 def route_volume_trend(volume: DataFrame) -> DataFrame:
     """Each route-month beside the same route's previous calendar month.
 
@@ -213,6 +247,29 @@ SELECT r.year, r.month, r.origin_country_name, r.arrival_country_name, r.arrival
 FROM routes r
 LEFT JOIN means o ON o.canon_country_name = r.origin_country_name AND o.year = r.year AND o.month = r.month
 LEFT JOIN means a ON a.canon_country_name = r.arrival_country_name AND a.year = r.year AND a.month = r.month
+"""
+    anomaly = f"""
+WITH volume AS ({volume}), means AS ({means}),
+usual AS (SELECT canon_country_name, month, avg(avg_temp) AS temp FROM means GROUP BY ALL),
+anomalies AS (SELECT m.canon_country_name, m.year, m.month, m.avg_temp - u.temp AS anomaly
+              FROM means m JOIN usual u ON m.canon_country_name = u.canon_country_name AND m.month = u.month)
+SELECT v.* EXCLUDE (temp_diff), o.anomaly AS origin_anomaly, a.anomaly AS arrival_anomaly
+FROM volume v
+LEFT JOIN anomalies o ON o.canon_country_name = v.origin_country_name AND o.year = v.year AND o.month = v.month
+LEFT JOIN anomalies a ON a.canon_country_name = v.arrival_country_name AND a.year = v.year AND a.month = v.month
+"""
+    overstays = f"""
+WITH dated AS (
+  SELECT *, DATE '1960-01-01' + depdate AS departure,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}')
+              THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS until_day
+  FROM ({GOLD_ARRIVALS_SQL}) g
+)
+SELECT origin_country_name, visatype, count(*) AS arrivals, count(until_day) AS dated_arrivals,
+       count(*) FILTER (departure > until_day) AS late_departures,
+       count(*) FILTER (until_day IS NOT NULL AND departure IS NULL) AS no_departure,
+       max(departure - until_day) FILTER (departure > until_day) AS max_days_over
+FROM dated GROUP BY ALL
 """
     correlation = f"""
 WITH v AS ({volume})
@@ -264,10 +321,10 @@ FROM ({GOLD_ARRIVALS_SQL}) g GROUP BY ALL
 SELECT DISTINCT canon_country_name FROM ({GOLD_TEMPERATURES_SQL}) t ORDER BY canon_country_name
 """
     return (means, direction(False), direction(True), wide, volume, correlation, stay, by_state, countries,
-            visa_mode, trend)
+            visa_mode, trend, anomaly, overstays)
 
 
 (COUNTRY_MONTH_TEMPERATURE_SQL, TEMPERATURE_DIRECTION_SQL, TEMPERATURE_DIRECTION_STRICT_SQL,
  ARRIVALS_WITH_TEMPERATURES_SQL, ROUTE_MONTHLY_VOLUME_SQL, TEMPERATURE_CORRELATION_SQL,
  STAY_LENGTH_BY_ORIGIN_SQL, ARRIVALS_BY_ARRIVAL_STATE_SQL, TEMPERATURE_COUNTRY_LIST_SQL,
- ARRIVALS_BY_VISA_MODE_SQL, ROUTE_VOLUME_TREND_SQL) = _analytics_sql()
+ ARRIVALS_BY_VISA_MODE_SQL, ROUTE_VOLUME_TREND_SQL, TRAVEL_BY_ANOMALY_SQL, OVERSTAYS_BY_ORIGIN_SQL) = _analytics_sql()

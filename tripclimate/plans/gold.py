@@ -24,6 +24,7 @@ from tripclimate.functions.columns import canonical_upper, file_basename, file_i
 from tripclimate.operators.tables import asc_nulls_last, bounded_broadcast, keep_first
 from tripclimate.schemas import (ARRIVAL_COLUMNS, FILE_LOG_COLUMNS, GOLD_ARRIVAL_COLUMNS, GOLD_TEMPERATURE_COLUMNS,
                                  LOAD_LOG_COLUMNS, LOAD_PARTITION_COLUMNS)
+from tripclimate.session import fresh_dir
 from tripclimate.sources.sinks import sink_load_partition
 
 ARRIVALS_DATASET = "immigration"
@@ -36,6 +37,8 @@ ORIGIN_COUNTRIES = ("AUSTRALIA", "BRAZIL", "CANADA", "CHINA", "INDIA", "RUSSIA",
 #: source columns only break ties between rows that differ elsewhere.
 SURVIVOR_ORDER = ("arrival_city_name", "input_file", "i94port")
 TIE_BREAK = tuple(c for c in ARRIVAL_COLUMNS + ["birth_year"] if c not in SURVIVOR_ORDER + ("cicid",))
+#: Names the loads that hold all of one month; a month's latest load replaces its earlier ones.
+MONTH_SOURCE = "month "
 #: Columns of stored arrivals: the survivor among rows of several loads depends on the file's path.
 STORED_ARRIVAL_COLUMNS = GOLD_ARRIVAL_COLUMNS + ["input_file"]
 
@@ -118,6 +121,12 @@ def enriched_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame
     return joined.drop("sas_code", "_port")
 
 
+def all_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame) -> DataFrame:
+    """One row per ``cicid`` with the gold columns, whatever its origin and port; unknown geography is NULL."""
+    enriched = enriched_arrivals(staged, origins, airports).withColumn("file_id", file_id(ARRIVALS_DATASET, "input_file"))
+    return keep_first(enriched, ["cicid"], survivor_order()).select(*GOLD_ARRIVAL_COLUMNS)
+
+
 def attach_lineage(df: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Replace ``input_file`` by the ``file_id`` of a file log (left keeps unknown files)."""
     ids = bounded_broadcast(files.select("input_file", "file_id").distinct())
@@ -230,16 +239,21 @@ def write_load_log(files: DataFrame, lake_root: str, dataset: str, load_ts: dt.d
 
 def write_load(data: DataFrame, files: DataFrame, lake_root: str, dataset: str,
                load_ts: dt.datetime, mode: str = "append", reason: str = "initial",
-               source: str | None = None) -> str:
+               source: str | None = None, expected: int | None = None) -> str:
     """Write a batch, its file log and, last, its load log under one load hour; returns the load's id.
 
     Every row carries the id. Readers trust only ids in the load log, so rows of a load
     that stopped halfway never count, also when it is retried within the hour.
     ``overwrite`` replaces this load hour of the data and file log; the load log only grows.
+    With ``expected``, a load that holds another number of rows is an error and isn't committed.
     """
     load_ts, load_id = utc_hour(load_ts), new_load_id()
     sink_load_partition(data.withColumn("load_id", F.lit(load_id)), lake_paths(lake_root, dataset)["data"],
                         load_ts, mode)
+    if expected is not None:
+        held = read_load(data.sparkSession, lake_paths(lake_root, dataset)["data"], load_ts, load_id, ["load_id"]).count()
+        if held != expected:
+            raise RuntimeError(f"load {load_id} of {dataset} holds {held} rows, not {expected}")
     written = write_file_log(files, lake_root, dataset, load_ts, mode, load_id)
     write_load_log(written, lake_root, dataset, load_ts, reason, load_id, source)
     return load_id
@@ -273,11 +287,13 @@ def is_loaded(spark: SparkSession, lake_root: str, dataset: str, source: str) ->
 def read_committed(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
     """A dataset's rows from all loads that are in the load log.
 
-    The join is on the load hour and id, a small distinct set whose hours Spark can
-    use to prune data folders.
+    A month that was loaded again counts with its latest load only. The join is on the
+    load hour and id, a small distinct set whose hours Spark can use to prune data folders.
     """
     paths = lake_paths(lake_root, dataset)
-    done = _table(spark, paths["loads"]).select(*LOAD_PARTITION_COLUMNS, "load_id").distinct()
+    covers = F.when(F.col("source").startswith(MONTH_SOURCE), F.col("source")).otherwise(F.col("load_id"))
+    done = (_table(spark, paths["loads"]).groupBy(covers.alias("covers"))
+            .agg(F.max(F.struct("load_id", *LOAD_PARTITION_COLUMNS)).alias("load")).select("load.*"))
     return _table(spark, paths["data"]).join(done, [*LOAD_PARTITION_COLUMNS, "load_id"], "left_semi")
 
 
@@ -305,27 +321,49 @@ def temperature_gold(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def load_gold_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame,
                        airports: DataFrame, lake_root: str, load_ts: dt.datetime,
-                       mode: str = "append", reason: str = "initial") -> DataFrame:
-    """Build and load gold arrivals with their file and load logs; returns the loaded rows."""
-    best = keep_first(scoped_arrivals(staged, origins, airports), ["cicid"], survivor_order())
+                       mode: str = "append", reason: str = "initial", source: str | None = None,
+                       check: bool = False) -> DataFrame:
+    """Build and load gold arrivals with their file and load logs; returns the loaded rows.
+
+    ``check`` counts the records in scope and compares the load with them before it is committed.
+    """
+    scoped = scoped_arrivals(staged, origins, airports)
+    best = keep_first(scoped, ["cicid"], survivor_order())
+    expected = scoped.select("cicid").distinct().count() if check else None
     load_id = write_load(best.select(*STORED_ARRIVAL_COLUMNS), file_log(staged, ARRIVALS_DATASET), lake_root,
-                         ARRIVALS_DATASET, load_ts, mode, reason)
+                         ARRIVALS_DATASET, load_ts, mode, reason, source, expected)
+    return read_load(spark, lake_paths(lake_root, ARRIVALS_DATASET)["data"], load_ts, load_id, GOLD_ARRIVAL_COLUMNS)
+
+
+def add_missing_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame, airports: DataFrame,
+                         lake_root: str, load_ts: dt.datetime) -> DataFrame:
+    """Load the records that reach ``airports`` and that a lake's gold lacks; returns them."""
+    best = keep_first(scoped_arrivals(staged, origins, airports), ["cicid"], survivor_order())
+    known = arrival_gold(spark, lake_root).select(F.col("cicid").alias("_known"))
+    path = fresh_dir(spark, "missing-arrivals")
+    best.join(known, F.col("cicid").eqNullSafe(F.col("_known")), "left_anti").write.parquet(path)
+    missing = spark.read.parquet(path)
+    load_id = write_load(missing.select(*STORED_ARRIVAL_COLUMNS), file_log(missing, ARRIVALS_DATASET), lake_root,
+                         ARRIVALS_DATASET, load_ts, reason="reload")
     return read_load(spark, lake_paths(lake_root, ARRIVALS_DATASET)["data"], load_ts, load_id, GOLD_ARRIVAL_COLUMNS)
 
 
 def load_gold_temperatures(spark: SparkSession, staged: DataFrame, lake_root: str,
                            load_ts: dt.datetime, mode: str = "append",
-                           reason: str = "initial") -> DataFrame:
-    """Build and load gold temperatures with their file and load logs; returns the loaded rows."""
+                           reason: str = "initial", check: bool = False) -> DataFrame:
+    """Build and load gold temperatures with their file and load logs; returns the loaded rows.
+
+    ``check`` compares the load with the number of staged rows before it is committed.
+    """
     load_id = write_load(gold_temperatures(staged), file_log(staged, TEMPERATURES_DATASET), lake_root,
-                         TEMPERATURES_DATASET, load_ts, mode, reason)
+                         TEMPERATURES_DATASET, load_ts, mode, reason, expected=staged.count() if check else None)
     return read_load(spark, lake_paths(lake_root, TEMPERATURES_DATASET)["data"], load_ts, load_id,
                      GOLD_TEMPERATURE_COLUMNS)
 
 
 # DuckDB statements for the gold tables over the raw tables.
 def _gold_sql():
-    from tripclimate.plans.lookups import AIRPORT_LOOKUP_SQL, ORIGIN_LOOKUP_SQL
+    from tripclimate.plans.lookups import AIRPORT_LOOKUP_SQL, EXTENDED_AIRPORT_LOOKUP_SQL, ORIGIN_LOOKUP_SQL
     from tripclimate.plans.staging import STAGED_ARRIVALS_SQL, STAGED_TEMPERATURES_SQL
 
     names = ", ".join(f"'{n}'" for n in ORIGIN_COUNTRIES)
@@ -359,10 +397,17 @@ SELECT id, dt, average_temp, average_temp_uncertainty, state_name, "timestamp",
        country_name, canon_country_name, md5('{TEMPERATURES_DATASET}:' || input_file) AS file_id
 FROM staged
 """
-    return scoped, gold, temps
+    everything = gold.replace(scoped, scoped[:scoped.index("WHERE a.country_code2")].replace("\nJOIN", "\nLEFT JOIN"))
+    month = gold.replace("FROM arrivals\n", "FROM arrivals WHERE i94yr = 2016 AND i94mon = 4\n")
+    recovered = f"""
+WITH gold AS ({gold}), extended AS ({gold.replace(AIRPORT_LOOKUP_SQL, EXTENDED_AIRPORT_LOOKUP_SQL)})
+SELECT * FROM extended WHERE cicid NOT IN (SELECT cicid FROM gold)
+"""
+    return scoped, gold, temps, everything, month, recovered
 
 
-SCOPED_ARRIVALS_SQL, GOLD_ARRIVALS_SQL, GOLD_TEMPERATURES_SQL = _gold_sql()
+(SCOPED_ARRIVALS_SQL, GOLD_ARRIVALS_SQL, GOLD_TEMPERATURES_SQL, ALL_ARRIVALS_SQL, APRIL_2016_ARRIVALS_SQL,
+ RECOVERED_ARRIVALS_SQL) = _gold_sql()
 
 ARRIVAL_FILE_LOG_SQL = f"""
 SELECT DISTINCT source_file AS input_file, '{ARRIVALS_DATASET}' AS dataset,

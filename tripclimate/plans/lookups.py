@@ -13,7 +13,7 @@ from tripclimate.functions.columns import (canonical_country, canonical_upper, f
                                            is_closed, split_coordinates, split_region)
 from tripclimate.operators.tables import (asc_nulls_last, exclude_sentinel,
                                           keep_first, patch_lookup, rename_columns)
-from tripclimate.schemas import AIRPORT_LOOKUP_COLUMNS
+from tripclimate.schemas import AIRPORT_LOOKUP_COLUMNS, RAW_SCHEMAS
 from tripclimate.sources.scans import scan_table
 from tripclimate.sources.sinks import sink_jdbc, sink_parquet
 
@@ -99,6 +99,17 @@ def patched_airport_lookup(airports: DataFrame, patches: DataFrame) -> DataFrame
     return patch_lookup(airports, extra, "iata_code")
 
 
+def extended_airport_lookup(airports: DataFrame, patches: DataFrame, countries: DataFrame) -> DataFrame:
+    """The airport lookup plus hand-listed ports it lacks, cleaned by the lookup's own rules.
+
+    Unlike :func:`patched_airport_lookup`, listed ports get their country, drop out without
+    one, and are reduced to one per code.
+    """
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in RAW_SCHEMAS["airport_codes"]
+               if f.name not in patches.columns}
+    return patch_lookup(airports, airport_lookup(patches.withColumns(missing), countries), "canon_iata_code")
+
+
 def city_demographics(src: DataFrame) -> DataFrame:
     """US city demographics under their published column names; values unchanged."""
     renamed = rename_columns(src, {
@@ -221,6 +232,16 @@ FROM port_patches
 WHERE iata_code NOT IN (SELECT iata_code FROM lookup)
 """
 
+_PORTS_AS_AIRPORTS = """(SELECT *, NULL::INTEGER AS elevation_ft, NULL::VARCHAR AS continent, NULL::VARCHAR AS gps_code,
+                         NULL::VARCHAR AS local_code FROM port_patches)"""
+
+EXTENDED_AIRPORT_LOOKUP_SQL = f"""
+WITH lookup AS ({AIRPORT_LOOKUP_SQL}),
+listed AS ({AIRPORT_LOOKUP_SQL.replace("FROM airport_codes", "FROM " + _PORTS_AS_AIRPORTS)})
+SELECT * FROM lookup UNION ALL BY NAME
+SELECT * FROM listed WHERE canon_iata_code NOT IN (SELECT canon_iata_code FROM lookup)
+"""
+
 SAS_ISO_CROSSWALK_SQL = f"""
 WITH origins AS ({ORIGIN_LOOKUP_SQL})
 SELECT o.sas_code, o.canon_country_name, c.country_code2, c.country_code3

@@ -6,6 +6,7 @@ columns; cleaning happens on the way to gold.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from tripclimate.functions.columns import (canonical_upper, leading_integer, par
 from tripclimate.operators.tables import filter_after_year
 from tripclimate.schemas import ARRIVAL_TYPES, STAGED_ARRIVAL_COLUMNS, STAGED_TEMPERATURE_COLUMNS
 from tripclimate.sources.scans import scan_partitioned
-from tripclimate.sources.sinks import sink_partitioned_csv
+from tripclimate.sources.sinks import CSV_OPTIONS, sink_partitioned_csv
 
 #: Partition columns of the staged zone.
 ARRIVAL_STAGE_PARTITIONS = ["year", "month", "i94port"]
@@ -26,19 +27,20 @@ DEFAULT_SHIFT_YEARS = 4
 DEFAULT_START_YEAR = 2000
 
 
-def stage_arrivals(src: DataFrame) -> DataFrame:
+def stage_arrivals(src: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed arrival rows with ``year``, ``month``, ``birth_year`` and ``input_file``.
 
     Whole-number doubles become integers (``cicid`` and ``admnum`` big
     integers). ``input_file`` is the delivered file a row came from: an existing
-    ``source_file`` (or ``input_file``) column is kept. Nothing is filtered.
+    ``source_file`` (or ``input_file``) column is kept, and so are the columns ``keep``.
+    Nothing is filtered.
     """
     lineage = "source_file" if "source_file" in src.columns else "input_file"
     typed = src.select(*[F.col(c).try_cast(t).alias(c) for c, t in ARRIVAL_TYPES.items()],
                        F.col(lineage).alias("input_file"),
-                       leading_integer("biryear").alias("birth_year"))
+                       leading_integer("biryear").alias("birth_year"), *keep)
     staged = typed.withColumns({"year": F.col("i94yr"), "month": F.col("i94mon")})
-    return staged.select(*STAGED_ARRIVAL_COLUMNS)
+    return staged.select(*STAGED_ARRIVAL_COLUMNS, *keep)
 
 
 def stage_temperatures(src: DataFrame, start_year: int = DEFAULT_START_YEAR,
@@ -151,6 +153,17 @@ def scan_staged_arrivals(spark, path: str, where=None):
     return scan_partitioned(spark, path, staged_arrival_schema(), "csv", where)
 
 
+def scan_staged_month(spark, path: str, year: int, month: int):
+    """Staged arrivals of one month; only that month's folders are listed and opened."""
+    reader = spark.read.schema(staged_arrival_schema()).option("basePath", path).options(**CSV_OPTIONS)
+    try:
+        return reader.csv(f"{path}/year={year}/month={month}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], staged_arrival_schema())
+
+
 def scan_staged_temperatures(spark, path: str, where=None):
     """Read the staged temperatures tree back; a ``where`` on year/month/country prunes folders."""
     return scan_partitioned(spark, path, staged_temperature_schema(), "csv", where)

@@ -6,6 +6,7 @@ filters and projections written later reach the file reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,9 @@ from tripclimate.functions.columns import relative_path
 from tripclimate.schemas import RAW_SCHEMAS
 from tripclimate.sources.sinks import CSV_OPTIONS
 
+#: Separators of raw CSV files that don't use commas.
+SEPARATORS = {"city_demographics": ";"}
+
 
 def table_path(root: str, name: str) -> str:
     """Path of a raw table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -23,10 +27,20 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str, with_file: bool = False) -> DataFrame:
     """Read raw table ``name`` from ``root`` with its declared schema.
 
+    The table is ``<name>.parquet`` or, if there is none, ``<name>.csv`` with a header
+    and its columns in the schema's order.
+
     ``with_file=True`` adds ``input_file``: the path of the file each row came
     from, relative to ``root``.
     """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    schema = RAW_SCHEMAS[name]
+    try:
+        df = spark.read.schema(schema).parquet(table_path(root, name))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        csv = spark.read.schema(schema).options(**CSV_OPTIONS).option("sep", SEPARATORS.get(name, ","))
+        df = csv.csv(f"{root.rstrip('/')}/{name}.csv")
     if with_file:
         df = df.withColumn("input_file", relative_path(F.col("_metadata.file_path"), root))
     return df
