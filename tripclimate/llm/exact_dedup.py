@@ -30,6 +30,8 @@ STATE_CONF = {
     # one store per shuffle partition: don't reserve much memory or disk space ahead for each
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # a delivery is one batch: give the memory of each store back as soon as it is saved
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
