@@ -61,6 +61,19 @@ def test_common_lines_deplete_all_texts_but_one(spark):
     assert sorted(common.values()) == [0, 0] + [300] * 5 and common[9] == 0
 
 
+def test_common_lines_are_taken_out_of_kept_texts(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(7)]
+    rows = [(i, f"{own[i]}\n\n All rights RESERVED \nend {i}", "host", -1) for i in range(6)] + [(6, own[6], "host", -1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    kept = line_frequency.keep_sound(spark, docs, max_documents=5)
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    found = {r.doc_id: r for r in kept.collect()}
+    holders = [i for i in range(6) if found[i].text == rows[i][1]]
+    assert len(found) == 7 and len(holders) == 1 and found[6].text == own[6]
+    for i in set(range(6)) - set(holders):
+        assert found[i].text == f"{own[i]}\n\nend {i}" and found[i].n_chars == len(found[i].text)
+
+
 def test_exact_copies_keep_the_greatest_id_once(spark, docs):
     kept = exact_dedup.keep_last(spark, docs)
     assert kept.columns == docs.columns

@@ -28,6 +28,11 @@ def spaced(text: Column) -> Column:
     return text
 
 
+def line_key(line: Column) -> Column:
+    """The hash by which equal lines find each other."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(WHITE))))
+
+
 def with_repeated_words(df: DataFrame) -> DataFrame:
     """Replace ``words`` by ``n_repeat_words``: words in three-word windows that occur twice or more.
 
@@ -63,8 +68,7 @@ def with_repeated_words(df: DataFrame) -> DataFrame:
 def text_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """One pass over the texts: id, host, content hash, word and line figures, and the hashed lines."""
     text, lines = F.col("text"), F.col("lines")
-    hashed = F.transform(lines, lambda line: F.struct(
-        F.xxhash64(F.lower(F.btrim(line, F.lit(WHITE)))).alias("line"), F.length(line).alias("chars")))
+    hashed = F.transform(lines, lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("chars")))
     measured = (
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -86,15 +90,15 @@ def measure(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, ho
     return save(spark, measures.withColumn("row", F.monotonically_increasing_id()), "text-measures")
 
 
-def common_characters(measured: DataFrame, max_documents: int) -> DataFrame:
-    """Per ``row`` that has any: characters on lines that too many texts of its host hold."""
+def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
+    """Per ``row`` that has any: keys of, and characters on, lines that too many texts of its host hold."""
     lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select(
         "row", "host", "content", "l.line", "l.chars")
     common = (lines.select("host", "line", "content").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("content").alias("holder"))
               .where(F.col("texts") > max_documents))
     return (lines.join(common, ["host", "line"]).where(F.col("content") != F.col("holder"))
-            .groupBy("row").agg(F.sum("chars").cast("long").alias("n_common_chars")))
+            .groupBy("row").agg(F.sum("chars").cast("long").alias("n_common_chars"), F.collect_set("line").alias("common")))
 
 
 def fails_alone(least_words: int) -> Column:
@@ -121,21 +125,30 @@ def judge(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col
     rows and ids are judged row by row; an empty table gives an empty result.
     """
     measured = measure(spark, docs, id_col, text_col, host_col)
-    return (measured.drop("lines").join(common_characters(measured, max_documents), "row", "left")
+    return (measured.drop("lines").join(common_lines(measured, max_documents).drop("common"), "row", "left")
             .fillna(0, "n_common_chars")
             .withColumn("base_failed", fails_alone(least_words))
             .withColumn("kept", ~F.col("base_failed") & ~depleted(least_left)).drop("row"))
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, text_col: str = "text", host_col: str = "source",
-               max_documents: int = 100, least_left: float = 0.2, least_words: int = 50) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
+               max_documents: int = 100, least_left: float = 0.2, least_words: int = 50,
+               length_col: str = "n_chars") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns and without their common lines.
 
-    Whole rows are saved beside their figures, so that texts needn't be shuffled to their verdicts.
+    Where lines are taken away, the text's length (if there is such a column) is updated. Whole
+    rows are saved beside their figures, so that texts meet only the keys of their own common lines.
     """
     whole = free_name(docs, "whole")
     measured = measure(spark, docs.withColumn(whole, F.struct(*docs.columns)), whole, text_col, host_col)
-    gone = (measured.select("row", "n_chars").join(common_characters(measured, max_documents), "row")
-            .where(depleted(least_left)).select("row"))
-    kept = measured.where(~fails_alone(least_words)).join(save(spark, gone, "depleted"), "row", "left_anti")
-    return kept.select("doc_id.*")
+    common = save(spark, common_lines(measured, max_documents), "common-lines")
+    row, untouched = F.col("doc_id"), F.col("common").isNull()
+    kept = (measured.where(~fails_alone(least_words)).select("row", "doc_id", "n_chars").join(common, "row", "left")
+            .where(untouched | ~depleted(least_left)))
+    others = F.filter(F.split(row[text_col], "\n"), lambda line: ~F.array_contains("common", line_key(line)))
+    changed = {text_col: F.col("text")}
+    if length_col in docs.columns:
+        length = F.length("text").cast(docs.schema[length_col].dataType)
+        changed[length_col] = F.when(untouched, row[length_col]).otherwise(length)
+    return (kept.select("doc_id", "common", F.when(untouched, row[text_col]).otherwise(F.array_join(others, "\n")).alias("text"))
+            .select(*(changed.get(c, row[c]).alias(c) for c in docs.columns)))
