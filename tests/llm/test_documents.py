@@ -146,6 +146,18 @@ def test_packing_is_gapless_and_covers_every_token(spark, docs):
     assert packed.groupby("sequence_id").length.sum().max() <= 2048 and len(packed.doc_id.dropna().unique()) == 5
 
 
+def test_packed_pieces_hold_the_tokens_of_their_texts(spark, docs):
+    path = subwords.vocabulary_path("byte_bpe_50k.tiktoken")
+    packed = packing.pack(spark, docs, path, keep=["doc_id", "digest"]).toPandas()
+    token = {rank: part for part, rank in subwords.parse_ranks(subwords.read_file(path)).items()}
+    assert (packed.ids.map(len) == 4 * packed.length).all()
+    for doc_id, text, *_, digest in ROWS:
+        own = packed[packed.digest.isna() if digest is None else packed.digest == digest]
+        own = own[~own.duplicated("piece")].sort_values("piece")  # one of the repeated rows
+        *ids, end = np.frombuffer(b"".join(map(bytes, own.ids)), "<u4").tolist()
+        assert b"".join(map(token.get, ids)).decode() == (text or "") and end == 0
+
+
 def test_byte_pairs_match_the_public_tokenizer():
     encoder = byte_pairs.PairEncoder(subwords.read_file(subwords.vocabulary_path("byte_bpe_multi_50k.tiktoken")))
     public = tiktoken.Encoding("same", pat_str=subwords.SPLIT, mergeable_ranks=encoder.ranks, special_tokens={})

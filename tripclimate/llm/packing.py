@@ -5,12 +5,12 @@ sequence each. The others are dealt at random into blocks of about ``BLOCK`` pie
 is packed on several islands: an island keeps a few packings, crosses them, and after each era
 sends its best to the next island. Crossing injects whole well-filled sequences of one packing
 into another, takes out the sequences that hold the same pieces, and puts displaced pieces
-where they fit best. A block's best packing wins.
+where they fit best. A block's best packing wins. Only lengths take part in this; the pieces'
+tokens join their places afterwards.
 """
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripclimate.llm import subwords
-from tripclimate.llm.tables import checkpoint
+from tripclimate.llm.tables import checkpoint, save
 
 BLOCK = 4096
 ISLANDS, ERAS, CROSSINGS, POPULATION = 3, 2, 4, 3
+#: Documents whose tokens are handed on at once.
+DOCUMENTS_AT_ONCE = 1000
 
 
 def place(lengths: np.ndarray, bins: np.ndarray, items: np.ndarray, capacity: int) -> np.ndarray:
@@ -83,44 +85,48 @@ def evolve(lengths: np.ndarray, packings: list[np.ndarray], capacity: int, seed:
 
 
 def cut(docs: DataFrame, keep: list[str], text_col: str, capacity: int, ranks: bytes, end_id: int) -> DataFrame:
-    """The pieces of every document: columns ``keep``, piece, start, length and the CRC-32 of the ids."""
+    """The pieces of every document: columns ``keep``, piece, start, length and ids."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = subwords.encoder(shared.value).encode
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            rows = []
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
+            rows, pieces = [], []
             for row, text in enumerate(batch.column("text")):
                 ids = encode(text.as_py() or "") + end
                 size = len(ids) // 4
                 starts = [0, *range((size - 1) % capacity + 1, size, capacity)]
-                rows += [(row, k, i, j - i, zlib.crc32(ids[4 * i:4 * j]))
-                         for k, (i, j) in enumerate(zip(starts, [*starts[1:], size]))]
-            row, *figures = np.array(rows, np.int64).reshape(-1, 5).T
+                for k, (i, j) in enumerate(zip(starts, [*starts[1:], size])):
+                    rows.append((row, k, i, j - i))
+                    pieces.append(ids[4 * i:4 * j])
+            row, piece, start, length = np.array(rows, np.int64).T
             columns = [c.take(pa.array(row)) for c in batch.columns[:-1]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(figures[0], pa.int32()), *map(pa.array, figures[1:])],
-                                             names=[*keep, "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(pieces, pa.binary())],
+                names=[*keep, "piece", "start", "length", "ids"])
 
-    schema = docs.select(*keep).selectExpr("*", "0 piece", "0L start", "0L length", "0L ids_crc32").schema
+    schema = docs.select(*keep).selectExpr("*", "0 piece", "0L start", "0L length", "X'' ids").schema
     return docs.select(*keep, F.col(text_col).alias("text")).mapInArrow(tokenise, schema)
 
 
 def pack(spark: SparkSession, docs: DataFrame, ranks_path: str, keep: list[str] | None = None, text_col: str = "text",
          capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """One row per piece: columns ``keep`` (default ``doc_id``), its figures, sequence and offset there.
+    """One row per piece: columns ``keep`` (default ``doc_id``), its figures, ids, sequence and offset there.
 
+    ``ids`` holds the piece's tokens as little-endian unsigned numbers of 32 bits. A sequence is
+    the ids of its pieces, joined in the order of their offsets.
     Only documents longer than ``capacity`` are cut; their first piece takes the remainder.
     ``end_id`` closes every document, so null and empty texts are pieces of one token.
     Repeated rows are packed as often as they occur; an empty table gives an empty result.
     """
     keep = keep or ["doc_id"]
-    pieces = checkpoint(spark, cut(docs, keep, text_col, capacity, subwords.read_file(ranks_path), end_id)
-                        .withColumn("row", F.monotonically_increasing_id()))
+    pieces = save(spark, cut(docs, keep, text_col, capacity, subwords.read_file(ranks_path), end_id)
+                  .withColumn("row", F.monotonically_increasing_id()), "pieces")
     partial = pieces.where(F.col("length") < capacity)
     blocks = max(1, round(partial.count() / BLOCK))
     dealt = (partial.groupBy(F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"))
-             .agg(F.sort_array(F.collect_list(F.struct("row", *keep, "piece", "start", "length", "ids_crc32"))).alias("items")))
+             .agg(F.sort_array(F.collect_list(F.struct("row", "length"))).alias("items")))
     dealt = checkpoint(spark, dealt)
     islands = dealt.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
                            F.col("items.length").alias("lengths"), F.array().cast("array<array<int>>").alias("packings"))
@@ -146,13 +152,14 @@ def pack(spark: SparkSession, docs: DataFrame, ranks_path: str, keep: list[str]
 
 def laid_out(pieces: DataFrame, dealt: DataFrame, best: DataFrame, keep: list[str], capacity: int) -> DataFrame:
     """Every piece with its sequence and its offset there, from the blocks' items and packings."""
-    figures = [*keep, "piece", "start", "length", "ids_crc32"]
+    figures = [*keep, "piece", "start", "length", "ids"]
     packed = (dealt.join(best, "block").select("block", F.explode(F.arrays_zip("items", "bins")).alias("x"))
-              .select("block", "x.bins", *(F.col(f"x.items.`{c}`") for c in ["row", *figures])))
+              .select("block", "x.bins", "x.items.row", "x.items.length"))
     order = Window.partitionBy("block", "bins").orderBy("row")
     offset = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
-    packed = packed.withColumn("offset", offset).select(
-        *figures, (F.col("block") * (1 << 20) + F.col("bins")).alias("sequence_id"), "offset")
+    places = packed.withColumn("offset", offset).select(
+        "row", (F.col("block") * (1 << 20) + F.col("bins")).alias("sequence_id"), "offset")
+    partial = pieces.where(F.col("length") < capacity).join(places, "row").select(*figures, "sequence_id", "offset")
     full = pieces.where(F.col("length") == capacity).select(
         *figures, (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return packed.unionByName(full)
+    return partial.unionByName(full)
