@@ -190,6 +190,18 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.extract(None) == "" and main_text.extract("<p>cut <b off") == "cut"
 
 
+def test_main_text_keeps_all_of_an_article_with_inner_containers():
+    long = "A sentence, with a comma, that goes on for a while. " * 6
+    body = "".join(f"<p>{i} {long}</p>" for i in range(10))
+    want = ["Title", "Short lead.", *(f"{i} {long}".strip() for i in range(10)), "Last words."]
+    inner = f"<h1>Title</h1><p>Short lead.</p><div>{body}</div><section><p>Last words.</p></section>"
+    wrapped = f"<div><h1>Title</h1></div><div><p>Short lead.</p><div>{body}</div></div><section><p>Last words.</p></section>"
+    menu = "<div><a href='/'>Home</a> <a href='/b'>More</a></div>"
+    for part in (inner, wrapped):
+        for page in (f"<article>{part}</article>", f"<main>{part}</main>", f"<div>{part}</div>"):
+            assert main_text.extract(f"<body>{menu}{page}{menu}</body>").split("\n\n") == want
+
+
 def plain_cost(texts):
     """A plain recursive version of the smoothed model: the cost in bits of each text's characters."""
     tables = {4: Counter(t[i:i + 4] for t in texts for i in range(len(t) - 3))}

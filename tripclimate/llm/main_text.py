@@ -2,9 +2,10 @@
 
 A page is read into a tree of block elements. Every paragraph passes points for its length and
 commas to its ancestors, fewer the farther up, and a container's points are discounted by the
-share of its text that is links. The best container is kept, with siblings that score well or
-are long plain paragraphs. Menus, headers, footers, sidebars, notices, adverts, forms, scripts
-and reader comments never take part.
+share of its text that is links. The best container is kept, or the whole article (else the main
+element) that it is part of, with everything around it that isn't mostly links: titles, leads and
+further sections. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
+comments never take part.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ ASIDE_NAMES = re.compile(
     r"""sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])""", re.IGNORECASE)
 
 
-def read_blocks(html: str) -> tuple[list[int], list[tuple[int, str, str, int]]]:
-    """The parents of the page's block elements, and its blocks: element, tag, text, link characters."""
-    parents, stack = [-1], [(0, "page")]
+def read_blocks(html: str) -> tuple[list[int], list[str], list[tuple[int, str, str, int]]]:
+    """Parents and tags of the page's block elements, and its blocks: element, tag, text, link characters."""
+    parents, tags, stack = [-1], ["page"], [(0, "page")]
     blocks: list[tuple[int, str, str, int]] = []
     pieces: list[str] = []
     linked = hidden = at = 0
@@ -84,18 +85,19 @@ def read_blocks(html: str) -> tuple[list[int], list[tuple[int, str, str, int]]]:
             stack.pop()
         hidden = hidden if hidden < len(stack) else 0
         parents.append(stack[-1][0])
+        tags.append(tag)
         stack.append((len(parents) - 1, tag))
         if not hidden and (tag in LEFT_OUT or (tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(rest))):
             hidden = len(stack) - 1
     text_until(len(html))
     if not hidden:
         close_block()
-    return parents, blocks
+    return parents, tags, blocks
 
 
 def extract(html: str | None) -> str:
     """The page's main text: its blocks in order, joined by blank lines; empty if there is none."""
-    parents, blocks = read_blocks(html or "")
+    parents, tags, blocks = read_blocks(html or "")
     points, chars, links = ([0.0] * len(parents) for _ in range(3))
     for element, tag, text, linked in blocks:
         worth = 0.1 if tag in HEADINGS else 1 + text.count(",") + min(len(text) / 100, 3)
@@ -112,19 +114,20 @@ def extract(html: str | None) -> str:
     if not blocks:
         return ""
     best = max(range(len(scores)), key=scores.__getitem__)
-    kept = {best}
-    for element, parent in enumerate(parents):
-        if parent == parents[best] and parent >= 0:
-            plain = chars[element] > 80 and links[element] < 0.25 * chars[element]
-            if scores[element] >= max(2.0, 0.2 * scores[best]) or (plain and not points[element]):
-                kept.add(element)
-
-    def inside(element: int) -> bool:
-        while element >= 0 and element not in kept:
+    path = [best]
+    while parents[path[-1]] >= 0:
+        path.append(parents[path[-1]])
+    for whole in ("main", "article"):  # the outermost of each; an article goes before main
+        best = next((element for element in reversed(path) if tags[element] == whole), best)
+    around = set(path[path.index(best) + 1:])
+
+    def kept(element: int, length: int, linked: int) -> bool:
+        while element != best and element not in around:
+            length, linked = chars[element], links[element]
             element = parents[element]
-        return element >= 0
+        return element == best or 2 * linked < length
 
-    return "\n\n".join(text for element, _, text, _ in blocks if inside(element))
+    return "\n\n".join(text for element, _, text, linked in blocks if kept(element, len(text), linked))
 
 
 def main_texts(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
