@@ -61,6 +61,20 @@ def test_common_lines_deplete_all_texts_but_one(spark):
     assert sorted(common.values()) == [0, 0] + [300] * 5 and common[9] == 0
 
 
+def test_the_size_of_a_host_does_not_change_what_is_common_there(spark):
+    shared = " ".join(f"s{k}" for k in range(90))
+
+    def text(i):  # a third of the texts are little more than a shared line; one in 200 hold another
+        own = " ".join(f"w{i}x{k}" for k in range(9 if i % 3 == 0 else 60))
+        return own + "\n" + (shared if i % 3 == 0 else "rare line" if i % 200 == 1 else f"end {i}")
+
+    rows = [(i, text(i), f"host{n}") for n in (60, 600, 6000) for i in range(n)]
+    judged = line_frequency.judge(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = {r.host: (r.rejected, r.touched) for r in judged.groupBy("host").agg(
+        F.count_if(~F.col("kept")).alias("rejected"), F.count_if(F.col("n_common_chars") > 0).alias("touched")).collect()}
+    assert found == {f"host{n}": (n // 3 - 1, n // 3 - 1) for n in (60, 600, 6000)}
+
+
 def test_common_lines_are_taken_out_of_kept_texts(spark):
     own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(7)]
     rows = [(i, f"{own[i]}\n\n All rights RESERVED \nend {i}", "host", -1) for i in range(6)] + [(6, own[6], "host", -1)]

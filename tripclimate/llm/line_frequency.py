@@ -1,10 +1,11 @@
 """Quality rules: lines that many documents of a host share, and rules on each text's own words.
 
-Every text is read once. A line (lower case, trimmed) that stands in more
-than ``max_documents`` different texts of one host is boilerplate there: it is taken away
-from every text but one (the one with the smallest content hash), and a document that
-loses most of its characters by that is rejected. Exact copies count as one text, so copying a
-document doesn't turn its own lines into boilerplate.
+Every text is read once. A line (lower case, trimmed) that stands in more than a share
+``max_share`` of the different texts of one host is boilerplate there, whatever the host's size,
+unless no more than ``max_documents`` texts hold it. It is taken away from every text but one (the
+one with the smallest content hash), and a document that loses most of its characters by that is
+rejected. Exact copies count as one text, so copying a document doesn't turn its own lines into
+boilerplate.
 
 Only DataFrame functions run. A frequent line is counted per (host, line, text) before the
 counts meet, so neither a large host nor a common line lands in one task.
@@ -90,13 +91,16 @@ def measure(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, ho
     return save(spark, measures.withColumn("row", F.monotonically_increasing_id()), "text-measures")
 
 
-def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
+def common_lines(measured: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """Per ``row`` that has any: keys of, and characters on, lines that too many texts of its host hold."""
     lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select(
         "row", "host", "content", "l.line", "l.chars")
+    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
     common = (lines.select("host", "line", "content").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("content").alias("holder"))
-              .where(F.col("texts") > max_documents))
+              .where(F.col("texts") > max_documents)
+              .join(save(measured.sparkSession, hosts, "host-texts"), "host")
+              .where(F.col("texts") > max_share * F.col("host_texts")).drop("texts", "host_texts"))
     return (lines.join(common, ["host", "line"]).where(F.col("content") != F.col("holder"))
             .groupBy("row").agg(F.sum("chars").cast("long").alias("n_common_chars"), F.collect_set("line").alias("common")))
 
@@ -112,27 +116,27 @@ def depleted(least_left: float) -> Column:
 
 
 def judge(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          host_col: str = "source", max_documents: int = 100, least_left: float = 0.2,
+          host_col: str = "source", max_documents: int = 5, max_share: float = 0.01, least_left: float = 0.2,
           least_words: int = 50) -> DataFrame:
     """One row per document with its figures and whether it is kept.
 
     ``base_failed``: fewer than ``least_words`` words, or more than half of them in repeated
-    three-word windows. ``n_common_chars``: characters on lines that more than
-    ``max_documents`` different texts of the host hold. A document is rejected if
+    three-word windows. ``n_common_chars``: characters on lines that more than ``max_documents``
+    different texts of the host, and more than a share ``max_share`` of them, hold. A document is rejected if
     ``base_failed``, or if less than ``least_left`` of its characters are left without those lines.
 
     A null text has no words and fails; documents without a host form one host; repeated
     rows and ids are judged row by row; an empty table gives an empty result.
     """
     measured = measure(spark, docs, id_col, text_col, host_col)
-    return (measured.drop("lines").join(common_lines(measured, max_documents).drop("common"), "row", "left")
+    return (measured.drop("lines").join(common_lines(measured, max_documents, max_share).drop("common"), "row", "left")
             .fillna(0, "n_common_chars")
             .withColumn("base_failed", fails_alone(least_words))
             .withColumn("kept", ~F.col("base_failed") & ~depleted(least_left)).drop("row"))
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, text_col: str = "text", host_col: str = "source",
-               max_documents: int = 100, least_left: float = 0.2, least_words: int = 50,
+               max_documents: int = 5, max_share: float = 0.01, least_left: float = 0.2, least_words: int = 50,
                length_col: str = "n_chars") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns and without their common lines.
 
@@ -141,7 +145,7 @@ def keep_sound(spark: SparkSession, docs: DataFrame, text_col: str = "text", hos
     """
     whole = free_name(docs, "whole")
     measured = measure(spark, docs.withColumn(whole, F.struct(*docs.columns)), whole, text_col, host_col)
-    common = save(spark, common_lines(measured, max_documents), "common-lines")
+    common = save(spark, common_lines(measured, max_documents, max_share), "common-lines")
     row, untouched = F.col("doc_id"), F.col("common").isNull()
     kept = (measured.where(~fails_alone(least_words)).select("row", "doc_id", "n_chars").join(common, "row", "left")
             .where(untouched | ~depleted(least_left)))
