@@ -88,6 +88,23 @@ def test_common_lines_are_taken_out_of_kept_texts(spark):
         assert found[i].text == f"{own[i]}\n\nend {i}" and found[i].n_chars == len(found[i].text)
 
 
+def test_short_lines_stay_and_broadcasts_change_nothing(spark):
+    code = [(i, "\n".join([f"w{i}x{k} = {k}\n}}" for k in range(60)] + ["Copyright of the example host"]), f"h{i % 2}", 0)
+            for i in range(30)]
+    docs = spark.createDataFrame(code, "doc_id long, text string, source string, n_chars int")
+    texts = {r.doc_id: r.text for r in line_frequency.keep_sound(spark, docs).collect()}
+    assert len(texts) == 30 and all(t.count("}") == 60 for t in texts.values())
+    assert sum("Copyright" in t for t in texts.values()) == 2  # one text of each host keeps the line
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(key, "-1")
+    try:
+        assert {r.doc_id: r.text for r in line_frequency.keep_sound(spark, docs).collect()} == texts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
 def test_exact_copies_keep_the_greatest_id_once(spark, docs):
     kept = exact_dedup.keep_last(spark, docs)
     assert kept.columns == docs.columns

@@ -1,6 +1,6 @@
 """Quality rules: lines that many documents of a host share, and rules on each text's own words.
 
-Every text is read once. A line (lower case, trimmed) that stands in more than a share
+A line (lower case, trimmed) that stands in more than a share
 ``max_share`` of the different texts of one host is boilerplate there, whatever the host's size,
 unless no more than ``max_documents`` texts hold it. It is taken away from every text but one (the
 one with the smallest content hash), and a document that loses most of its characters by that is
@@ -8,7 +8,8 @@ rejected. Exact copies count as one text, so copying a document doesn't turn its
 boilerplate.
 
 Only DataFrame functions run. A frequent line is counted per (host, line, text) before the
-counts meet, so neither a large host nor a common line lands in one task.
+counts meet, so neither a large host nor a common line lands in one task. Documents then meet one
+small row per host, so their texts are neither stored again nor shuffled while that table can be broadcast.
 """
 
 from __future__ import annotations
@@ -85,24 +86,41 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
     return with_repeated_words(measured)
 
 
-def measure(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """:func:`text_measures`, saved, with a number for each ``row``."""
-    measures = text_measures(docs, id_col, text_col, host_col)
-    return save(spark, measures.withColumn("row", F.monotonically_increasing_id()), "text-measures")
+def host_lines(spark: SparkSession, docs: DataFrame, text_col: str, host_col: str, max_documents: int,
+               max_share: float, least_line: int) -> DataFrame:
+    """Per ``host`` that has any: its ``common`` lines, each with the text that keeps it.
 
-
-def common_lines(measured: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """Per ``row`` that has any: keys of, and characters on, lines that too many texts of its host hold."""
-    lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select(
-        "row", "host", "content", "l.line", "l.chars")
-    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
-    common = (lines.select("host", "line", "content").distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("content").alias("holder"))
-              .where(F.col("texts") > max_documents)
-              .join(save(measured.sparkSession, hosts, "host-texts"), "host")
-              .where(F.col("texts") > max_share * F.col("host_texts")).drop("texts", "host_texts"))
-    return (lines.join(common, ["host", "line"]).where(F.col("content") != F.col("holder"))
-            .groupBy("row").agg(F.sum("chars").cast("long").alias("n_common_chars"), F.collect_set("line").alias("common")))
+    A line must stand in over a share ``max_share`` of a host's texts, so a host has at most
+    ``1 / max_share`` times as many of them as its average text has lines, however many texts it has.
+    Each text also counts once under the line NULL, which gives the number of texts.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE))) >= least_line)
+    keys = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(F.transform(lines, line_key)))
+    held = docs.select(F.coalesce(F.col(host_col), F.lit("")).alias("host"), F.xxhash64(text).alias("content"),
+                       F.explode(keys).alias("line"))
+    counts = save(spark, held.distinct().groupBy("host", "line").agg(
+        F.count("*").alias("texts"), F.min("content").alias("holder"))
+        .where(F.col("line").isNull() | (F.col("texts") > max_documents)), "line-counts")
+    totals = counts.where(F.col("line").isNull()).select("host", F.col("texts").alias("host_texts"))
+    common = (counts.where(F.col("line").isNotNull()).join(totals, "host")
+              .where(F.col("texts") > max_share * F.col("host_texts")))
+    return save(spark, common.groupBy("host").agg(F.collect_list(F.struct("line", "holder")).alias("common")), "common-lines")
+
+
+def with_common_lines(measured: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``measured`` plus the keys of the ``removed`` lines of each text, and the characters on them.
+
+    Only the table of hosts travels if it is small enough to broadcast.
+    """
+    mine = F.array_intersect(F.col("lines.line"), F.col("common.line"))
+    away = F.filter("common", lambda c: F.array_contains("mine", c["line"]) & (c["holder"] != F.col("content")))
+    lost = F.filter("lines", lambda line: F.array_contains("removed", line["line"]))
+    return (measured.join(hosts, "host", "left").withColumn("mine", mine)
+            .withColumn("removed", F.when(F.size("mine") > 0, F.transform(away, lambda c: c["line"])))
+            .withColumn("n_common_chars", F.when(F.size("removed") > 0, F.aggregate(
+                lost, F.lit(0).cast("long"), lambda total, line: total + line["chars"])).otherwise(0))
+            .drop("common", "mine"))
 
 
 def fails_alone(least_words: int) -> Column:
@@ -117,42 +135,41 @@ def depleted(least_left: float) -> Column:
 
 def judge(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           host_col: str = "source", max_documents: int = 5, max_share: float = 0.01, least_left: float = 0.2,
-          least_words: int = 50) -> DataFrame:
+          least_words: int = 50, least_line: int = 15) -> DataFrame:
     """One row per document with its figures and whether it is kept.
 
     ``base_failed``: fewer than ``least_words`` words, or more than half of them in repeated
     three-word windows. ``n_common_chars``: characters on lines that more than ``max_documents``
-    different texts of the host, and more than a share ``max_share`` of them, hold. A document is rejected if
+    different texts of the host, and more than a share ``max_share`` of them, hold. Lines of fewer than
+    ``least_line`` characters, such as a lone brace, never count as common. A document is rejected if
     ``base_failed``, or if less than ``least_left`` of its characters are left without those lines.
 
     A null text has no words and fails; documents without a host form one host; repeated
     rows and ids are judged row by row; an empty table gives an empty result.
     """
-    measured = measure(spark, docs, id_col, text_col, host_col)
-    return (measured.drop("lines").join(common_lines(measured, max_documents, max_share).drop("common"), "row", "left")
-            .fillna(0, "n_common_chars")
+    hosts = host_lines(spark, docs, text_col, host_col, max_documents, max_share, least_line)
+    return (with_common_lines(text_measures(docs, id_col, text_col, host_col), hosts)
             .withColumn("base_failed", fails_alone(least_words))
-            .withColumn("kept", ~F.col("base_failed") & ~depleted(least_left)).drop("row"))
+            .withColumn("kept", ~F.col("base_failed") & ~depleted(least_left)).drop("lines", "removed"))
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, text_col: str = "text", host_col: str = "source",
                max_documents: int = 5, max_share: float = 0.01, least_left: float = 0.2, least_words: int = 50,
-               length_col: str = "n_chars") -> DataFrame:
+               least_line: int = 15, length_col: str = "n_chars") -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns and without their common lines.
 
-    Where lines are taken away, the text's length (if there is such a column) is updated. Whole
-    rows are saved beside their figures, so that texts meet only the keys of their own common lines.
+    Where lines are taken away, the text's length (if there is such a column) is updated.
     """
+    hosts = host_lines(spark, docs, text_col, host_col, max_documents, max_share, least_line)
     whole = free_name(docs, "whole")
-    measured = measure(spark, docs.withColumn(whole, F.struct(*docs.columns)), whole, text_col, host_col)
-    common = save(spark, common_lines(measured, max_documents, max_share), "common-lines")
-    row, untouched = F.col("doc_id"), F.col("common").isNull()
-    kept = (measured.where(~fails_alone(least_words)).select("row", "doc_id", "n_chars").join(common, "row", "left")
-            .where(untouched | ~depleted(least_left)))
-    others = F.filter(F.split(row[text_col], "\n"), lambda line: ~F.array_contains("common", line_key(line)))
-    changed = {text_col: F.col("text")}
+    measured = text_measures(docs.withColumn(whole, F.struct(*docs.columns)), whole, text_col, host_col)
+    sound = measured.where(~fails_alone(least_words)).select("doc_id", "host", "content", "n_chars", "lines")
+    row, changed = F.col("doc_id"), F.size("removed") > 0
+    others = F.filter(F.split(row[text_col], "\n"), lambda line: ~F.array_contains("removed", line_key(line)))
+    columns = {text_col: F.col("text")}
     if length_col in docs.columns:
         length = F.length("text").cast(docs.schema[length_col].dataType)
-        changed[length_col] = F.when(untouched, row[length_col]).otherwise(length)
-    return (kept.select("doc_id", "common", F.when(untouched, row[text_col]).otherwise(F.array_join(others, "\n")).alias("text"))
-            .select(*(changed.get(c, row[c]).alias(c) for c in docs.columns)))
+        columns[length_col] = F.when(changed, length).otherwise(row[length_col])
+    return (with_common_lines(sound, hosts).where(~depleted(least_left))
+            .select("doc_id", "removed", F.when(changed, F.array_join(others, "\n")).otherwise(row[text_col]).alias("text"))
+            .select(*(columns.get(c, row[c]).alias(c) for c in docs.columns)))
