@@ -56,8 +56,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document: a digest of its ids, and its place in sequences of at most 2048 tokens."""
-    packed = packing.pack(spark, documents(spark, root), vocabulary_path("byte_bpe_50k.tiktoken"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    packed = packing.pack(spark, documents(spark, root), vocabulary_path("byte_bpe_50k.tiktoken"), digest=True)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

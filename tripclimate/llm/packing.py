@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -84,8 +85,9 @@ def evolve(lengths: np.ndarray, packings: list[np.ndarray], capacity: int, seed:
     return packings[0]
 
 
-def cut(docs: DataFrame, keep: list[str], text_col: str, capacity: int, ranks: bytes, end_id: int) -> DataFrame:
-    """The pieces of every document: columns ``keep``, piece, start, length and ids."""
+def cut(docs: DataFrame, keep: list[str], text_col: str, capacity: int, ranks: bytes, end_id: int,
+        digest: bool = False) -> DataFrame:
+    """The pieces of every document: columns ``keep``, piece, start, length and ids (or their CRC-32)."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,29 +101,32 @@ def cut(docs: DataFrame, keep: list[str], text_col: str, capacity: int, ranks: b
                 starts = [0, *range((size - 1) % capacity + 1, size, capacity)]
                 for k, (i, j) in enumerate(zip(starts, [*starts[1:], size])):
                     rows.append((row, k, i, j - i))
-                    pieces.append(ids[4 * i:4 * j])
+                    pieces.append(crc32(ids[4 * i:4 * j]) if digest else ids[4 * i:4 * j])
             row, piece, start, length = np.array(rows, np.int64).T
             columns = [c.take(pa.array(row)) for c in batch.columns[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(pieces, pa.binary())],
-                names=[*keep, "piece", "start", "length", "ids"])
+                [*columns, pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
+                 pa.array(pieces, pa.int64() if digest else pa.binary())],
+                names=[*keep, "piece", "start", "length", content])
 
-    schema = docs.select(*keep).selectExpr("*", "0 piece", "0L start", "0L length", "X'' ids").schema
+    content = "ids_crc32" if digest else "ids"
+    schema = docs.select(*keep).selectExpr("*", "0 piece", "0L start", "0L length", "0L ids_crc32" if digest else "X'' ids").schema
     return docs.select(*keep, F.col(text_col).alias("text")).mapInArrow(tokenise, schema)
 
 
 def pack(spark: SparkSession, docs: DataFrame, ranks_path: str, keep: list[str] | None = None, text_col: str = "text",
-         capacity: int = 2048, end_id: int = 0) -> DataFrame:
+         capacity: int = 2048, end_id: int = 0, digest: bool = False) -> DataFrame:
     """One row per piece: columns ``keep`` (default ``doc_id``), its figures, ids, sequence and offset there.
 
     ``ids`` holds the piece's tokens as little-endian unsigned numbers of 32 bits. A sequence is
-    the ids of its pieces, joined in the order of their offsets.
+    the ids of its pieces, joined in the order of their offsets. With ``digest``, ``ids_crc32``
+    takes the place of ``ids``, and no tokens are stored.
     Only documents longer than ``capacity`` are cut; their first piece takes the remainder.
     ``end_id`` closes every document, so null and empty texts are pieces of one token.
     Repeated rows are packed as often as they occur; an empty table gives an empty result.
     """
     keep = keep or ["doc_id"]
-    pieces = save(spark, cut(docs, keep, text_col, capacity, subwords.read_file(ranks_path), end_id)
+    pieces = save(spark, cut(docs, keep, text_col, capacity, subwords.read_file(ranks_path), end_id, digest)
                   .withColumn("row", F.monotonically_increasing_id()), "pieces")
     partial = pieces.where(F.col("length") < capacity)
     blocks = max(1, round(partial.count() / BLOCK))
@@ -147,12 +152,12 @@ def pack(spark: SparkSession, docs: DataFrame, ranks_path: str, keep: list[str]
         islands = (evolved.select("block", travels, "lengths", "bins").groupBy("block", "island")
                    .agg(F.first("lengths").alias("lengths"), F.collect_list("bins").alias("packings")))
     best = evolved.groupBy("block").agg(F.min_by("bins", F.struct("n_bins", "evenness", "island")).alias("bins"))
-    return laid_out(pieces, dealt, best, keep, capacity)
+    return laid_out(pieces, dealt, best, capacity)
 
 
-def laid_out(pieces: DataFrame, dealt: DataFrame, best: DataFrame, keep: list[str], capacity: int) -> DataFrame:
+def laid_out(pieces: DataFrame, dealt: DataFrame, best: DataFrame, capacity: int) -> DataFrame:
     """Every piece with its sequence and its offset there, from the blocks' items and packings."""
-    figures = [*keep, "piece", "start", "length", "ids"]
+    figures = [c for c in pieces.columns if c != "row"]
     packed = (dealt.join(best, "block").select("block", F.explode(F.arrays_zip("items", "bins")).alias("x"))
               .select("block", "x.bins", "x.items.row", "x.items.length"))
     order = Window.partitionBy("block", "bins").orderBy("row")

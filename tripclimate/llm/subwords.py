@@ -12,8 +12,8 @@ import tiktoken
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries that a worker remembers before it starts anew.
-REMEMBERED = 300_000
+#: The same matches, found without going back over characters already read.
+FAST_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 DOUBLE_GAP = re.compile(r"\s\s|^\s|\s$")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -43,28 +43,14 @@ def parts(text: str) -> list[str]:
     return LONE_SPACE.split(text) if DOUBLE_GAP.search(text) else text.split(" ")
 
 
-class Encoder(dict):
-    """Maps a part of a text that follows a space to its ids (little-endian, 32 bits each)."""
+class Encoder:
+    """Encodes whole texts as ids (little-endian, 32 bits each), without special tokens."""
 
     def __init__(self, content: bytes):
-        super().__init__()
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=parse_ranks(content), special_tokens={})
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self.ids(" " + part)
-        if len(part) < 40:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = ids
-        return ids
+        self.encoding = tiktoken.Encoding("ranks", pat_str=FAST_SPLIT, mergeable_ranks=parse_ranks(content), special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        """The ids of the whole text, without special tokens."""
-        first, *others = parts(text)
-        return self.ids(first) + b"".join(map(self.__getitem__, others))
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
