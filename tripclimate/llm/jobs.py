@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.llm import (
-    byte_pairs, exact_dedup, license_scan, line_frequency, main_text, packing, perplexity, personal_data,
-    simhash, toxicity,
+    byte_pairs, exact_dedup, lexical_search, license_scan, line_frequency, main_text, packing, perplexity,
+    personal_data, prefix_trie, simhash, subword_lattice, toxicity,
 )
 from tripclimate.llm.subwords import vocabulary_path
 from tripclimate.llm.tables import checkpoint, documents
@@ -94,3 +94,28 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its perplexity under a model of trusted text, and whether it is kept."""
     return perplexity.judge(spark, documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that match its words best, with rank and score."""
+    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return lexical_search.search(spark, documents(spark, root), items)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability under models of the corpus; a tenth of the ids is never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    docs = documents(spark, root).withColumn("held_out", held_out)
+    return subword_lattice.scores(spark, docs, docs.where(~held_out), vocabulary_path("piece_bpe_32k.model"), ["doc_id", "held_out"])
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Per shared beginning of conversations: its members, branches and the words saved by storing it once.
+
+    Every conversation takes over up to three first turns of the conversation that opens its group of twenty.
+    """
+    turns = spark.read.parquet(f"{root.rstrip('/')}/conversations.parquet")
+    taken = F.crc32(F.col("conv_id").cast("string")) % 4
+    opener = F.col("conv_id") - F.col("conv_id") % 20
+    paths = prefix_trie.with_borrowed_turns(prefix_trie.turn_paths(turns), opener, taken, most=3)
+    return prefix_trie.summarise(spark, paths)
