@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripclimate.llm.subwords import read_file
@@ -80,6 +80,14 @@ def unit_counts(counts: DataFrame, vocabulary: bytes) -> np.ndarray:
     return total
 
 
+def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """The words that occur most often, with their counts: as many as fit into ``most`` without cutting ties."""
+    rarer = Window.orderBy(F.desc("n"))
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(rarer))
+    least = sizes.where(F.col("words") <= most).agg(F.min("n")).first()[0]
+    return {} if least is None else {bytes(r.word): r.n for r in counts.where(F.col("n") >= least).toLocalIterator()}
+
+
 class Lattice:
     """Log10 probabilities of words and of the end, over all segmentations into weighted units."""
 
@@ -129,8 +137,7 @@ def scores(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary
     vocabulary = read_file(vocabulary_path)
     ends = counts.where(F.col("word") == F.lit(END)).first()
     lattice = Lattice(vocabulary, unit_counts(counts, vocabulary), ends.n if ends else 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    shared = spark.sparkContext.broadcast((lattice, dict(zip(map(bytes, top["word"]), top["n"].tolist()))))
+    shared = spark.sparkContext.broadcast((lattice, frequent_words(counts, frequent)))
     space = math.log10(total.n + 0.1 * (total.v + 1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
