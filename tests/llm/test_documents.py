@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -233,6 +234,29 @@ def test_main_text_keeps_all_of_an_article_with_inner_containers():
             assert main_text.extract(f"<body>{menu}{page}{menu}</body>").split("\n\n") == want
 
 
+PROSE = "".join(f"<p>Sentence {i}, with a comma, that goes on for a while, as sentences do.</p>" for i in range(6))
+TEXT = PROSE.replace("</p><p>", "\n\n")[3:-4]
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar">{PROSE}</div><div class="sidebar"><p>Aside, aside.</p></div>',
+    f'<article class="post comments-open">{PROSE}</article><ol class="comment-list"><li><article class="comment"><p>No, never, no.</p></article></ol>',
+    f'<form id="page"><div>{PROSE}</div></form><footer><p>End</p></footer>',
+    f'<form><div class="header">Top</div><article>{PROSE}</article></form>',
+    f'<article>{PROSE}</article><div>Copyright by Example</div><p>Buy this, now.</p><section><p>Readers say, well, a lot.</p></section>',
+    f'<div>{PROSE}</div><div>Copyright by Example</div>',
+    f'<div title="a > b" data-x=\'<p>"\'>{PROSE}</div>',
+])
+def test_main_text_of_common_layouts(page):
+    assert main_text.extract(f"<html><body>{page}</body></html>") == TEXT
+
+
+def test_deeply_nested_pages_are_read_quickly():
+    started = time.process_time()
+    assert main_text.extract('<div class="sidebar">' * 25_000 + "<div>" * 25_000 + PROSE) == TEXT
+    assert time.process_time() - started < 3
+
+
 def plain_cost(texts):
     """A plain recursive version of the smoothed model: the cost in bits of each text's characters."""
     tables = {4: Counter(t[i:i + 4] for t in texts for i in range(len(t) - 3))}
