@@ -281,10 +281,7 @@ def test_folder_listing_feeds_the_manifest_diff(spark, scratch):
     assert sorted((r.name, r.status) for r in out) == [("a", "unchanged"), ("b", "changed"), ("c", "new")]
 
 
-def test_repeated_keys_within_a_subset_and_derived_columns(spark):
-    from tripclimate.operators.tables import derive_columns
+def test_repeated_keys_within_a_subset(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, None)], "k int, g string")
     out = quality.audit_repeated_keys({"all": df, "copy": df}, "k", where=F.col("g") != "c").collect()
     assert [(r.stage, r.repeated_keys, r.surplus_rows) for r in out] == [("all", 1, 1), ("copy", 1, 1)]
-    derived = derive_columns(df, {"k2": "k", "dataset": "immigration", "one": F.lit(1)}).first()
-    assert (derived.k2, derived.dataset, derived.one) == (derived.k, "immigration", 1)

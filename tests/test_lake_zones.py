@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tripclimate import jobs
-from tripclimate.plans import gold, staging
+from tripclimate.plans import arrival_store, gold, staging
 from tripclimate.sources.scans import scan_table
 from tripclimate.sources.sinks import CSV_OPTIONS
 
@@ -30,7 +30,7 @@ def test_refresh_counts_every_table(spark, root, scratch):
     assert counts["gold", "immigration"] == jobs.gold_arrival_table(spark, root).count()
     assert counts["staged", "temperature"] == counts["gold", "temperature"] == jobs.staged_temperatures(spark, root).count()
     assert counts["file_log", "immigration"] == counts["load_log", "immigration"] > 1
-    assert rows(gold.arrival_gold(spark, scratch)) == rows(jobs.gold_arrival_table(spark, root))
+    assert rows(arrival_store.arrival_gold(spark, scratch)) == rows(jobs.gold_arrival_table(spark, root))
 
     # a month loaded twice counts once, and recovering twice adds nothing the second time
     before = gold.read_committed(spark, scratch, gold.ARRIVALS_DATASET).count()
@@ -40,7 +40,7 @@ def test_refresh_counts_every_table(spark, root, scratch):
     assert gold.read_committed(spark, scratch, gold.ARRIVALS_DATASET).count() == before + month.count()
     assert jobs.load_arrivals_month(spark, root, scratch, year=1999).count() == 0
     added = jobs.recover_orphan_arrivals(spark, root, scratch).count()
-    assert gold.arrival_gold(spark, scratch).count() == counts["gold", "immigration"] + added
+    assert arrival_store.arrival_gold(spark, scratch).count() == counts["gold", "immigration"] + added
     assert jobs.recover_orphan_arrivals(spark, root, scratch).count() == 0
 
 
@@ -58,8 +58,10 @@ def test_raw_tables_can_be_csv(spark, root, scratch):
         assert rows(job(spark, scratch)) == rows(job(spark, root).replace("", None))
 
 
-def test_incomplete_load_is_not_committed(spark, scratch):
+def test_incomplete_load_is_not_committed(spark, scratch, monkeypatch):
     data = spark.range(3).select(F.col("id").alias("cicid"), F.lit("a.csv").alias("input_file"))
+    whole = gold.sink_load_partition
+    monkeypatch.setattr(gold, "sink_load_partition", lambda df, *args: whole(df.where("cicid != 1"), *args))
     with pytest.raises(RuntimeError):
-        gold.write_load(data, gold.file_log(data, "immigration"), scratch, "immigration", jobs._now(), expected=4)
+        gold.write_load(data, gold.file_log(data, "immigration"), scratch, "immigration", jobs._now())
     assert not os.path.exists(gold.lake_paths(scratch, "immigration")["loads"])

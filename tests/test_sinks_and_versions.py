@@ -191,3 +191,15 @@ def test_unfinished_load_hours_are_not_read(spark, scratch):
     committed = gold.read_committed(spark, scratch, gold.ARRIVALS_DATASET)
     assert committed.count() == loaded.count()
     assert spark.read.parquet(gold.lake_paths(scratch, gold.ARRIVALS_DATASET)["data"]).count() == 2 * loaded.count()
+
+
+def test_empty_and_missing_texts_survive_as_folder_names(spark, scratch):
+    from tripclimate.sources.scans import scan_partitioned
+    from tripclimate.sources.sinks import sink_partitioned_csv
+
+    rows = [(1, ""), (2, None), (3, "~"), (4, "~~"), (5, "a b=/%"), (6, " "), (7, "~x")]
+    df = spark.createDataFrame(rows, "id int, port string")
+    sink_partitioned_csv(df, scratch, ["port"])
+    back = scan_partitioned(spark, scratch, df.schema, by=["port"])
+    assert sorted(map(tuple, back.collect())) == rows
+    assert [r.id for r in back.where("port = ''").collect()] == [1]

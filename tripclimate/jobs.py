@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import file_id
-from tripclimate.plans import (analytics, approx, extract, gold, lookups, maintenance, quality, rejects,
-                               staging)
+from tripclimate.plans import (analytics, approx, arrival_store, extract, gold, lookups, maintenance, quality,
+                               rejects, staging)
 from tripclimate.session import fresh_dir
 from tripclimate.sources.scans import scan_lookup, scan_table
 from tripclimate.sources.sinks import register_tables, sink_parquet
@@ -207,8 +207,22 @@ def recover_orphan_arrivals(spark: SparkSession, source_root: str, lake_root: st
         lake, "airport_codes")
     # a record not in gold yet can only have come through one of the added ports
     added = extended.join(airports.select("canon_iata_code"), "canon_iata_code", "left_anti")
-    return gold.add_missing_arrivals(spark, staged_arrivals(spark, source_root), origin_table(spark, source_root),
-                                     added, lake, load_ts or _now())
+    return arrival_store.add_missing_arrivals(spark, staged_arrivals(spark, source_root), origin_table(spark, source_root),
+                                              added, lake, load_ts or _now())
+
+
+def withdraw_arrival_files(spark: SparkSession, source_root: str, lake_root: str | None = None, part: str = "/2016/07/",
+                           load_ts: dt.datetime | None = None) -> DataFrame:
+    """Take the delivered files whose path contains ``part`` out of gold; returns each record that they had given.
+
+    Records that other files have too are brought back from there. The files may be loaded again
+    later. Without ``lake_root``, gold is first loaded into a new lake.
+    """
+    lake = _lake(spark, lake_root)
+    if lake_root is None:
+        gold_arrivals(spark, source_root, lake)
+    return arrival_store.withdraw_files(spark, lake, staged_arrivals(spark, source_root), origin_table(spark, source_root),
+                                        airport_table(spark, source_root), F.col("input_file").contains(part), load_ts or _now())
 
 
 def rejected_arrivals(spark: SparkSession, source_root: str, lake_root: str | None = None) -> DataFrame:
@@ -242,8 +256,8 @@ def refresh_lake(spark: SparkSession, source_root: str, lake_root: str | None =
     stage_temperatures(spark, source_root, lake)
     staged = {gold.ARRIVALS_DATASET: staging.scan_staged_arrivals(spark, f"{lake}/staging/immigration"),
               gold.TEMPERATURES_DATASET: staging.scan_staged_temperatures(spark, f"{lake}/staging/temperature")}
-    gold.load_gold_arrivals(spark, staged[gold.ARRIVALS_DATASET], *_published(spark, lake), lake, load_ts, check=True)
-    gold.load_gold_temperatures(spark, staged[gold.TEMPERATURES_DATASET], lake, load_ts, check=True)
+    gold.load_gold_arrivals(spark, staged[gold.ARRIVALS_DATASET], *_published(spark, lake), lake, load_ts)
+    gold.load_gold_temperatures(spark, staged[gold.TEMPERATURES_DATASET], lake, load_ts)
     tables = [("lookup", name, spark.read.parquet(path)) for name, path in published.items()]
     for dataset, rows in staged.items():
         paths = gold.lake_paths(lake, dataset)
@@ -349,6 +363,17 @@ def overstays_by_origin(spark: SparkSession, source_root: str) -> DataFrame:
     return analytics.overstays_by_origin(gold_arrival_table(spark, source_root, cols))
 
 
+def estimate_temperature_effect(spark: SparkSession, source_root: str) -> DataFrame:
+    """How travel changes per degree of temperature difference, apart from route and month: one figure and its error."""
+    return analytics.temperature_effect(route_monthly_volume(spark, source_root))
+
+
+def visitors_present_by_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """Visitors in the country on each day per origin country, with the day's arrivals and departures."""
+    cols = ["origin_country_name", "arrdate", "depdate"]
+    return analytics.visitors_by_day(gold_arrival_table(spark, source_root, cols))
+
+
 def temperature_country_list(spark: SparkSession, source_root: str) -> DataFrame:
     """Sorted distinct canonical countries with temperature readings."""
     return analytics.temperature_country_list(gold_temperature_table(spark, source_root))
@@ -528,6 +553,15 @@ def export_records(spark: SparkSession, source_root: str, target: str | None = N
     return extract.read_export(spark, target, records.schema, fmt)
 
 
+def export_contact_runs(spark: SparkSession, source_root: str, target: str | None = None, year: int = 2023) -> DataFrame:
+    """Export the contacts of changed accounts in one run per month of ``year``; returns all exported contacts."""
+    target, accounts = target or fresh_dir(spark, "contact-runs"), scan_table(spark, source_root, "crm_accounts")
+    starts = [dt.datetime(year + m // 12, m % 12 + 1, 1) for m in range(13)]
+    for start, end in zip(starts, starts[1:]):
+        extract.export_contact_run(spark, accounts, target, start, end)
+    return extract.exported_contacts(spark, target)
+
+
 # ---- approximate summaries -----------------------------------------------------------
 
 def approx_distinct_records_by_port(spark: SparkSession, source_root: str) -> DataFrame:

@@ -7,14 +7,12 @@ scan, and the top-1-per-key filter becomes a partial limit before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest lookup row count that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
+from tripclimate.session import fresh_dir
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns; names that are absent (such as an index ``_c0``) are ignored."""
@@ -22,30 +20,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def conform_columns(df: DataFrame, types: Mapping[str, str] | Iterable[str]) -> DataFrame:
-    """Select and order output columns, casting where a type is given.
-
-    ``types`` maps column names to SQL types (``None`` keeps the type) or is a
-    plain list of names. Doubles that hold whole numbers become integers with
-    ``try_cast``, so a bad value gives NULL rather than failing the job.
-    """
-    if isinstance(types, Mapping):
-        return df.select([F.col(c).try_cast(t).alias(c) if t else F.col(c)
-                          for c, t in types.items()])
-    return df.select(*types)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, object]) -> DataFrame:
-    """Add columns: a Column, the name of a column to copy, or a constant."""
-    def as_col(v):
-        if isinstance(v, Column):
-            return v
-        if isinstance(v, str) and v in df.columns:
-            return F.col(v)
-        return F.lit(v)
-    return df.withColumns({name: as_col(v) for name, v in exprs.items()})
-
-
 def exclude_sentinel(df: DataFrame, col: str, value) -> DataFrame:
     """Drop rows whose ``col`` equals ``value``; NULLs are dropped too."""
     return df.where(F.col(col) != F.lit(value))
@@ -56,22 +30,6 @@ def filter_after_year(df: DataFrame, start_year: int, col: str = "year") -> Data
     return df.where(F.col(col) > F.lit(start_year))
 
 
-def filter_scope(df: DataFrame, scope: Mapping[str, object]) -> DataFrame:
-    """Keep rows whose columns equal a value, or are in a list of values."""
-    cond = F.lit(True)
-    for col, wanted in scope.items():
-        if isinstance(wanted, (list, tuple, set, frozenset)):
-            cond = cond & F.col(col).isin(*sorted(wanted))
-        else:
-            cond = cond & (F.col(col) == F.lit(wanted))
-    return df.where(cond)
-
-
-def filter_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is missing."""
-    return df.where(F.col(col).isNull())
-
-
 def asc_nulls_last(col: str) -> Column:
     return F.col(col).asc_nulls_last()
 
@@ -87,57 +45,26 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Distinct rows, over all columns or the given ones."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def count_by(df: DataFrame, keys: list[str], name: str = "rows") -> DataFrame:
     """Rows per key; NULL keys form their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def duplicate_keys(df: DataFrame, keys: list[str], name: str = "rows") -> DataFrame:
-    """Keys occurring in more than one row, with their row counts."""
-    return count_by(df, keys, name).where(F.col(name) > 1)
-
-
-def sort_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ascending sort with NULLs last."""
-    return df.orderBy(*[asc_nulls_last(c) for c in cols])
-
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written to a new shared folder and read back.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the join falls back to a shuffle join (with adaptive skew
-    handling) instead of overloading executor memory.
+    Spark then knows its size in bytes and broadcasts it to joins up to
+    ``spark.sql.autoBroadcastJoinThreshold``; beyond it, they are shuffle joins with
+    adaptive skew handling.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def join_lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup to ``df``; the lookup is broadcast when its size allows."""
-    return df.join(bounded_broadcast(dim, max_rows), on, how)
-
-
-def join_anti(df: DataFrame, dim: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` with no match in ``dim`` (NULL keys never match)."""
-    return df.join(dim, on, "left_anti")
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_semi(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` whose key is present in ``keys``; never duplicates rows."""
-    return df.join(keys, on, "left_semi")
+def join_lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a lookup to ``df``; the lookup is computed once, and its stored size decides how."""
+    return df.join(save_table(dim, "lookup"), on, how)
 
 
 def explode_keys(dim: DataFrame, first: str, second: str, labels: tuple[str, str] | None = None,

@@ -9,17 +9,18 @@ a key on which every arrival in scope has the same value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import TRAVEL_MODES, VISA_CATEGORIES, classify_direction, decode, sas_date
-from tripclimate.operators.tables import bounded_broadcast
+from tripclimate.operators.tables import save_table
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
-from tripclimate.session import workspace_dir
 
 ROUTE = ["year", "month", "origin_country_name", "arrival_country_name"]
-#: Upper bound on country-month means broadcast to every task.
-MEANS_MAX_ROWS = 5_000_000
 
 
 def country_month_temperature(temps: DataFrame) -> DataFrame:
@@ -39,21 +40,19 @@ def _means(m: DataFrame, role: str) -> DataFrame:
                     F.col("avg_temp").alias(f"{role}_temp"))
 
 
-def attach_temperatures(df: DataFrame, temps: DataFrame, broadcast: bool = False) -> DataFrame:
+def attach_temperatures(df: DataFrame, temps: DataFrame, stored: bool = False) -> DataFrame:
     """Add ``origin_temp`` and ``arrival_temp``: the country means of the row's month.
 
     Both are left joins against the same means, so no row is lost when a mean is
-    missing. ``broadcast=True`` (for a large ``df``, such as every gold arrival)
-    checkpoints the means (so the size check and the join share one
-    computation) and broadcasts them after checking their size: every arrival in scope has
-    the same arrival country, so a shuffle join on country would send all rows
-    of a month to one task. For a ``df`` already reduced to routes, the planner
+    missing. ``stored=True`` (for a large ``df``, such as every gold arrival)
+    stores the means first, so that Spark sees how small they are and broadcasts them: every
+    arrival in scope has the same arrival country, so a shuffle join on country would send all
+    rows of a month to one task. For a ``df`` already reduced to routes, the planner
     picks the join from runtime sizes.
     """
     means = country_month_temperature(temps)
-    if broadcast:
-        workspace_dir(temps.sparkSession)
-        means = bounded_broadcast(means.checkpoint(), MEANS_MAX_ROWS)
+    if stored:
+        means = save_table(means, "country-means")
     out = df
     for role in ("origin", "arrival"):
         means_role = _means(means, role)
@@ -85,7 +84,7 @@ def temperature_direction(gold: DataFrame, temps: DataFrame, strict: bool = Fals
 
 def arrivals_with_temperatures(gold: DataFrame, temps: DataFrame) -> DataFrame:
     """Every gold arrival beside its origin and arrival country means for that month."""
-    return attach_temperatures(gold, temps, broadcast=True).select(*GOLD_ARRIVAL_COLUMNS, "origin_temp",
+    return attach_temperatures(gold, temps, stored=True).select(*GOLD_ARRIVAL_COLUMNS, "origin_temp",
                                                                    "arrival_temp")
 
 
@@ -130,6 +129,76 @@ def overstays_by_origin(gold: DataFrame) -> DataFrame:
                  F.max(F.when(over > 0, over)).alias("max_days_over")))
 
 
+def visitors_by_day(gold: DataFrame) -> DataFrame:
+    """Per origin country and day, from its first to its last movement: arrived, departed, present, open stays.
+
+    A stay without a departure, or with one before the arrival, is open: it counts on the day it
+    begins and nowhere else. Stays meet as counts per pair of days, so hardly any rows are shuffled.
+    """
+    left = F.when(F.col("depdate") >= F.col("arrdate"), F.col("depdate"))
+    stays = (gold.where(F.col("arrdate").isNotNull()).groupBy("origin_country_name", "arrdate", left.alias("left"))
+             .agg(F.count("*").alias("n")))
+    closed, none = F.col("left").isNotNull(), F.lit(0).cast("long")
+
+    def move(day, arrived, departed, still_open):
+        return F.struct(F.col(day).alias("d"), arrived.alias("arrived"), departed.alias("departed"), still_open.alias("open_stays"))
+
+    moves = F.array(move("arrdate", F.when(closed, F.col("n")).otherwise(none), none, F.when(closed, none).otherwise(F.col("n"))),
+                    move("left", none, F.col("n"), none))
+    country, sums = "origin_country_name", ["arrived", "departed", "open_stays"]
+    per_day = (stays.select(country, F.inline(moves)).where(F.col("d").isNotNull())
+               .groupBy(country, "d").agg(*(F.sum(c).alias(c) for c in sums)))
+    # the days between two movements follow the earlier one
+    upcoming = F.lead("d").over(Window.partitionBy(country).orderBy("d"))
+    running = F.sum(F.col("arrived") - F.col("departed")).over(Window.partitionBy(country).orderBy("d"))
+    filled = (per_day.withColumns({"present": running, "upcoming": upcoming})
+              .withColumn("today", F.explode(F.sequence("d", F.coalesce(F.col("upcoming") - 1, F.col("d"))))))
+    own = F.col("today") == F.col("d")
+    return filled.select(country, sas_date("today").alias("day"), *(F.when(own, F.col(c)).otherwise(none).alias(c) for c in sums[:2]),
+                         "present", F.when(own, F.col("open_stays")).otherwise(none).alias("open_stays"))
+
+
+def temperature_effect(volume: DataFrame) -> DataFrame:
+    """Least-squares effect of a degree of temperature difference on ln(arrivals), with its standard error.
+
+    Every route and every month of a year has a level of its own. Tasks take out the level of each
+    of their routes and add up what is left per month; only those sums, whose size depends on the
+    number of months, are solved together. ``effect`` is NULL if the levels alone determine the
+    differences, ``std_error`` also without degrees of freedom.
+    """
+    spark, route = volume.sparkSession, ["origin_country_name", "arrival_country_name"]
+    known = save_table(volume.where(F.col("temp_diff").isNotNull()).select(
+        F.concat_ws("|", *route).alias("route"), (F.col("year") * 12 + F.col("month")).alias("t"),
+        F.log("arrivals").alias("y"), F.col("temp_diff").alias("x")), "route-months")
+    months = np.array(sorted(r.t for r in known.select("t").distinct().collect()), np.int64)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"route": [], "t": [], "y": [], "x": []}), *batches])
+        code, names = pd.factorize(rows["route"])
+        t, here = np.searchsorted(months, rows["t"].to_numpy(np.int64)), np.zeros((len(names), len(months)))
+        here[code, t] = 1
+        size = here.sum(axis=1)
+        x, y = (v - (np.bincount(code, v, len(names)) / size)[code] for v in (rows["x"].to_numpy(float), rows["y"].to_numpy(float)))
+        gram = np.diag(here.sum(axis=0)) - here.T @ (here / size[:, None])
+        by_month = [np.bincount(t, v, len(months)) for v in (x, y)]
+        sums = [len(rows), len(names), x @ x, x @ y, y @ y, (rows["x"].to_numpy(float) ** 2).sum()]
+        yield pd.DataFrame({"sums": [np.concatenate([sums, *by_month, gram.ravel()])]})
+
+    parts = known.repartition("route").mapInPandas(add_up, "sums array<double>").toLocalIterator()
+    total = sum((np.array(p.sums) for p in parts), np.zeros(6 + 2 * len(months) + len(months) ** 2))
+    n, routes, xx, xy, yy, scale = total[:6].tolist()
+    of_x, of_y = total[6:6 + 2 * len(months)].reshape(2, -1)
+    gram = total[6 + 2 * len(months):].reshape(len(months), len(months))
+    inverse = np.linalg.pinv(gram, rcond=1e-10, hermitian=True)
+    xx, xy, yy = xx - of_x @ inverse @ of_x, xy - of_x @ inverse @ of_y, yy - of_y @ inverse @ of_y
+    effect = error = None
+    if n and xx > 1e-12 * scale:
+        effect = float(xy / xx)
+        free = round(n - routes - np.linalg.matrix_rank(gram, tol=1e-9, hermitian=True) - 1)
+        error = float(np.sqrt(max(yy - effect * xy, 0.0) / free / xx)) if free > 0 else None
+    return spark.createDataFrame([(int(n), effect, error)], "observations bigint, effect double, std_error double")
+
+
 def route_volume_trend(volume: DataFrame) -> DataFrame:
     """Each route-month beside the same route's previous calendar month.
 
@@ -328,3 +397,21 @@ SELECT DISTINCT canon_country_name FROM ({GOLD_TEMPERATURES_SQL}) t ORDER BY can
  ARRIVALS_WITH_TEMPERATURES_SQL, ROUTE_MONTHLY_VOLUME_SQL, TEMPERATURE_CORRELATION_SQL,
  STAY_LENGTH_BY_ORIGIN_SQL, ARRIVALS_BY_ARRIVAL_STATE_SQL, TEMPERATURE_COUNTRY_LIST_SQL,
  ARRIVALS_BY_VISA_MODE_SQL, ROUTE_VOLUME_TREND_SQL, TRAVEL_BY_ANOMALY_SQL, OVERSTAYS_BY_ORIGIN_SQL) = _analytics_sql()
+
+
+def _visitors_sql():
+    from tripclimate.plans.gold import GOLD_ARRIVALS_SQL
+    return f"""
+WITH stays AS (SELECT origin_country_name, arrdate, CASE WHEN depdate >= arrdate THEN depdate END AS gone
+               FROM ({GOLD_ARRIVALS_SQL}) g),
+days AS (SELECT origin_country_name, unnest(generate_series(min(arrdate), max(greatest(arrdate, coalesce(gone, arrdate))))) AS d
+         FROM stays GROUP BY 1)
+SELECT d.origin_country_name, CAST(DATE '1960-01-01' + CAST(d.d AS INTEGER) AS DATE) AS day,
+       count(*) FILTER (s.gone IS NOT NULL AND s.arrdate = d.d) AS arrived, count(*) FILTER (s.gone = d.d) AS departed,
+       count(*) FILTER (s.arrdate <= d.d AND d.d < s.gone) AS present,
+       count(*) FILTER (s.gone IS NULL AND s.arrdate = d.d) AS open_stays
+FROM days d JOIN stays s USING (origin_country_name) GROUP BY 1, 2
+"""
+
+
+VISITORS_BY_DAY_SQL = _visitors_sql()

@@ -17,14 +17,13 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import canonical_upper, file_basename, file_id, utc_timestamp
-from tripclimate.operators.tables import asc_nulls_last, bounded_broadcast, keep_first
+from tripclimate.operators.tables import asc_nulls_last, keep_first, save_table
 from tripclimate.schemas import (ARRIVAL_COLUMNS, FILE_LOG_COLUMNS, GOLD_ARRIVAL_COLUMNS, GOLD_TEMPERATURE_COLUMNS,
                                  LOAD_LOG_COLUMNS, LOAD_PARTITION_COLUMNS)
-from tripclimate.session import fresh_dir
 from tripclimate.sources.sinks import sink_load_partition
 
 ARRIVALS_DATASET = "immigration"
@@ -39,6 +38,8 @@ SURVIVOR_ORDER = ("arrival_city_name", "input_file", "i94port")
 TIE_BREAK = tuple(c for c in ARRIVAL_COLUMNS + ["birth_year"] if c not in SURVIVOR_ORDER + ("cicid",))
 #: Names the loads that hold all of one month; a month's latest load replaces its earlier ones.
 MONTH_SOURCE = "month "
+#: Reason in the load log of files that no longer count.
+WITHDRAWN = "withdrawn"
 #: Columns of stored arrivals: the survivor among rows of several loads depends on the file's path.
 STORED_ARRIVAL_COLUMNS = GOLD_ARRIVAL_COLUMNS + ["input_file"]
 
@@ -62,16 +63,10 @@ def scope_airports(airports: DataFrame, country: str = ARRIVAL_COUNTRY) -> DataF
 
 
 def scope_lookups(origins: DataFrame, airports: DataFrame, country: str = ARRIVAL_COUNTRY,
-                  names=ORIGIN_COUNTRIES, freeze: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The two lookups limited to the scope, marked for broadcast after a size check.
-
-    ``freeze=True`` checkpoints them first (to the session's checkpoint folder),
-    so a long-running stream computes them once instead of once per batch.
-    """
-    o, a = scope_origins(origins, names), scope_airports(airports, country)
-    if freeze:
-        o, a = o.checkpoint(), a.checkpoint()
-    return bounded_broadcast(o), bounded_broadcast(a)
+                  names=ORIGIN_COUNTRIES) -> tuple[DataFrame, DataFrame]:
+    """The two lookups limited to the scope, computed once and stored, also for a long-running stream."""
+    return (save_table(scope_origins(origins, names), "scoped-origins"),
+            save_table(scope_airports(airports, country), "scoped-airports"))
 
 
 def join_scope(staged: DataFrame, scoped: tuple[DataFrame, DataFrame],
@@ -109,13 +104,13 @@ def enriched_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame
     ``how="left"`` keeps arrivals whose origin or port is unknown (the geography
     is then NULL); ``how="inner"`` keeps only rows matching both lookups.
     """
-    o = bounded_broadcast(origins.select(
+    o = save_table(origins.select(
         F.col("sas_code"), canonical_upper("canon_country_name").alias("origin_country_name"),
-        canonical_upper("country_code2").alias("origin_country_code")))
-    a = bounded_broadcast(airports.select(
+        canonical_upper("country_code2").alias("origin_country_code")), "origins")
+    a = save_table(airports.select(
         F.col("canon_iata_code").alias("_port"), F.col("country_code2").alias("arrival_country"),
         canonical_upper("country_name").alias("arrival_country_name"),
-        F.col("state_code").alias("arrival_state_code"), F.col("city_name").alias("arrival_city_name")))
+        F.col("state_code").alias("arrival_state_code"), F.col("city_name").alias("arrival_city_name")), "airports")
     joined = (staged.join(o, staged["i94cit"] == o["sas_code"], how)
               .join(a, staged["i94port"] == a["_port"], how))
     return joined.drop("sas_code", "_port")
@@ -129,7 +124,7 @@ def all_arrivals(staged: DataFrame, origins: DataFrame, airports: DataFrame) ->
 
 def attach_lineage(df: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Replace ``input_file`` by the ``file_id`` of a file log (left keeps unknown files)."""
-    ids = bounded_broadcast(files.select("input_file", "file_id").distinct())
+    ids = save_table(files.select("input_file", "file_id").distinct(), "file-ids")
     return df.join(ids, "input_file", how).drop("input_file")
 
 
@@ -239,21 +234,22 @@ def write_load_log(files: DataFrame, lake_root: str, dataset: str, load_ts: dt.d
 
 def write_load(data: DataFrame, files: DataFrame, lake_root: str, dataset: str,
                load_ts: dt.datetime, mode: str = "append", reason: str = "initial",
-               source: str | None = None, expected: int | None = None) -> str:
+               source: str | None = None) -> str:
     """Write a batch, its file log and, last, its load log under one load hour; returns the load's id.
 
     Every row carries the id. Readers trust only ids in the load log, so rows of a load
     that stopped halfway never count, also when it is retried within the hour.
     ``overwrite`` replaces this load hour of the data and file log; the load log only grows.
-    With ``expected``, a load that holds another number of rows is an error and isn't committed.
+    Rows are counted on their way to the files; a load that then holds another number is an error
+    and isn't committed.
     """
-    load_ts, load_id = utc_hour(load_ts), new_load_id()
-    sink_load_partition(data.withColumn("load_id", F.lit(load_id)), lake_paths(lake_root, dataset)["data"],
-                        load_ts, mode)
-    if expected is not None:
-        held = read_load(data.sparkSession, lake_paths(lake_root, dataset)["data"], load_ts, load_id, ["load_id"]).count()
-        if held != expected:
-            raise RuntimeError(f"load {load_id} of {dataset} holds {held} rows, not {expected}")
+    load_ts, load_id, sent = utc_hour(load_ts), new_load_id(), Observation()
+    path = lake_paths(lake_root, dataset)["data"]
+    counted = data.withColumn("load_id", F.lit(load_id)).observe(sent, F.count(F.lit(1)).alias("rows"))
+    sink_load_partition(counted, path, load_ts, mode)
+    held = read_load(data.sparkSession, path, load_ts, load_id, ["load_id"]).count()
+    if held != sent.get["rows"]:
+        raise RuntimeError(f"load {load_id} of {dataset} holds {held} rows, not {sent.get['rows']}")
     written = write_file_log(files, lake_root, dataset, load_ts, mode, load_id)
     write_load_log(written, lake_root, dataset, load_ts, reason, load_id, source)
     return load_id
@@ -284,17 +280,33 @@ def is_loaded(spark: SparkSession, lake_root: str, dataset: str, source: str) ->
     return not loads.where(F.col("source") == source).isEmpty()
 
 
+def counted_loads(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    """Id and load hour of every load in the load log; of a month that was loaded again, only its latest load."""
+    covers = F.when(F.col("source").startswith(MONTH_SOURCE), F.col("source")).otherwise(F.col("load_id"))
+    return (_table(spark, lake_paths(lake_root, dataset)["loads"]).groupBy(covers.alias("covers"))
+            .agg(F.max(F.struct("load_id", *LOAD_PARTITION_COLUMNS)).alias("load")).select("load.*"))
+
+
+def without_withdrawn(spark: SparkSession, lake_root: str, dataset: str, rows: DataFrame) -> DataFrame:
+    """``rows`` without those of files that were withdrawn after the rows were loaded."""
+    log = _table(spark, lake_paths(lake_root, dataset)["loads"]).where(F.col("reason") == WITHDRAWN)
+    gone = log.groupBy(F.col("file_id").alias("_file")).agg(F.max("load_id").alias("_until"))
+    return rows.join(F.broadcast(gone), (F.col("file_id") == F.col("_file")) & (F.col("load_id") < F.col("_until")), "left_anti")
+
+
+def stored_rows(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    """All rows that loads have written, whether they count or not."""
+    return _table(spark, lake_paths(lake_root, dataset)["data"])
+
+
 def read_committed(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
-    """A dataset's rows from all loads that are in the load log.
+    """A dataset's rows from all loads that count, without withdrawn files.
 
-    A month that was loaded again counts with its latest load only. The join is on the
-    load hour and id, a small distinct set whose hours Spark can use to prune data folders.
+    The join is on the load hour and id, one row per load, whose hours Spark can use to prune data folders.
     """
-    paths = lake_paths(lake_root, dataset)
-    covers = F.when(F.col("source").startswith(MONTH_SOURCE), F.col("source")).otherwise(F.col("load_id"))
-    done = (_table(spark, paths["loads"]).groupBy(covers.alias("covers"))
-            .agg(F.max(F.struct("load_id", *LOAD_PARTITION_COLUMNS)).alias("load")).select("load.*"))
-    return _table(spark, paths["data"]).join(done, [*LOAD_PARTITION_COLUMNS, "load_id"], "left_semi")
+    done = F.broadcast(counted_loads(spark, lake_root, dataset))
+    rows = stored_rows(spark, lake_root, dataset).join(done, [*LOAD_PARTITION_COLUMNS, "load_id"], "left_semi")
+    return without_withdrawn(spark, lake_root, dataset, rows)
 
 
 def live_files(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
@@ -304,12 +316,6 @@ def live_files(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
     return _table(spark, paths["files"]).select("file_id", "load_id").join(done, "load_id", "left_semi")
 
 
-def arrival_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Current gold arrivals of a lake: the survivor per ``cicid`` over all loads, batch or streamed."""
-    rows = read_committed(spark, lake_root, ARRIVALS_DATASET)
-    return keep_first(rows, ["cicid"], survivor_order()).select(*GOLD_ARRIVAL_COLUMNS)
-
-
 def temperature_gold(spark: SparkSession, lake_root: str) -> DataFrame:
     """Current gold temperatures of a lake; a file loaded again counts with its latest load only."""
     files = live_files(spark, lake_root, TEMPERATURES_DATASET)
@@ -321,42 +327,20 @@ def temperature_gold(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def load_gold_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame,
                        airports: DataFrame, lake_root: str, load_ts: dt.datetime,
-                       mode: str = "append", reason: str = "initial", source: str | None = None,
-                       check: bool = False) -> DataFrame:
-    """Build and load gold arrivals with their file and load logs; returns the loaded rows.
-
-    ``check`` counts the records in scope and compares the load with them before it is committed.
-    """
-    scoped = scoped_arrivals(staged, origins, airports)
-    best = keep_first(scoped, ["cicid"], survivor_order())
-    expected = scoped.select("cicid").distinct().count() if check else None
-    load_id = write_load(best.select(*STORED_ARRIVAL_COLUMNS), file_log(staged, ARRIVALS_DATASET), lake_root,
-                         ARRIVALS_DATASET, load_ts, mode, reason, source, expected)
-    return read_load(spark, lake_paths(lake_root, ARRIVALS_DATASET)["data"], load_ts, load_id, GOLD_ARRIVAL_COLUMNS)
-
-
-def add_missing_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame, airports: DataFrame,
-                         lake_root: str, load_ts: dt.datetime) -> DataFrame:
-    """Load the records that reach ``airports`` and that a lake's gold lacks; returns them."""
+                       mode: str = "append", reason: str = "initial", source: str | None = None) -> DataFrame:
+    """Build and load gold arrivals with their file and load logs; returns the loaded rows."""
     best = keep_first(scoped_arrivals(staged, origins, airports), ["cicid"], survivor_order())
-    known = arrival_gold(spark, lake_root).select(F.col("cicid").alias("_known"))
-    path = fresh_dir(spark, "missing-arrivals")
-    best.join(known, F.col("cicid").eqNullSafe(F.col("_known")), "left_anti").write.parquet(path)
-    missing = spark.read.parquet(path)
-    load_id = write_load(missing.select(*STORED_ARRIVAL_COLUMNS), file_log(missing, ARRIVALS_DATASET), lake_root,
-                         ARRIVALS_DATASET, load_ts, reason="reload")
+    load_id = write_load(best.select(*STORED_ARRIVAL_COLUMNS), file_log(staged, ARRIVALS_DATASET), lake_root,
+                         ARRIVALS_DATASET, load_ts, mode, reason, source)
     return read_load(spark, lake_paths(lake_root, ARRIVALS_DATASET)["data"], load_ts, load_id, GOLD_ARRIVAL_COLUMNS)
 
 
 def load_gold_temperatures(spark: SparkSession, staged: DataFrame, lake_root: str,
                            load_ts: dt.datetime, mode: str = "append",
-                           reason: str = "initial", check: bool = False) -> DataFrame:
-    """Build and load gold temperatures with their file and load logs; returns the loaded rows.
-
-    ``check`` compares the load with the number of staged rows before it is committed.
-    """
+                           reason: str = "initial") -> DataFrame:
+    """Build and load gold temperatures with their file and load logs; returns the loaded rows."""
     load_id = write_load(gold_temperatures(staged), file_log(staged, TEMPERATURES_DATASET), lake_root,
-                         TEMPERATURES_DATASET, load_ts, mode, reason, expected=staged.count() if check else None)
+                         TEMPERATURES_DATASET, load_ts, mode, reason)
     return read_load(spark, lake_paths(lake_root, TEMPERATURES_DATASET)["data"], load_ts, load_id,
                      GOLD_TEMPERATURE_COLUMNS)
 

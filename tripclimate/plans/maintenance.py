@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import utc_timestamp
-from tripclimate.operators.tables import asc_nulls_last, keep_first
+from tripclimate.operators.tables import asc_nulls_last, keep_first, save_table
 from tripclimate.plans.extract import merge_extracts
-from tripclimate.session import fresh_dir
-from tripclimate.sources.sinks import sink_load_partition
 
 
 def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -89,13 +87,6 @@ def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
     return spark.read.parquet(f"{root}/data/version={version}")
 
 
-def record_loads(files: DataFrame, path: str, load_ts: dt.datetime, reason: str) -> None:
-    """Append one load-log row per file id under the load hour of ``load_ts``."""
-    log = (files.select("file_id").distinct()
-           .select("file_id", utc_timestamp(load_ts).alias("loaded_at"), F.lit(reason).alias("reason")))
-    sink_load_partition(log, path, load_ts, "append")
-
-
 def data_freshness(files: DataFrame, loads: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per dataset: files logged, the latest load time and its age in whole hours at ``as_of``."""
     joined = files.select("dataset", "input_file", "file_id").join(
@@ -120,27 +111,15 @@ WHERE rn = 1
 DEDUPE_TEMPERATURES_SQL = _dedupe_sql()
 
 
-def upsert_versioned(spark: SparkSession, root: str, batch: DataFrame, key: str,
-                     loads_path: str | None = None, load_ts: dt.datetime | None = None,
-                     reason: str = "reload", files: DataFrame | None = None) -> DataFrame:
-    """Merge a reloaded ``batch`` into the current version of ``root`` as a new version.
+def upsert_versioned(spark: SparkSession, root: str, batch: DataFrame, key: str) -> DataFrame:
+    """Merge a ``batch`` into the current version of the table at ``root`` as a new version; returns that.
 
-    The batch is computed once and saved, then merged. The merged table is written in full,
-    committed in the version log, and only then are load-log rows appended under
-    ``loads_path``: one per ``file_id`` of ``files``, which should list every file of the
-    reload, also those without any row in the batch (by default, the batch's own files).
-    Returns the new current table.
+    The batch is computed once and saved, then merged. The merged table is written in full before
+    it is committed in the version log. (Gold arrivals have :func:`arrival_store.upsert` instead.)
     """
-    path = fresh_dir(spark, "reload")
-    batch.write.parquet(path)
-    batch = spark.read.parquet(path)
-    version = current_version(spark, root)
+    batch, version = save_table(batch, "reload"), current_version(spark, root)
     merged = batch if version is None else upsert_by_key(read_version(spark, root, version), batch, key)
-    written = write_version(merged, root)
-    if loads_path is not None:
-        record_loads(batch if files is None else files, loads_path,
-                     load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
-    return read_version(spark, root, written)
+    return read_version(spark, root, write_version(merged, root))
 
 
 def apply_extract(spark: SparkSession, root: str, batch: DataFrame, key: str = "Id",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import is_closed, sas_date
-from tripclimate.operators.tables import bounded_broadcast, count_by, explode_keys
+from tripclimate.operators.tables import count_by, explode_keys, join_lookup, save_table
 
 
 def audit_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -31,8 +31,7 @@ def audit_join_coverage(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     included; ``completeness = matched_rows / total_rows``. NULL keys never match.
     """
     per_key = count_by(dim.where(F.col(dim_key).isNotNull()), [dim_key], "_n")
-    joined = fact.select(F.col(fact_key).alias("_k")).join(
-        bounded_broadcast(per_key), F.col("_k") == F.col(dim_key), "left")
+    joined = join_lookup(fact.select(F.col(fact_key).alias("_k")), per_key, F.col("_k") == F.col(dim_key), "left")
     agg = joined.agg(F.count(F.lit(1)).alias("total_rows"),
                      F.count_if(F.col("_n").isNotNull()).alias("matched_rows"),
                      F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("joined_rows"))
@@ -142,7 +141,7 @@ def audit_funnel(staged: DataFrame, origins: DataFrame, airports: DataFrame,
                  .unionByName(inside.withColumn("_in", F.lit(True)))
                  .groupBy("_code").agg(F.max("_in").alias(f"_{name}_scope"))
                  .select(F.col("_code").alias(f"_{name}_code"), F.lit(True).alias(f"_{name}"), f"_{name}_scope"))
-        return bounded_broadcast(table)
+        return save_table(table, "lookup-flags")
 
     rows = staged.select(key, "i94cit", "i94port")
     rows = rows.join(flags(origins, "sas_code", scoped_origins, "sas_code", "o"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclimate.operators.tables import bounded_broadcast, keep_first
+from tripclimate.operators.tables import keep_first, save_table
 from tripclimate.plans import gold
 from tripclimate.plans.lookups import AIRPORT_LOOKUP_SQL, ORIGIN_LOOKUP_SQL
 from tripclimate.plans.staging import STAGED_ARRIVALS_SQL
@@ -22,11 +22,11 @@ def with_reason(staged: DataFrame, origins: DataFrame, airports: DataFrame) -> D
     def holds(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False))
 
-    o = bounded_broadcast(origins.select(
-        F.col("sas_code").alias("_code"), holds(F.col("canon_country_name").isin(*gold.ORIGIN_COUNTRIES)).alias("_from")))
-    a = bounded_broadcast(airports.select(
+    o = save_table(origins.select(
+        F.col("sas_code").alias("_code"), holds(F.col("canon_country_name").isin(*gold.ORIGIN_COUNTRIES)).alias("_from")), "origins")
+    a = save_table(airports.select(
         F.col("canon_iata_code").alias("_port"), holds(F.col("country_code2") == gold.ARRIVAL_COUNTRY).alias("_to"),
-        F.col("city_name").alias("arrival_city_name")))
+        F.col("city_name").alias("arrival_city_name")), "airports")
     reason = (F.when(F.col("i94cit").isNull() | F.col("i94port").isNull(), "missing key")
               .when(F.col("_code").isNull(), "unknown origin")
               .when(F.col("_port").isNull(), "unknown port")

@@ -16,7 +16,7 @@ from tripclimate.functions.columns import (canonical_upper, leading_integer, par
 from tripclimate.operators.tables import filter_after_year
 from tripclimate.schemas import ARRIVAL_TYPES, STAGED_ARRIVAL_COLUMNS, STAGED_TEMPERATURE_COLUMNS
 from tripclimate.sources.scans import scan_partitioned
-from tripclimate.sources.sinks import CSV_OPTIONS, sink_partitioned_csv
+from tripclimate.sources.sinks import CSV_OPTIONS, folder_texts, sink_partitioned_csv
 
 #: Partition columns of the staged zone.
 ARRIVAL_STAGE_PARTITIONS = ["year", "month", "i94port"]
@@ -150,14 +150,14 @@ STAGED_TEMPERATURES_SQL = staged_temperatures_sql()
 
 def scan_staged_arrivals(spark, path: str, where=None):
     """Read the staged arrivals tree back; a ``where`` on year/month/port prunes folders."""
-    return scan_partitioned(spark, path, staged_arrival_schema(), "csv", where)
+    return scan_partitioned(spark, path, staged_arrival_schema(), "csv", where, ARRIVAL_STAGE_PARTITIONS)
 
 
 def scan_staged_month(spark, path: str, year: int, month: int):
     """Staged arrivals of one month; only that month's folders are listed and opened."""
     reader = spark.read.schema(staged_arrival_schema()).option("basePath", path).options(**CSV_OPTIONS)
     try:
-        return reader.csv(f"{path}/year={year}/month={month}")
+        return folder_texts(reader.csv(f"{path}/year={year}/month={month}"), ARRIVAL_STAGE_PARTITIONS)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -166,4 +166,4 @@ def scan_staged_month(spark, path: str, year: int, month: int):
 
 def scan_staged_temperatures(spark, path: str, where=None):
     """Read the staged temperatures tree back; a ``where`` on year/month/country prunes folders."""
-    return scan_partitioned(spark, path, staged_temperature_schema(), "csv", where)
+    return scan_partitioned(spark, path, staged_temperature_schema(), "csv", where, TEMPERATURE_STAGE_PARTITIONS)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tripclimate.functions.columns import relative_path
 from tripclimate.schemas import RAW_SCHEMAS
-from tripclimate.sources.sinks import CSV_OPTIONS
+from tripclimate.sources.sinks import CSV_OPTIONS, folder_texts
 
 #: Separators of raw CSV files that don't use commas.
 SEPARATORS = {"city_demographics": ";"}
@@ -77,14 +77,15 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def scan_partitioned(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "csv",
-                     where=None) -> DataFrame:
+                     where=None, by: list[str] | None = None) -> DataFrame:
     """Read a ``key=value`` folder tree, recovering the partition columns.
 
     ``schema`` lists data and partition columns. A ``where`` condition on the
-    partition columns prunes folders before any file is opened.
+    partition columns prunes folders before any file is opened. ``by`` names the partition
+    columns of a tree from :func:`sinks.sink_partitioned_csv`, whose empty texts are restored.
     """
     reader = spark.read.schema(schema).option("basePath", root)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    df = reader.format(fmt).load(root)
+    df = folder_texts(reader.format(fmt).load(root), by or [])
     return df.where(where) if where is not None else df

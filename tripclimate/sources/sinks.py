@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripclimate.functions.columns import load_partition
 
@@ -31,17 +32,33 @@ def _balanced(df: DataFrame, by: list[str]) -> DataFrame:
     return df.hint("rebalance", *by) if by else df.hint("rebalance")
 
 
+def name_folders(df: DataFrame, by: list[str]) -> DataFrame:
+    """``df`` with empty texts in the partition columns ``by`` as ``~``, since a folder can't have an empty name.
+
+    Texts of tildes alone get one more, so that :func:`folder_texts` restores every text.
+    """
+    names = [f.name for f in df.schema if f.name in by and f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike("^~*$"), F.concat(c, F.lit("~"))).otherwise(F.col(c)) for c in names})
+
+
+def folder_texts(df: DataFrame, by: list[str]) -> DataFrame:
+    """Undo :func:`name_folders` after reading; filters on the result still prune folders."""
+    names = [f.name for f in df.schema if f.name in by and f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike("^~+$"), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in names})
+
+
 def sink_partitioned_csv(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
     """Write a header CSV tree partitioned by ``by``; ``overwrite`` replaces the tree.
 
     Time goes into making many small files more than into bytes, so the shuffle's
-    partitions are not merged by size; hot ones are still split.
+    partitions are not merged by size; hot ones are still split. Empty texts and nulls get folders of
+    their own (see :func:`name_folders`).
     """
     conf, key = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
     before = conf.get(key)
     conf.set(key, "false")
     try:
-        _balanced(df, by).write.mode(mode).partitionBy(*by).options(**CSV_OPTIONS).csv(path)
+        _balanced(name_folders(df, by), by).write.mode(mode).partitionBy(*by).options(**CSV_OPTIONS).csv(path)
     finally:
         conf.set(key, before)
 

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripclimate.operators.tables import bounded_broadcast, keep_first
-from tripclimate.plans import gold, maintenance, staging
+from tripclimate.operators.tables import keep_first, save_table
+from tripclimate.plans import arrival_store, gold, maintenance, staging
 from tripclimate.plans.analytics import ROUTE, country_month_temperature
-from tripclimate.plans.gold import arrival_gold, temperature_gold
+from tripclimate.plans.arrival_store import arrival_gold
+from tripclimate.plans.gold import temperature_gold
 from tripclimate.session import workspace_dir
-from tripclimate.sources.sinks import CSV_OPTIONS
+from tripclimate.sources.sinks import CSV_OPTIONS, folder_texts, name_folders
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -71,7 +72,7 @@ class ArrivalLoader(Loader):
                  route_counts: bool = False, reason: str = "initial", staged: bool = False):
         super().__init__(lake_root, reason)
         workspace_dir(origins.sparkSession)
-        self.scoped = gold.scope_lookups(origins, airports, freeze=True)
+        self.scoped = gold.scope_lookups(origins, airports)
         self.route_counts, self.staged = route_counts, staged
 
     def build(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,8 +102,10 @@ def route_volume(spark: SparkSession, lake_root: str, loads: DataFrame | None =
     The published counts are brought up to date with loads that came after them. Earlier
     rows are read only for the ids that those touch; a range filter on ``cicid`` (ids grow
     over time) lets the Parquet reader skip row groups of old deliveries. If a load hour
-    that was counted has been overwritten since, all loads are counted anew.
+    that was counted has been overwritten since, or records were replaced or withdrawn, all are counted anew.
     """
+    if arrival_store.has_replacements(spark, lake_root):
+        return arrival_gold(spark, lake_root).groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("arrivals"))
     root, order = _routes_root(lake_root), gold.survivor_order()
     live = counted_loads(spark, lake_root) if loads is None else loads
     rows = gold.read_committed(spark, lake_root, gold.ARRIVALS_DATASET).join(live, "load_id", "left_semi")
@@ -167,7 +170,7 @@ def staged_stream(spark: SparkSession, staged_root: str, max_files_per_trigger:
     reader = (spark.readStream.schema(staging.staged_arrival_schema()).options(**CSV_OPTIONS))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(staged_root).select(*staging.STAGED_ARRIVAL_COLUMNS)
+    return folder_texts(reader.csv(staged_root), staging.ARRIVAL_STAGE_PARTITIONS).select(*staging.STAGED_ARRIVAL_COLUMNS)
 
 
 def stage_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -176,7 +179,7 @@ def stage_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuer
     The file sink commits each batch in its log exactly once; the checkpoint
     skips delivered files already staged.
     """
-    staged = staging.stage_arrivals(stream)
+    staged = name_folders(staging.stage_arrivals(stream), staging.ARRIVAL_STAGE_PARTITIONS)
     return (staged.writeStream.format("csv").options(**CSV_OPTIONS)
             .partitionBy(*staging.ARRIVAL_STAGE_PARTITIONS)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
@@ -193,8 +196,8 @@ def running_country_means(stream: DataFrame, start_year: int = staging.DEFAULT_S
 
 def running_orphan_counts(stream: DataFrame, airports: DataFrame) -> DataFrame:
     """Running arrival rows per port that has no airport in the lookup."""
-    known = bounded_broadcast(airports.select(F.col("iata_code").alias("_k"))
-                              .where(F.col("_k").isNotNull()).distinct())
+    known = save_table(airports.select(F.col("iata_code").alias("_k"))
+                       .where(F.col("_k").isNotNull()).distinct(), "known-ports")
     ports = stream.select("i94port").where(F.col("i94port").isNotNull())
     orphans = ports.join(known, F.col("i94port") == F.col("_k"), "left_anti")
     return orphans.groupBy("i94port").agg(F.count(F.lit(1)).alias("rows"))
