@@ -163,13 +163,14 @@ def keep_sound(spark: SparkSession, docs: DataFrame, text_col: str = "text", hos
     hosts = host_lines(spark, docs, text_col, host_col, max_documents, max_share, least_line)
     whole = free_name(docs, "whole")
     measured = text_measures(docs.withColumn(whole, F.struct(*docs.columns)), whole, text_col, host_col)
-    sound = measured.where(~fails_alone(least_words)).select("doc_id", "host", "content", "n_chars", "lines")
+    # a filter would be moved below the figures and compute them anew for every place in a text
+    sound = F.when(~fails_alone(least_words) & ~depleted(least_left), F.array(F.struct("doc_id", "removed")))
     row, changed = F.col("doc_id"), F.size("removed") > 0
     others = F.filter(F.split(row[text_col], "\n"), lambda line: ~F.array_contains("removed", line_key(line)))
     columns = {text_col: F.col("text")}
     if length_col in docs.columns:
         length = F.length("text").cast(docs.schema[length_col].dataType)
         columns[length_col] = F.when(changed, length).otherwise(row[length_col])
-    return (with_common_lines(sound, hosts).where(~depleted(least_left))
+    return (with_common_lines(measured, hosts).select(F.inline(sound))
             .select("doc_id", "removed", F.when(changed, F.array_join(others, "\n")).otherwise(row[text_col]).alias("text"))
             .select(*(columns.get(c, row[c]).alias(c) for c in docs.columns)))
