@@ -125,6 +125,27 @@ def test_state_remembers_earlier_deliveries(spark, scratch):
     assert [(r.id, r.stays.id, r.n) for r in found.collect()] == [(3, 3, 3)]
 
 
+def test_clashing_digests_of_two_deliveries_keep_both_texts(spark, scratch):
+    """Digests cut to one letter clash; a repeated delivery gives the same result again."""
+    deliveries = [[(1, "ab"), (2, "b")], [(3, "ac"), (4, "b")], [(5, "ab"), (0, "ac"), (6, None)]]
+    want = [{(1, 1, 1), (2, 2, 1)}, {(3, 3, 1), (4, 4, 2)}, {(5, 5, 2), (0, 3, 2), (6, 6, 1)}]
+
+    def deliver(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        options = {"digest": lambda t: F.substring(t, 1, 1), "state_dir": scratch + "/state"}
+        found, _, _ = exact_dedup.match_copies(spark, docs, **options)
+        return {(r.id, r.stays.id, r.n) for r in found.collect()}
+
+    for rows, expected in zip(deliveries, want):
+        assert deliver(rows) == expected
+        assert deliver(rows[::-1]) == expected
+
+
+def test_a_repeated_delivery_keeps_its_rows(spark, docs, scratch):
+    kept = [sorted(r.doc_id for r in exact_dedup.keep_last(spark, docs, state_dir=scratch + "/state").collect()) for _ in range(2)]
+    assert kept == [[2, 3, 4, 5]] * 2
+
+
 def test_fingerprints_match_brute_force(spark):
     _, texts = odd_texts(spark)
     for text in [*list(texts.values())[:60], "a", "a b", " A\tb\nC ", ""]:
