@@ -235,6 +235,18 @@ def test_licenses_by_name_and_by_template(spark):
     assert [p.start for p in found[2].places] == [1, 3] and found[3].n_words == 0 and not found[4].places
 
 
+def test_scattered_words_are_no_notice_and_conditions_are_told_apart(spark):
+    rows = ["The band released their album under the bridge and a license from MIT was needed",
+            "Released under the terms of the MIT license",
+            "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+            "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+            "permission " + "the of and to " * 20000]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.matched for r in license_scan.scan(spark, docs.unionByName(docs)).collect()}
+    assert [found[i] for i in range(5)] == [[], ["mit"], ["cc-by-nc"], ["cc-by"], []]
+    assert license_scan.scan(spark, docs.limit(0)).count() == 0
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = ("<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav><script>var a='</p>'</script>"
             "<div class='main'><h1>Title</h1><p>One, two &amp;\n three.<p>Four<br>five</div>"

@@ -4,7 +4,9 @@ A block (text between blank lines) matches a template if it holds at least ``thr
 template's distinct words. Words are ordered by how many blocks of the whole corpus hold them,
 rarest first. Then a match must share one of the template's first few words (prefix filter),
 must be long enough (length filter), and at the shared word's place enough words must be left
-on both sides (positional filter). What passes is counted exactly, so no match is lost.
+on both sides (positional filter). What passes is counted exactly, so no match is lost. Words
+scattered over a long block are no notice: enough of them must stand within half as much again as
+the template's length.
 
 Only DataFrame functions run. Texts are read once; the templates are a small fixed table.
 """
@@ -31,6 +33,10 @@ TEMPLATES = [
             "provided that the following conditions are met"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "creative commons attribution non commercial"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-nd", "creative commons attribution noderivatives"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
             "is hereby granted"),
@@ -60,40 +66,49 @@ def scan(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     """One row per document: its words, the named licenses' places, matched labels and best score.
 
     Columns: ``doc_id``, ``n_words``, ``places`` (start and label of each phrase), ``matched``
-    (labels whose templates match a block) and ``score`` (the greatest share of a template in a
+    (labels whose templates match a block; there, "cc-by" gives way to "cc-by-nc" and the like) and ``score`` (the greatest share of a template in a
     block, if it matches, else 0). Null texts have no words; repeated rows are scanned one by
     one; an empty table gives an empty result.
     """
-    sets = [(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(templates)]
-    vocabulary = sorted({w for _, _, words in sets for w in words})
+    sets = [(label, sorted(set(text.split())), len(text.split()) * 3 // 2 + 1) for label, text in templates]
+    vocabulary = sorted({w for _, words, _ in sets for w in words})
     text = F.lower(F.coalesce(text_col, F.lit("")))
     blocks = F.transform(F.split(text, BLANK_LINE), lambda b: F.array_remove(F.split(b, GAP), ""))
-    known = F.transform("blocks", lambda b: F.array_intersect(F.array(*map(F.lit, vocabulary)), b))
+    known = F.transform("blocks", lambda b: F.filter(F.transform(b, lambda w, i: F.when(
+        w.isin(vocabulary), F.struct(w.alias("word"), i.alias("at")))), lambda spot: spot.isNotNull()))
     read = save(spark, docs.select(F.col(id_col).alias("doc_id"), blocks.alias("blocks"))
                 .withColumn("words", F.flatten("blocks"))
                 .select("doc_id", F.size("words").cast("long").alias("n_words"),
                         phrase_places(F.col("words")).alias("places"), known.alias("blocks"),
                         F.monotonically_increasing_id().alias("row")), "license-words")
 
-    held = read.select("row", F.posexplode("blocks").alias("block", "words"))
+    held = read.select("row", F.posexplode("blocks").alias("block", "spots"))
+    held = held.withColumn("words", F.array_distinct("spots.word"))
     # at most one row per word of the templates
     counts = dict(held.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
-    for i, label, words in sets:
+    for label, words, reach in sets:
         need = math.ceil(threshold * len(words) - 1e-9)
         ranked = sorted(words, key=order.index)
-        prefixes += [(w, i, label, ranked, need, at) for at, w in enumerate(ranked[:len(words) - need + 1])]
-    prefixes = spark.createDataFrame(prefixes, "word string, template int, label string, wanted array<string>, need int, at int")
+        prefixes += [(w, label, ranked, need, reach, at) for at, w in enumerate(ranked[:len(words) - need + 1])]
+    prefixes = spark.createDataFrame(prefixes, "word string, label string, wanted array<string>, need int, reach int, at int")
 
     ordered = held.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), "words"))
-    shared = ordered.select("row", "block", "words", F.posexplode("words").alias("place", "word"))
+    shared = ordered.select("row", "block", "spots", "words", F.posexplode("words").alias("place", "word"))
     left = F.least(F.size("wanted") - F.col("at"), F.size("words") - F.col("place"))
     overlap = F.size(F.array_intersect("words", "wanted"))
+
+    def starts_notice(spot: Column, i: Column) -> Column:
+        near = F.filter(F.slice("spots", i + 1, F.col("reach")), lambda s: s["at"] < spot["at"] + F.col("reach"))
+        return F.size(F.array_intersect("wanted", F.transform(near, lambda s: s["word"]))) >= F.col("need")
+
+    narrower = F.filter("labels", lambda a: ~F.exists("labels", lambda b: b.startswith(F.concat(a, F.lit("-")))))
     matches = (shared.join(F.broadcast(prefixes), "word")
                .where((F.size("words") >= F.col("need")) & (left >= F.col("need") - F.least("at", "place")))
-               .where(overlap >= F.col("need"))
-               .groupBy("row").agg(F.collect_set("label").alias("matched"), F.max(overlap / F.size("wanted")).alias("score")))
+               .where(overlap >= F.col("need")).where(F.size(F.filter("spots", starts_notice)) > 0)
+               .groupBy("row", "block").agg(F.collect_set("label").alias("labels"), F.max(overlap / F.size("wanted")).alias("score"))
+               .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(narrower))).alias("matched"), F.max("score").alias("score")))
     return (read.drop("blocks").join(matches, "row", "left").drop("row")
             .withColumn("matched", F.coalesce("matched", F.array().cast("array<string>")))
             .withColumn("places", F.coalesce("places", F.expr("array()").cast(read.schema["places"].dataType)))
