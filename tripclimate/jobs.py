@@ -487,11 +487,11 @@ def audit_gold_references(spark: SparkSession, source_root: str) -> DataFrame:
     """Gold keys with no match where they should have one: ports, origins, temperature countries."""
     g = gold_arrival_table(spark, source_root, ["i94port", "origin_country_name", "arrival_country_name"])
     temps = gold_temperature_table(spark, source_root)
-    return quality.audit_references({
-        "port_in_airports": (g, "i94port", airport_table(spark, source_root), "canon_iata_code"),
-        "origin_in_origins": (g, "origin_country_name", origin_table(spark, source_root), "canon_country_name"),
-        "origin_in_temperatures": (g, "origin_country_name", temps, "canon_country_name"),
-        "arrival_in_temperatures": (g, "arrival_country_name", temps, "canon_country_name"),
+    return quality.audit_references(g, {
+        "port_in_airports": ("i94port", airport_table(spark, source_root), "canon_iata_code"),
+        "origin_in_origins": ("origin_country_name", origin_table(spark, source_root), "canon_country_name"),
+        "origin_in_temperatures": ("origin_country_name", temps, "canon_country_name"),
+        "arrival_in_temperatures": ("arrival_country_name", temps, "canon_country_name"),
     })
 
 

@@ -10,6 +10,8 @@ map task, not one task with all its rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -229,25 +231,25 @@ def decode_dates(arrivals: DataFrame) -> DataFrame:
                            F.datediff(departure, arrival).alias("stay_days"))
 
 
-def audit_references(checks: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
+def audit_references(fact: DataFrame, checks: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """Referential checks that should find nothing: rows whose key has no match.
 
-    ``checks`` maps a check name to ``(fact, fact_col, reference, ref_col)``.
-    Facts are counted per key first, so each check joins one row per key, and
-    a NULL key counts as a violation.
+    ``checks`` maps a check name to ``(fact_col, reference, ref_col)``. One pass over
+    ``fact`` counts the keys of all checks, so the join sees one row per check and key.
+    A NULL key counts as a violation; a check without violations has a row of zeros.
     """
-    parts = []
-    for name, (fact, fact_col, ref, ref_col) in checks.items():
-        counts = count_by(fact, [fact_col], "_n")
-        keys = ref.select(F.col(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        missing = counts.join(keys, F.col(fact_col) == F.col("_ref"), "left_anti")
-        parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violating_rows"),
-                                 F.count(F.lit(1)).alias("violating_keys"))
-                     .select(F.lit(name).alias("check"), "violating_rows", "violating_keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = F.array(*[F.struct(F.lit(name).alias("check"), F.col(col).cast("string").alias("key"))
+                     for name, (col, _, _) in checks.items()])
+    counts = count_by(fact.select(F.inline(keys)), ["check", "key"], "_n")
+    known = reduce(DataFrame.unionByName, [
+        ref.select(F.lit(name).alias("check"), F.col(ref_col).cast("string").alias("key"))
+        for name, (_, ref, ref_col) in checks.items()]).where(F.col("key").isNotNull()).distinct()
+    missing = counts.join(known, ["check", "key"], "left_anti")
+    found = missing.agg(*[F.struct(
+        F.lit(name).alias("check"),
+        F.coalesce(F.sum(F.when(F.col("check") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias("violating_rows"),
+        F.count_if(F.col("check") == name).alias("violating_keys")).alias(name) for name in checks])
+    return found.select(F.inline(F.array(*map(F.col, checks))))
 
 
 #: Plausible range of an arrival's age in years.
