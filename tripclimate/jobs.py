@@ -420,12 +420,16 @@ def audit_repeated_iata(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def audit_repeated_cicid(spark: SparkSession, source_root: str) -> DataFrame:
-    """Repeated arrival ids before the joins, after joins and scope, and in gold."""
-    return quality.audit_repeated_keys({
-        "raw": scan_table(spark, source_root, "arrivals").select("cicid"),
-        "joined": scoped_table(spark, source_root).select("cicid"),
-        "gold": gold_arrival_table(spark, source_root, ["cicid"]),
+    """Repeated arrival ids before the joins, after joins and scope, and in gold.
+
+    Gold is computed as it is loaded, so that the audit would show a fault in its de-duplication.
+    """
+    origins, airports = origin_table(spark, source_root), airport_table(spark, source_root)
+    before = quality.audit_repeats_around_joins(staged_arrivals(spark, source_root), {
+        "i94cit": (gold.scope_origins(origins), "sas_code"),
+        "i94port": (gold.scope_airports(airports), "_port"),
     }, "cicid")
+    return before.unionByName(quality.key_repetition(gold_arrival_table(spark, source_root, ["cicid"]), "cicid", "gold"))
 
 
 def duplicate_cicid_survivors(spark: SparkSession, source_root: str) -> DataFrame:

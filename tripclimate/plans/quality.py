@@ -93,6 +93,28 @@ def audit_repeated_keys(stages: dict[str, DataFrame], key: str, where=None) -> D
     return out
 
 
+def audit_repeats_around_joins(fact: DataFrame, lookups: dict[str, tuple[DataFrame, str]], key: str) -> DataFrame:
+    """:func:`key_repetition` of ``fact`` (``raw``) and of its inner join to all ``lookups`` (``joined``).
+
+    ``lookups`` maps a column of ``fact`` to a lookup and its key column. The fact is read once:
+    each row counts as many times as the join would return it.
+    """
+    times = F.lit(1)
+    for i, (column, (dim, dim_key)) in enumerate(lookups.items()):
+        per_code = count_by(dim.where(F.col(dim_key).isNotNull()), [dim_key], f"_n{i}")
+        per_code = save_table(per_code.withColumnRenamed(dim_key, f"_code{i}"), "rows-per-code")
+        fact = fact.join(per_code, F.col(column) == F.col(f"_code{i}"), "left")
+        times = times * F.coalesce(F.col(f"_n{i}"), F.lit(0))
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("raw"), F.sum(times).alias("joined"))
+
+    def figures(stage):
+        n, known = F.col(stage), F.col(key).isNotNull()
+        return F.struct(F.lit(stage).alias("stage"), F.count_if(known & (n > 1)).alias("repeated_keys"),
+                        (F.coalesce(F.sum(n), F.lit(0)) - F.count_if(known & (n > 0))).alias("surplus_rows"))
+
+    return per_key.agg(F.array(figures("raw"), figures("joined")).alias("stages")).select(F.inline("stages"))
+
+
 def duplicate_survivors(scoped: DataFrame, key: str, order: list[str], show: list[str]) -> DataFrame:
     """For each repeated key: its group size and the surviving row's ``show`` columns.
 
