@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripclimate.llm import subwords
-from tripclimate.llm.tables import checkpoint, save
+from tripclimate.llm.tables import checkpoint, save, texts_in_small_batches
 
 BLOCK = 4096
 ISLANDS, ERAS, CROSSINGS, POPULATION = 3, 2, 4, 3
@@ -88,6 +88,7 @@ def evolve(lengths: np.ndarray, packings: list[np.ndarray], capacity: int, seed:
 def cut(docs: DataFrame, keep: list[str], text_col: str, capacity: int, ranks: bytes, end_id: int,
         digest: bool = False) -> DataFrame:
     """The pieces of every document: columns ``keep``, piece, start, length and ids (or their CRC-32)."""
+    texts_in_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclimate.llm.components import connected_components
-from tripclimate.llm.tables import checkpoint, with_locator, without_rows
+from tripclimate.llm.tables import checkpoint, texts_in_small_batches, with_locator, without_rows
 
 #: Hashes are counted in slices of this many, so that a very long text needs little memory.
 SLICE = 1 << 16
@@ -59,6 +59,7 @@ def fingerprints(docs: DataFrame, text_col: str, keep: list[str], shingle_words:
             columns = [batch.column(i) for i in range(len(keep))] + [pa.array(bits.view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "fingerprint"])
 
+    texts_in_small_batches(docs.sparkSession)
     chosen = docs.select(*keep, F.col(text_col).alias("text"))
     schema = docs.select(*keep).withColumn("fingerprint", F.lit(0).cast("long")).schema
     return chosen.mapInArrow(compute, schema)

@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 from tripclimate.session import fresh_dir, workspace_dir
 
 
+#: Rows that Spark hands to a Python worker at once, where they hold whole texts.
+TEXTS_AT_ONCE = 1000
+
+
+def texts_in_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python workers in batches of at most :data:`TEXTS_AT_ONCE`.
+
+    A batch is held several times over, by the executor and by the worker, and neither gives
+    its memory back soon. The setting stays on, since Spark reads it when a result is computed.
+    A smaller setting of the session is kept.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_AT_ONCE:
+        spark.conf.set(key, TEXTS_AT_ONCE)
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The table of documents below ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
