@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripclimate.operators.tables import keep_first, save_table
+from tripclimate.operators.tables import save_table, split_repeated
 from tripclimate.plans import gold
 from tripclimate.plans.lookups import AIRPORT_LOOKUP_SQL, ORIGIN_LOOKUP_SQL
 from tripclimate.plans.staging import STAGED_ARRIVALS_SQL
@@ -35,10 +35,13 @@ def with_reason(staged: DataFrame, origins: DataFrame, airports: DataFrame) -> D
             .withColumn("reason", reason).drop("_code", "_port", "_from", "_to"))
 
 
-def kept_rows(judged: DataFrame, place: str) -> DataFrame:
-    """``input_file`` and ``place`` (where a row is stored) of the rows that gold keeps."""
-    scoped = judged.where(F.col("reason") == REPEATED)
-    return keep_first(scoped, ["cicid"], gold.survivor_order()).select("input_file", place)
+def part_rows(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that gold keeps and the rejected ones. Only rows in scope whose ``cicid`` is repeated there are ranked."""
+    in_scope = F.col("reason") == REPEATED
+    once, others = split_repeated(judged.where(in_scope), "cicid")
+    ranked = others.withColumn("_rank", F.row_number().over(Window.partitionBy("cicid").orderBy(*gold.survivor_order())))
+    return (once.unionByName(ranked.where(F.col("_rank") == 1).drop("_rank")),
+            judged.where(~in_scope).unionByName(ranked.where(F.col("_rank") > 1).drop("_rank")))
 
 
 def unaccounted_files(read: DataFrame, *parts: DataFrame) -> DataFrame:
