@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripclimate.operators.tables import keep_first, save_table
+from tripclimate.operators.tables import keep_first, keep_first_wide, save_table
 from tripclimate.plans import gold, maintenance
 from tripclimate.plans.gold import ARRIVALS_DATASET, STORED_ARRIVAL_COLUMNS
 from tripclimate.schemas import GOLD_ARRIVAL_COLUMNS
@@ -110,6 +110,13 @@ def arrival_gold(spark: SparkSession, lake_root: str) -> DataFrame:
     return arrival_rows(spark, lake_root).select(*GOLD_ARRIVAL_COLUMNS)
 
 
+def record_ids(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The ``cicid`` of every record in current gold. Before the first compaction these are all ids that count, unranked."""
+    if file_index(spark, lake_root) is None:
+        return gold.read_committed(spark, lake_root, ARRIVALS_DATASET).select("cicid").distinct()
+    return arrival_rows(spark, lake_root).select("cicid")
+
+
 def compact(spark: SparkSession, lake_root: str) -> DataFrame:
     """Store the standing row of every record once; returns all stored rows.
 
@@ -167,7 +174,7 @@ def withdraw_files(spark: SparkSession, lake_root: str, staged: DataFrame, origi
     if lost.isEmpty():
         return lost.select("cicid", F.lit("").alias("change"), F.lit("").alias("i94port"), F.lit("").alias("input_file"))
     others = _same_id(staged.where(~faulty), lost, "left_semi")
-    best = keep_first(gold.scoped_arrivals(others, origins, airports), ["cicid"], gold.survivor_order())
+    best = keep_first_wide(gold.scoped_arrivals(others, origins, airports), "cicid", gold.survivor_order())
     best = save_table(best.select(*STORED_ARRIVAL_COLUMNS), "restored-records")
     gold.write_load(best, gold.file_log(staged.where(faulty), ARRIVALS_DATASET), lake_root, ARRIVALS_DATASET, load_ts,
                     reason=gold.WITHDRAWN)
@@ -179,8 +186,8 @@ def withdraw_files(spark: SparkSession, lake_root: str, staged: DataFrame, origi
 def add_missing_arrivals(spark: SparkSession, staged: DataFrame, origins: DataFrame, airports: DataFrame,
                          lake_root: str, load_ts: dt.datetime) -> DataFrame:
     """Load the records that reach ``airports`` and that a lake's gold lacks; returns them."""
-    best = keep_first(gold.scoped_arrivals(staged, origins, airports), ["cicid"], gold.survivor_order())
-    missing = save_table(_same_id(best, arrival_gold(spark, lake_root), "left_anti"), "missing-arrivals")
+    best = keep_first_wide(gold.scoped_arrivals(staged, origins, airports), "cicid", gold.survivor_order())
+    missing = save_table(_same_id(best, record_ids(spark, lake_root), "left_anti"), "missing-arrivals")
     gold.write_load(missing.select(*STORED_ARRIVAL_COLUMNS), gold.file_log(missing, ARRIVALS_DATASET), lake_root,
                     ARRIVALS_DATASET, load_ts, reason="reload")
     return missing.select(*GOLD_ARRIVAL_COLUMNS)
