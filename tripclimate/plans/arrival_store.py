@@ -126,8 +126,8 @@ def compact(spark: SparkSession, lake_root: str) -> DataFrame:
     loads = save_table(gold.counted_loads(spark, lake_root, ARRIVALS_DATASET).select("load_id"), "merged-loads")
     root, version, kept = _root(lake_root), gold.new_load_id(), []
     index = file_index(spark, lake_root)
-    if index is None:
-        rows = arrival_rows(spark, lake_root)
+    if index is None:  # dealt by ranges first, all rows of a record meet where they are ranked and stored
+        rows = best_rows(spark, lake_root, gold.read_committed(spark, lake_root, ARRIVALS_DATASET).select(*STORED).repartitionByRange("cicid"))
     else:
         changed = changes(spark, lake_root, compacted_rows(spark, lake_root))
         if changed is None:
@@ -140,9 +140,9 @@ def compact(spark: SparkSession, lake_root: str) -> DataFrame:
             "/", F.element_at(F.split("_metadata.file_path", "/"), -2), "_metadata.file_name").alias("file"))
         hit = {r.file for r in _same_id(held, ids, "left_semi").select("file").distinct().collect()}
         kept = [r.file for r in files if r.file not in hit]
-        rows = _same_id(_read_files(spark, lake_root, sorted(hit)), ids, "left_anti").unionByName(rows)
+        rows = _same_id(_read_files(spark, lake_root, sorted(hit)), ids, "left_anti").unionByName(rows).repartitionByRange("cicid")
     path = f"{root}/rows/{version}"
-    rows.repartitionByRange("cicid").sortWithinPartitions("cicid").write.parquet(path)
+    rows.sortWithinPartitions("cicid").write.parquet(path)
     new = (spark.read.parquet(path).groupBy(F.concat(F.lit(f"{version}/"), F.col("_metadata.file_name")).alias("file"))
            .agg(F.min("cicid").alias("low"), F.max("cicid").alias("high"), F.count("*").alias("rows")))
     loads.write.parquet(f"{root}/merged/version={version}")
