@@ -199,6 +199,14 @@ def test_packing_is_gapless_and_covers_every_token(spark, docs):
     assert packed.groupby("sequence_id").length.sum().max() <= 2048 and len(packed.doc_id.dropna().unique()) == 5
 
 
+def test_crossing_packings_saves_sequences():
+    lengths = np.random.default_rng(0).integers(300, 1000, 300)
+    first = packing.place(lengths, np.full(300, -1), np.arange(300), 2048)
+    best = packing.evolve(lengths, [], 2048, seed=1)
+    assert np.bincount(best, lengths).max() <= 2048
+    assert packing.cost(lengths, best)[0] == 102 < packing.cost(lengths, first)[0]
+
+
 def test_packed_pieces_hold_the_tokens_of_their_texts(spark, docs):
     path = subwords.vocabulary_path("byte_bpe_50k.tiktoken")
     packed = packing.pack(spark, docs, path, keep=["doc_id", "digest"]).toPandas()

@@ -25,7 +25,7 @@ from tripclimate.llm import subwords
 from tripclimate.llm.tables import checkpoint, save, texts_in_small_batches
 
 BLOCK = 4096
-ISLANDS, ERAS, CROSSINGS, POPULATION = 3, 2, 4, 3
+ISLANDS, ERAS, CROSSINGS, POPULATION = 3, 2, 24, 6
 #: Documents whose tokens are handed on at once.
 DOCUMENTS_AT_ONCE = 1000
 
