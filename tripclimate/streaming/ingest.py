@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripclimate.operators.tables import keep_first, save_table
+from tripclimate.operators.tables import keep_first, keep_first_wide, save_table
 from tripclimate.plans import arrival_store, gold, maintenance, staging
 from tripclimate.plans.analytics import ROUTE, country_month_temperature
 from tripclimate.plans.arrival_store import arrival_gold
@@ -76,8 +76,8 @@ class ArrivalLoader(Loader):
         self.route_counts, self.staged = route_counts, staged
 
     def build(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        staged = batch if self.staged else staging.stage_arrivals(batch)
-        best = keep_first(gold.join_scope(staged, self.scoped), ["cicid"], gold.survivor_order())
+        staged = save_table(batch, "staged-batch") if self.staged else staging.stage_arrivals(batch)
+        best = keep_first_wide(gold.join_scope(staged, self.scoped), "cicid", gold.survivor_order())
         # Sorted files give tight cicid ranges per row group, which later range filters skip by.
         return staged, best.select(*gold.STORED_ARRIVAL_COLUMNS).sortWithinPartitions("cicid")
 
