@@ -106,7 +106,7 @@ def route_volume(spark: SparkSession, lake_root: str, loads: DataFrame | None =
     """
     if arrival_store.has_replacements(spark, lake_root):
         return arrival_gold(spark, lake_root).groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("arrivals"))
-    root, order = _routes_root(lake_root), gold.survivor_order()
+    root, order = _routes_root(lake_root), gold.survivor_order(ROUTE)
     live = counted_loads(spark, lake_root) if loads is None else loads
     rows = gold.read_committed(spark, lake_root, gold.ARRIVALS_DATASET).join(live, "load_id", "left_semi")
     version = maintenance.current_version(spark, root)
