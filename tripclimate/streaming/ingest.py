@@ -177,10 +177,12 @@ def stage_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuer
     """Append delivered arrivals to the staged CSV tree (year, month, port).
 
     The file sink commits each batch in its log exactly once; the checkpoint
-    skips delivered files already staged.
+    skips delivered files already staged. Rows are dealt to tasks by folder, so a batch
+    adds one file to each folder, not one for every delivered file.
     """
     staged = name_folders(staging.stage_arrivals(stream), staging.ARRIVAL_STAGE_PARTITIONS)
-    return (staged.writeStream.format("csv").options(**CSV_OPTIONS)
+    tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (staged.repartition(tasks, *staging.ARRIVAL_STAGE_PARTITIONS).writeStream.format("csv").options(**CSV_OPTIONS)
             .partitionBy(*staging.ARRIVAL_STAGE_PARTITIONS)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
 
