@@ -147,3 +147,17 @@ def test_an_empty_batch_is_loaded(spark, scratch):
     assert ingest.arrival_gold(spark, scratch).count() == ingest.route_volume(spark, scratch).count() == 0
     loader(arrivals, 1)
     assert_gold_and_routes(spark, scratch)
+
+
+def test_a_running_aggregate_has_no_more_parts_than_cores(spark, scratch):
+    spark.range(100).write.parquet(f"{scratch}/landing")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        counts = spark.readStream.schema("id long").parquet(f"{scratch}/landing").groupBy((F.col("id") % 60).alias("k")).count()
+        ingest.publish_aggregate(counts, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    result = maintenance.read_current(spark, f"{scratch}/out")
+    assert result.count() == 60 and len(result.inputFiles()) <= spark.sparkContext.defaultParallelism

@@ -210,11 +210,20 @@ def publish_aggregate(result: DataFrame, root: str, checkpoint: str) -> Streamin
 
     Each trigger writes the complete result as a new version, named in the version log with
     the stream's id and batch number; a replayed batch finds itself there and is skipped.
+
+    The result is small, since it is written in full each time. A new stream keeps it in as many
+    parts as there are cores: every part costs a task, a state file and a result file per batch.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         source = f"{stream_id(batch.sparkSession, checkpoint)}/{batch_id}"
         if not maintenance.is_published(batch.sparkSession, root, source):
             maintenance.write_version(batch, root, source=source)
 
-    return (result.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    conf, key = result.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    conf.set(key, min(int(usual), result.sparkSession.sparkContext.defaultParallelism))
+    try:  # a stream takes its settings over when it starts
+        return (result.writeStream.outputMode("complete").foreachBatch(publish)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        conf.set(key, usual)
