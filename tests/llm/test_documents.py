@@ -228,6 +228,15 @@ def test_byte_pairs_match_the_public_tokenizer():
         assert b"".join(e[2] for e in entries).decode() == text
 
 
+def test_a_word_is_merged_once(monkeypatch):
+    encoder = byte_pairs.PairEncoder(subwords.read_file(subwords.vocabulary_path("byte_bpe_multi_50k.tiktoken")))
+    merged, merge = [], encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda words: merged.extend(words) or merge(words))
+    for text in ("of zyxwvut, zyxwvut", "a zyxwvut. zyxwvut!", "zyxwvut"):
+        list(encoder.encode([text]))
+    assert sorted(merged) == [b" zyxwvut", b"zyxwvut"]
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rows = [(i, f"plain words number {'idiotic' if i % 3 == 0 else 'friendly'} here") for i in range(90)]
     table = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")

@@ -1,11 +1,10 @@
-"""Byte-level BPE encoding and decoding as recursive DuckDB queries inside each partition.
-
-A text is cut at single spaces, and only parts that a worker hasn't seen are encoded. They
-go into DuckDB as one row per token and position, first a token per byte. Each step of the
-recursion joins neighbouring tokens with the merge table and contracts each word's leftmost
-pair of least rank. Words without a known pair leave the recursion. Ordered aggregation then
-lists a word's ids and joins the bytes that these ids stand for. A word takes as many steps as
-it has merges; ordinary words are short, and a run of thousands of letters takes seconds.
+"""Byte-level BPE encoding as recursive DuckDB queries inside each partition, and decoding of the ids.
+
+A text is cut at single spaces, and only words that a worker hasn't seen are encoded. They go
+into DuckDB as one row per word: the list of its tokens, first a token per byte, and the list
+of the ranks at which neighbours merge. Each step of the recursion merges each word's leftmost
+pair of least rank and looks up the two pairs that the new token forms. Words without a known
+pair leave the recursion. A word takes as many steps as it has merges; ordinary words are short.
 """
 
 from __future__ import annotations
@@ -23,45 +22,46 @@ from pyspark.sql import functions as F
 
 from tripclimate.llm.subwords import SPLIT, parse_ranks, parts, read_file
 
-#: Parts that a worker remembers before it starts anew, and parts encoded by one query.
-REMEMBERED, AT_ONCE = 400_000, 50_000
+#: Words and parts that a worker remembers before it starts anew, and parts encoded by one query.
+REMEMBERED, AT_ONCE = 1_000_000, 50_000
+
+#: Stands for "no token" at a word's edges, and for "no merge" among ranks: above all of them.
+EDGE, NONE = -1, 2**31 - 1
 
-ENCODE_SQL = """
-WITH RECURSIVE tokens(word, place, id, done) AS (
-    SELECT word, place, id, false FROM start
+ENCODE_SQL = f"""
+WITH RECURSIVE steps(word, ids, ranks) AS (
+    SELECT word, ids, ranks FROM start
     UNION ALL (
-        WITH beside AS (
-            SELECT word, place, id, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place
-            FROM tokens WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY place)
+        WITH least AS (
+            SELECT *, list_min(ranks) AS new FROM steps
         ), pairs AS (
-            SELECT b.word, b.place, b.next_place, m.merged FROM beside b JOIN merges m ON b.id = m.a AND b.next_id = m.b
-        ), least AS (
-            SELECT word, min({merged: merged, place: place, next_place: next_place}) AS pair FROM pairs GROUP BY word
+            SELECT *, list_position(ranks, new) AS p FROM least WHERE new < {NONE}
         )
-        SELECT b.word, b.place, CASE WHEN b.place = l.pair.place THEN l.pair.merged ELSE b.id END, l.word IS NULL
-        FROM beside b LEFT JOIN least l USING (word)
-        WHERE l.word IS NULL OR b.place <> l.pair.next_place
+        SELECT word, ids[:p - 1] || [new] || ids[p + 2:],
+               ranks[:p - 2] || [coalesce(l.merged, {NONE}), coalesce(r.merged, {NONE})] || ranks[p + 2:]
+        FROM pairs LEFT JOIN merges l ON l.a = ids[p - 1] AND l.b = new LEFT JOIN merges r ON r.a = new AND r.b = ids[p + 2]
     )
 )
-SELECT t.word, count(*) AS n, string_agg(t.id, ',' ORDER BY t.place) AS ids,
-       string_agg(v.bytes, '' ORDER BY t.place) AS decoded
-FROM tokens t JOIN vocabulary v USING (id)
-WHERE t.done GROUP BY t.word
+SELECT word, ids[2:len(ids) - 1] AS ids FROM steps WHERE list_min(ranks) = {NONE}
 """
 
 
 class PairEncoder(dict):
-    """Maps parts of texts to (number of ids, ids joined by commas, decoded bytes)."""
+    """Maps words and other parts of texts to (number of ids, ids joined by commas, decoded bytes)."""
 
     def __init__(self, content: bytes):
         super().__init__()
         self.ranks, self.split = parse_ranks(content), regex.compile(SPLIT)
-        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.single = np.array([*(self.ranks[bytes([b])] for b in range(256)), EDGE], np.int32)
+        self.double = np.full((257, 257), NONE, np.int32)  # the last row and column are a word's edges
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                self.double[token[0], token[1]] = rank
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.table("merges", zip("a b merged".split(), np.array(merges, np.int32).reshape(-1, 3).T))
-        self.table("vocabulary", {"id": list(self.ranks.values()), "bytes": [t.hex() for t in self.ranks]}.items())
 
     def table(self, name: str, columns) -> None:
         """(Re)create a DuckDB table from named columns."""
@@ -70,21 +70,35 @@ class PairEncoder(dict):
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM rows")
         self.db.unregister("rows")
 
+    def merge(self, words: list[bytes]) -> Iterator[tuple[int, list[int]]]:
+        """The position in ``words`` and the ids of each word, in any order."""
+        sizes = np.array([len(w) + 2 for w in words])
+        ends = np.cumsum(sizes)
+        inner = np.ones(ends[-1], bool)
+        inner[ends - 1] = inner[ends - sizes] = False
+        codes = np.full(ends[-1], 256)
+        codes[inner] = np.frombuffer(b"".join(words), np.uint8)
+        ranks = np.delete(self.double[codes[:-1], codes[1:]], ends[:-1] - 1)  # without pairs across words
+        starts = np.append(0, ends).astype(np.int32)
+        self.table("start", {
+            "word": np.arange(len(words), dtype=np.int32), "ids": pa.ListArray.from_arrays(starts, self.single[codes]),
+            "ranks": pa.ListArray.from_arrays(starts - np.arange(len(starts), dtype=np.int32), ranks)}.items())
+        return self.db.execute(ENCODE_SQL).fetchall()
+
     def learn(self, new: list[str]) -> None:
-        """Encode and decode ``new`` parts in DuckDB and remember them."""
+        """Encode ``new`` parts and decode their ids, and remember them and their words."""
         split = [self.split.findall(part) for part in new]
-        words = list({piece for pieces in split for piece in pieces})
-        rows = [np.array([self.ranks[b]], np.int32) if b in self.ranks else self.single[np.frombuffer(b, np.uint8)]
-                for b in map(str.encode, words)]
-        sizes = np.array([len(ids) for ids in rows])
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.table("start", {"word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-                             "place": place.astype(np.int32), "id": np.concatenate(rows)}.items())
-        known = {words[w]: (n, ids, bytes.fromhex(decoded))
-                 for w, n, ids, decoded in self.db.execute(ENCODE_SQL).fetchall()}
+        words = [(word, word.encode()) for word in {w for pieces in split for w in pieces} if word not in self]
+        longer = [w for w in words if w[1] not in self.ranks]
+        found = [(word, [self.ranks[b]]) for word, b in words if b in self.ranks]
+        if longer:
+            found += [(longer[w][0], ids) for w, ids in self.merge([b for _, b in longer])]
+        for word, ids in found:
+            self[word] = len(ids), ",".join(map(str, ids)), b"".join([self.tokens[i] for i in ids])
         for part, pieces in zip(new, split):
-            counts, ids, decoded = zip(*map(known.__getitem__, pieces))
-            self[part] = (sum(counts), ",".join(ids), b"".join(decoded))
+            if len(pieces) > 1:
+                counts, ids, decoded = zip(*map(self.__getitem__, pieces))
+                self[part] = sum(counts), ",".join(ids), b"".join(decoded)
 
     def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, bytes]]]:
         """For each text, the entries of its parts in order."""
