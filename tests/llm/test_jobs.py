@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,18 @@ def test_lattice_sums_over_all_segmentations(spark):
 
     for word in ("a", "ab", "abba", "zé", "aabab"):
         assert lattice.log10(word.encode()) == pytest.approx(math.log10(plain("▁" + word)))
+        assert lattice.log10_of_long("▁" + word) == pytest.approx(lattice.log10(word.encode()))
+    assert lattice.log10(b"z" * 500) == pytest.approx(math.log10(.1 + .001 ** 3) - 1500)  # far below the smallest float
+
+
+def test_each_counted_word_has_one_price(spark):
+    """Invented texts of the same few words, dealt over several tasks."""
+    docs = spark.range(40, numPartitions=4).select(F.lit("one two three").alias("text"))
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as file:
+        lattice = subword_lattice.Lattice(file.read(), np.ones(32_000), 40)
+    prices = subword_lattice.word_prices(subword_lattice.word_counts(docs), spark.sparkContext.broadcast(lattice)).collect()
+    assert sorted((bytes(r.word), r.n, r.ways) for r in prices) == [
+        (word, 40, lattice.log10(word)) for word in (b"\n", b"one", b"three", b"two")]
 
 
 def plain_trie(turns):

@@ -3,10 +3,10 @@
 An existing vocabulary of subwords gives the units. Their weights are learned from the corpus: how
 often each occurs in the vocabulary's own segmentation of the training words, with its published
 rank as a weak prior. A text's probability sums over every way to cut its words into units. Units
-don't cross words, so a forward recursion in log space prices each different word once.
+don't cross words, so a forward recursion prices each different word once.
 
-Word counts are a distributed table that grows with the corpus. The most frequent words travel to
-every task; documents meet all other words in a join.
+Word counts and prices are a distributed table that grows with the corpus. The most frequent words
+travel to every task; documents meet all other words in a join.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,12 +82,12 @@ def unit_counts(counts: DataFrame, vocabulary: bytes) -> np.ndarray:
     return total
 
 
-def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
-    """The words that occur most often, with their counts: as many as fit into ``most`` without cutting ties."""
+def frequent_words(counts: DataFrame, most: int) -> dict[bytes, tuple[int, float]]:
+    """The words that occur most often, with their counts and ``ways``: as many as fit into ``most`` without cutting ties."""
     rarer = Window.orderBy(F.desc("n"))
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(rarer))
     least = sizes.where(F.col("words") <= most).agg(F.min("n")).first()[0]
-    return {} if least is None else {bytes(r.word): r.n for r in counts.where(F.col("n") >= least).toLocalIterator()}
+    return {} if least is None else {bytes(r.word): (r.n, r.ways) for r in counts.where(F.col("n") >= least).toLocalIterator()}
 
 
 class Lattice:
@@ -104,11 +106,39 @@ class Lattice:
         self.bytes = [spelled[f"<0x{b:02X}>"] for b in range(256)]
         self.longest = max(map(len, self.units))
 
+    @cached_property
+    def endings(self) -> dict[str, float]:
+        """The probability of each unit, and 0 for endings of units that aren't units themselves."""
+        found = {unit[i:]: 0.0 for unit in self.units for i in range(1, len(unit))}
+        return found | {unit: math.exp(p) for unit, p in self.units.items()}
+
+    @cached_property
+    def spelled(self) -> dict[str, float]:
+        """The probability of each character met so far when it is spelled in bytes."""
+        return {}
+
     def log10(self, word: bytes) -> float:
         """The word's probability summed over all segmentations; any character can be spelled in bytes."""
         if word == END:
             return self.end
-        text, units = START + word.decode(), self.units
+        text, endings, spelled = START + word.decode(), self.endings, self.spelled
+        reached = [1.0]
+        for j, char in enumerate(text, 1):
+            if char not in spelled:
+                spelled[char] = math.exp(sum(self.bytes[b] for b in char.encode()))
+            total = reached[-1] * spelled[char]
+            for i in range(j - 1, -1, -1):
+                unit = endings.get(text[i:j])
+                if unit is None:
+                    break
+                total += reached[i] * unit
+            reached.append(total)
+        # What is lost below the smallest float can't count beside a much larger sum.
+        return math.log10(total) if total > 1e-200 else self.log10_of_long(text)
+
+    def log10_of_long(self, text: str) -> float:
+        """The same sum in log space, for probabilities too small for a float."""
+        units = self.units
         reached = [0.0]
         for j in range(1, len(text) + 1):
             ways = [reached[j - 1] + sum(self.bytes[b] for b in text[j - 1].encode())]
@@ -121,6 +151,17 @@ class Lattice:
         return reached[-1] / math.log(10)
 
 
+def word_prices(counts: DataFrame, lattice: Broadcast) -> DataFrame:
+    """``word``, ``n`` and ``ways``: the log10 probability of each counted word."""
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = lattice.value
+        for batch in batches:
+            ways = pa.array(map(model.log10, batch.column("word").to_pylist()), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ways], names=["word", "n", "ways"])
+
+    return counts.select("word", "n").mapInArrow(price, "word binary, n long, ways double")
+
+
 def scores(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary_path: str, keep: list[str],
            text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """Columns ``keep`` of every row of ``docs``, and its scores under models of the ``training`` rows.
@@ -136,13 +177,14 @@ def scores(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     vocabulary = read_file(vocabulary_path)
     ends = counts.where(F.col("word") == F.lit(END)).first()
-    lattice = Lattice(vocabulary, unit_counts(counts, vocabulary), ends.n if ends else 0)
-    shared = spark.sparkContext.broadcast((lattice, frequent_words(counts, frequent)))
+    lattice = spark.sparkContext.broadcast(Lattice(vocabulary, unit_counts(counts, vocabulary), ends.n if ends else 0))
+    counts = save(spark, word_prices(counts, lattice), "word-prices")
     space = math.log10(total.n + 0.1 * (total.v + 1))
+    shared = spark.sparkContext.broadcast(
+        {word: (math.log10(n + 0.1) - space, ways) for word, (n, ways) in frequent_words(counts, frequent).items()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
-        prices = {}
+        prices = shared.value
         for batch in batches:
             rows, rare, times = [], [], []
             for text in batch.column("text"):
@@ -151,10 +193,8 @@ def scores(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary
                 for word, n in own.items():
                     price = prices.get(word)
                     if price is None:
-                        if word not in known:
-                            others.append(word)
-                            continue
-                        price = prices[word] = math.log10(known[word] + 0.1) - space, model.log10(word)
+                        others.append(word)
+                        continue
                     found, base, score = found + n, base + n * price[0], score + n * price[1]
                 rows.append((own.total(), found, base, score))
                 rare.append(others)
@@ -166,15 +206,16 @@ def scores(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary
                  pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))],
                 names=[*keep, "n_tokens", "found", "base", "ways", "rare", "times"])
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, last, cost = shared.value[0], None, 0.0
+    def price_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, cost = None, 0.0
         for batch in batches:
-            costs = []
-            for word in batch.column("word").to_pylist():  # equal words come one after the other
+            costs = batch.column("ways").to_numpy(zero_copy_only=False).copy()
+            unseen = np.flatnonzero(batch.column("ways").is_null())
+            for i, word in zip(unseen, batch.column("word").take(pa.array(unseen)).to_pylist()):  # equal words come one after the other
                 if word != last:
-                    last, cost = word, model.log10(word)
-                costs.append(cost)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("times"), batch.column("n"), pa.array(costs, pa.float64())],
+                    last, cost = word, lattice.value.log10(word)
+                costs[i] = cost
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("times"), batch.column("n"), pa.array(costs)],
                                              names=["row", "times", "n", "ways"])
 
     schema = docs.select(*keep).selectExpr("*", "0L n_tokens", "0L found", "0D base", "0D ways", "array(X'') rare", "array(0L) times").schema
@@ -182,8 +223,8 @@ def scores(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary
     summed = save(spark, summed.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     pairs = summed.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", "x.rare", "x.times")
     met = (pairs.withColumnRenamed("rare", "word").join(counts.hint("merge"), "word", "left").sortWithinPartitions("word")
-           .select("word", "row", "times", F.coalesce("n", F.lit(0)).alias("n"))
-           .mapInArrow(price, "row long, times long, n long, ways double"))
+           .select("word", "row", "times", F.coalesce("n", F.lit(0)).alias("n"), "ways")
+           .mapInArrow(price_unseen, "row long, times long, n long, ways double"))
     more = met.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_found"),
         F.sum(F.col("times") * (F.log10(F.col("n") + 0.1) - space)).alias("more_base"),
